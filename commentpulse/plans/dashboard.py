@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentpulse.operators import approx, dashboard, reports
+from commentpulse.operators import approx, dashboard, lexicon_reports, reports
 from commentpulse.sources.tables import read_table
 
 DEFAULT_RANGE = ("2026-03-15 00:00:00", "2026-04-01 00:00:00")
@@ -121,3 +121,13 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 
 def approx_content_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_content_length_quantiles(_store(spark, tables_dir))
+
+
+def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lexicon_reports.lexicon_sentiment(_store(spark, tables_dir),
+                                             read_table(spark, tables_dir, "sentiment_lexicon"))
+
+
+def prediction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lexicon_reports.prediction_agreement(_store(spark, tables_dir),
+                                                read_table(spark, tables_dir, "sentiment_lexicon"))
