@@ -14,13 +14,19 @@ def lexicon_sentiment(store: DataFrame, lexicon: DataFrame) -> DataFrame:
     return score_comments(store.select("comment_id", "content"), lexicon)
 
 
-# Independent statement of the rule: tokens are unnested with positions,
-# matched with a join and looked back on with window functions.
-LEXICON_LABELS_CTE = r"""
-WITH base AS (
-  SELECT row_number() OVER () AS rid, comment_id, prediction, content,
-         regexp_extract_all(content, '[\p{L}\p{N}]+(?:[''’][\p{L}\p{N}]+)*') AS toks
-  FROM comment_index),
+def lexicon_labels_sql(source: str, carry: list[str]) -> str:
+    """CTEs ending in ``labelled``: the rule stated independently in SQL.
+
+    Tokens are unnested with positions, matched with a join and looked back
+    on with window functions.  ``carry`` columns of ``source`` are kept.
+    """
+    kept = ", ".join(carry)
+    kept_b = ", ".join(f"b.{c}" for c in carry)
+    return rf"""
+base AS (
+  SELECT row_number() OVER () AS rid, {kept}, content,
+         regexp_extract_all(content, '[\p{{L}}\p{{N}}]+(?:[''’][\p{{L}}\p{{N}}]+)*') AS toks
+  FROM {source}),
 toks AS (
   SELECT rid, unnest(toks) AS tok, unnest(generate_series(1, len(toks))) AS pos
   FROM base WHERE content IS NOT NULL AND len(toks) > 0),
@@ -35,7 +41,7 @@ w AS (
          min(CASE WHEN kind = 'contrast' THEN pos END) OVER (PARTITION BY k.rid) AS fc
   FROM k JOIN base b ON b.rid = k.rid),
 v1 AS (
-  SELECT *, CASE WHEN tok = upper(tok) AND tok <> lower(tok) AND regexp_matches(content, '\p{Ll}')
+  SELECT *, CASE WHEN tok = upper(tok) AND tok <> lower(tok) AND regexp_matches(content, '\p{{Ll}}')
                  THEN valence + CAST(sign(valence) AS DOUBLE) * CAST(0.7 AS DOUBLE)
                  ELSE valence END AS a
   FROM w WHERE kind = 'word'),
@@ -55,24 +61,26 @@ v4 AS (
   FROM v3),
 s AS (SELECT rid, sum(u) AS units FROM v4 GROUP BY rid),
 f AS (
-  SELECT b.rid, b.comment_id, b.prediction, b.content, coalesce(s.units, 0) AS units,
+  SELECT {kept_b}, b.content, coalesce(s.units, 0) AS units,
          least(length(b.content) - length(replace(b.content, '!', '')), 4) AS ex
   FROM base b LEFT JOIN s ON s.rid = b.rid),
 g AS (
-  SELECT comment_id, prediction, content,
+  SELECT {kept}, content,
          CASE WHEN content IS NULL THEN NULL
               ELSE (CASE WHEN units <> 0 THEN units + CAST(sign(units) AS BIGINT) * ex * 3000
                          ELSE units END) / CAST(10000 AS DOUBLE) END AS s
   FROM f),
-h AS (SELECT comment_id, prediction, content, s / sqrt(s * s + CAST(15 AS DOUBLE)) AS score FROM g),
+h AS (SELECT {kept}, content, s / sqrt(s * s + CAST(15 AS DOUBLE)) AS score FROM g),
 labelled AS (
-  SELECT comment_id, prediction, content, score,
+  SELECT {kept}, content, score,
          CASE WHEN score >= 0.05 THEN 'positive' WHEN score <= -0.05 THEN 'negative'
               WHEN score IS NOT NULL THEN 'neutral' END AS label
   FROM h)
 """
 
-LEXICON_SENTIMENT_SQL = LEXICON_LABELS_CTE + "SELECT comment_id, content, score, label FROM labelled\n"
+
+LEXICON_SENTIMENT_SQL = ("WITH " + lexicon_labels_sql("comment_index", ["comment_id", "prediction"])
+                         + "SELECT comment_id, content, score, label FROM labelled\n")
 
 
 def prediction_agreement(store: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -85,7 +93,7 @@ def prediction_agreement(store: DataFrame, lexicon: DataFrame) -> DataFrame:
     return counts.select("stored", "lexicon", "n", percent(F.col("n"), total).alias("pct_of_stored"))
 
 
-PREDICTION_AGREEMENT_SQL = LEXICON_LABELS_CTE + """,
+PREDICTION_AGREEMENT_SQL = "WITH " + lexicon_labels_sql("comment_index", ["comment_id", "prediction"]) + """,
 c AS (SELECT prediction AS stored, label AS lexicon, count(*) AS n FROM labelled
       WHERE content IS NOT NULL GROUP BY ALL)
 SELECT stored, lexicon, CAST(n AS BIGINT) AS n,

@@ -69,3 +69,22 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file; creation is atomic on every Hadoop file system."""
     fs, jpath = hadoop_fs(spark, path)
     fs.create(jpath, False).close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small UTF-8 text file, or None when it is absent."""
+    fs, jpath = hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        jio = spark._jvm.java.io
+        reader = jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
