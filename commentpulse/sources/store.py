@@ -57,9 +57,15 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
         raise SchemaMismatch(f"table at {path} has schema {existing}, not {wanted}")
 
 
-def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def as_struct(spark: SparkSession, schema: T.StructType | str) -> T.StructType:
+    """A schema given as DDL text or as a StructType, as a StructType."""
+    return schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a table written by the streaming file sink (committed batches only)."""
-    return spark.read.schema(schema).parquet(path)
+    schema = as_struct(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
@@ -86,12 +92,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return version
 
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_current(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The current version of a replaced table (empty when none is committed yet)."""
+    schema = as_struct(spark, schema)
     version = current_version(spark, path)
     if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version)
+    return spark.read.schema(schema).parquet(version).select(*schema.fieldNames())
 
 
 BATCH_PREFIX = "batch="
