@@ -191,57 +191,84 @@ DEDUP_OUTPUT = T.StructType([
     T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.StringType())])
 
 
-def keep_first_copies(times_us: list[int], last_kept_us: int | None,
-                      window_us: int = DEDUP_WINDOW_SECONDS * 1_000_000) -> tuple[list[bool], int | None]:
-    """For copies of one payload in arrival order: which to keep, and the last kept time.
+def keep_copies(pdf: pd.DataFrame, last_kept: dict[str, int]) -> list[bool]:
+    """Keep flags for messages in arrival order (timestamp, partition, offset).
 
-    A copy is dropped when the last kept copy is at most ``window_us`` older.
+    ``last_kept`` maps a payload hash to the time (microseconds) of its last
+    kept copy and is updated in place.
     """
+    window = DEDUP_WINDOW_SECONDS * 1_000_000
     keep = []
-    for t in times_us:
-        if last_kept_us is not None and t - last_kept_us <= window_us:
+    for h, t in zip(pdf["_h"], pdf["_us"]):
+        last = last_kept.get(h)
+        if last is not None and t - last <= window:
             keep.append(False)
         else:
             keep.append(True)
-            last_kept_us = t
-    return keep, last_kept_us
+            last_kept[h] = t
+    return keep
 
 
-def _dedup_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="stable")
-    times = (pdf["timestamp"].astype("int64") // 1000).tolist()
-    keep, _ = keep_first_copies(times, None)
-    out = pdf[keep]
-    return out[["partition", "offset", "timestamp", "value"]]
+def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.assign(_us=pdf["timestamp"].astype("int64") // 1000)
+    return pdf.sort_values(["_us", "partition", "offset"], kind="stable")
+
+
+def _dedup_bucket(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = _ordered(pdf)
+    return pdf[keep_copies(pdf, {})][["partition", "offset", "timestamp", "value"]]
+
+
+DEDUP_BUCKETS = 1024
+
+
+def hashed_payloads(messages: DataFrame) -> DataFrame:
+    """Payload text, its SHA-256 and a bucket of that hash (NULL payloads have neither)."""
+    return messages.select(
+        "partition", "offset", "timestamp", records.payload_text(F.col("value")).alias("value"),
+        F.sha2(F.col("value"), 256).alias("_h"),
+        F.pmod(F.xxhash64(F.col("value")), F.lit(DEDUP_BUCKETS)).alias("_bucket"))
 
 
 def drop_relay_copies(messages: DataFrame) -> DataFrame:
-    """Batch form of the relay de-duplication, one group per distinct payload.
+    """Batch form of the relay de-duplication.
 
-    Groups are keyed by a SHA-256 of the payload; each group holds only the
-    copies of one message, so no group grows with the data.
+    Messages are grouped into hash buckets of the payload, so one Python call
+    handles many payloads and a bucket holds every copy of its payloads.
     """
-    rows = messages.select("partition", "offset", "timestamp",
-                           records.payload_text(F.col("value")).alias("value"),
-                           F.sha2(F.col("value"), 256).alias("_h"))
+    rows = hashed_payloads(messages)
     nulls = rows.where(F.col("_h").isNull()).select("partition", "offset", "timestamp", "value")
-    dup = (rows.where(F.col("_h").isNotNull())
-           .groupBy("_h").applyInPandas(_dedup_group, DEDUP_OUTPUT))
-    return dup.unionByName(nulls)
+    kept = (rows.where(F.col("_h").isNotNull())
+            .groupBy("_bucket").applyInPandas(_dedup_bucket, DEDUP_OUTPUT))
+    return kept.unionByName(nulls)
+
+
+DEDUP_STATE = "hashes array<string>, kept_us array<bigint>"
 
 
 def dedup_state_step(key, batches: Iterator[pd.DataFrame], state):
-    """Streaming step: remember the last kept time of each payload for ten minutes of event time."""
-    last = state.get[0] if state.exists else None
-    if state.hasTimedOut:
+    """Streaming step for one hash bucket.
+
+    The state holds, for each payload of the bucket kept within the last ten
+    minutes of event time, the time of its last kept copy; older entries are
+    dropped once the watermark passes them, so the state stays bounded by
+    ten minutes of traffic.
+    """
+    last_kept: dict[str, int] = {}
+    if state.exists:
+        hashes, kept_us = state.get
+        last_kept = dict(zip(hashes, kept_us))
+    frames = [] if state.hasTimedOut else list(batches)
+    out = None
+    if frames:
+        pdf = _ordered(pd.concat(frames))
+        out = pdf[keep_copies(pdf, last_kept)][["partition", "offset", "timestamp", "value"]]
+    horizon_us = (state.getCurrentWatermarkMs() - DEDUP_WINDOW_SECONDS * 1000) * 1000
+    last_kept = {h: t for h, t in last_kept.items() if t >= horizon_us}
+    if last_kept:
+        state.update((list(last_kept), [int(t) for t in last_kept.values()]))
+        state.setTimeoutTimestamp(min(last_kept.values()) // 1000 + DEDUP_WINDOW_SECONDS * 1000)
+    else:
         state.remove()
-        return
-    frames = list(batches)
-    if not frames:
-        return
-    pdf = pd.concat(frames).sort_values(["timestamp", "partition", "offset"], kind="stable")
-    times = (pdf["timestamp"].astype("int64") // 1000).tolist()
-    keep, last = keep_first_copies(times, last)
-    state.update((last,))
-    state.setTimeoutTimestamp(last // 1000 + DEDUP_WINDOW_SECONDS * 1000)
-    yield pdf[keep][["partition", "offset", "timestamp", "value"]]
+    if out is not None and len(out):
+        yield out

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from commentpulse.functions.records import payload_text
 from commentpulse.operators import catalog as cat
 from commentpulse.operators.incremental import channel_rules
-from commentpulse.operators.messages import DEDUP_OUTPUT, dedup_state_step
+from commentpulse.operators.messages import DEDUP_OUTPUT, DEDUP_STATE, hashed_payloads, dedup_state_step
 
 # --- catalog stream: each video once, at its first sighting -------------------------------
 
@@ -66,23 +65,18 @@ SELECT video_id, channel_id, title AS video_title, poll_ts AS first_seen FROM r
 
 # --- relay de-duplication: drop copies within ten minutes of the last kept copy ------------
 
-DEDUP_STATE = "last_kept_us long"
-
-
 def start_message_dedup(messages: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Keep one copy of a payload per ten minutes of event time; NULL payloads all pass.
 
-    The state of a payload expires ten minutes of event time after its last
-    kept copy, so the state holds only payloads seen in the last ten minutes.
+    Payloads are grouped into hash buckets; each bucket's state remembers the
+    payloads it kept in the last ten minutes of event time and forgets them
+    as the watermark moves on.
     """
-    rows = (messages.withWatermark("timestamp", "10 minutes")
-            .select("partition", "offset", "timestamp",
-                    payload_text(F.col("value")).alias("value"),
-                    F.sha2(F.col("value"), 256).alias("_h")))
-    nulls = rows.where(F.col("_h").isNull()).drop("_h")
+    rows = hashed_payloads(messages.withWatermark("timestamp", "10 minutes"))
+    nulls = rows.where(F.col("_h").isNull()).drop("_h", "_bucket")
     kept = (rows.where(F.col("_h").isNotNull())
-            .groupBy("_h").applyInPandasWithState(
+            .groupBy("_bucket").applyInPandasWithState(
                 dedup_state_step, DEDUP_OUTPUT, DEDUP_STATE, "append",
                 GroupStateTimeout.EventTimeTimeout))
     trig = trigger or {"availableNow": True}
