@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentpulse.functions.text import words
+from commentpulse.session import spread
 
 # Weights of the rule (published VADER constants).
 CAPS_BOOST = 0.7
@@ -173,7 +174,7 @@ def with_lexicon_score(df: DataFrame, text_col: str,
     has_lower = F.coalesce(text.rlike(r"\p{Ll}"), F.lit(False))
     n_bang = F.coalesce(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(0))
     scored = _score_udf(lex)(toks, ltoks, has_lower, n_bang)
-    return (df.withColumn("_scored", scored)
+    return (spread(df).withColumn("_scored", scored)
             .withColumn("score", F.col("_scored.score"))
             .withColumn("label", F.col("_scored.label"))
             .drop("_scored"))

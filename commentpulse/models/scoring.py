@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commentpulse.session import spread
+
 _MODELS: dict[str, object] = {}
 
 
@@ -51,7 +53,7 @@ def label_with_model(df: DataFrame, text_col: str, factory: Callable[[], object]
         for texts in batches:
             yield predict_series(texts, model, batch_size)
 
-    return df.withColumn(out_col, run(F.col(text_col)))
+    return spread(df).withColumn(out_col, run(F.col(text_col)))
 
 
 class KeywordSentimentModel:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from commentpulse.functions.ratios import percent, share
 from commentpulse.functions.text import query_terms, text_terms
+from commentpulse.session import spread
 
 TERMS_SQL = r"regexp_extract_all(lower(content), '[\p{L}\p{N}]+(?:[''’][\p{L}\p{N}]+)*')"
 
@@ -117,8 +118,9 @@ def term_counts(store: DataFrame) -> DataFrame:
     """Per term: rows holding it at least once, and all its occurrences.
 
     Each row contributes one (term, occurrence) entry per word plus one
-    (term, comment) entry per distinct word, so a single aggregation with
-    map-side combining yields both counts.
+    (term, comment) entry per distinct word, in a single pass over the text;
+    one aggregation keyed by term, whose partial step runs before the shuffle,
+    yields both counts, so a common word moves as one partial count per task.
     """
     terms = text_terms(F.col("content"))
     entries = F.concat(
@@ -127,7 +129,7 @@ def term_counts(store: DataFrame) -> DataFrame:
         F.transform(F.array_distinct(terms),
                     lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"),
                                        F.lit(1).alias("com"))))
-    return (store.where(F.col("content").isNotNull())
+    return (spread(store.where(F.col("content").isNotNull()).select("content"))
             .select(F.explode(entries).alias("e"))
             .groupBy(F.col("e.term").alias("term"))
             .agg(F.sum("e.com").cast("bigint").alias("n_comments"),

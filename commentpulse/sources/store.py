@@ -84,6 +84,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     path = path.rstrip("/")
     ensure_table(spark, path, df.schema)
     version = f"{path}/{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    if partition_by:
+        # Group rows of a partition value into few tasks so each folder gets few
+        # files; adaptive execution splits a value that holds too many rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
