@@ -29,22 +29,34 @@ from commentpulse.functions.records import epoch_text, epoch_timestamp
 PAGE_SIZE = 20
 
 
-def polls(pages: DataFrame) -> DataFrame:
+def polls(pages: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Distinct polls with the page head and the cursor carried in from the previous poll.
 
     The window is per video and ordered by poll time; a video's history grows
-    with how long it is followed, not with the size of the table.
+    with how long it is followed, not with the size of the table.  ``prior``
+    (video_id, last_poll_ts, cursor) is where an earlier run stopped: its
+    cursor feeds a video's first poll here, and polls it already saw are
+    skipped.
     """
     distinct = pages.select("video_id", "poll_ts", "comments").distinct()
+    carried = F.lit(None).cast("string")
+    if prior is not None:
+        distinct = (distinct.join(prior.select("video_id", "last_poll_ts",
+                                               F.col("cursor").alias("_prior")), "video_id", "left")
+                    .where(F.col("last_poll_ts").isNull() | (F.col("poll_ts") > F.col("last_poll_ts")))
+                    .drop("last_poll_ts"))
+        carried = F.col("_prior")
     failed = F.col("comments").isNull() | (F.size("comments") == 0)
     head = F.when(~failed, F.col("comments")[0]["comment_id"])
     w = Window.partitionBy("video_id").orderBy("poll_ts")
-    return (distinct.withColumn("failed", failed).withColumn("head", head)
-            .withColumn("cursor", F.lag("head").over(w))
-            .withColumn("cursor_pos", F.when(
-                ~F.col("failed") & F.col("cursor").isNotNull(),
-                F.array_position(F.transform("comments", lambda c: c["comment_id"]),
-                                 F.col("cursor")))))
+    cursor = F.when(F.row_number().over(w) == 1, carried).otherwise(F.lag("head").over(w))
+    out = (distinct.withColumn("failed", failed).withColumn("head", head)
+           .withColumn("cursor", cursor)
+           .withColumn("cursor_pos", F.when(
+               ~F.col("failed") & F.col("cursor").isNotNull(),
+               F.array_position(F.transform("comments", lambda c: c["comment_id"]),
+                                F.col("cursor")))))
+    return out.drop("_prior") if prior is not None else out
 
 
 def _emit_condition(pos: Column, publish: Column) -> Column:
@@ -61,10 +73,14 @@ def channel_rules(settings: DataFrame, catalog: DataFrame) -> DataFrame:
             .join(settings.select("channel_id", "backfill", "cutoff"), "channel_id", "left"))
 
 
-def cursor_emissions(pages: DataFrame, settings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Comments each poll emits under the cursor rule, as wire-record fields."""
+def cursor_emissions(pages: DataFrame, settings: DataFrame, catalog: DataFrame,
+                     prior: DataFrame | None = None) -> DataFrame:
+    """Comments each poll emits under the cursor rule, as wire-record fields.
+
+    ``prior`` holds the cursors an earlier run left (see :func:`next_cursors`).
+    """
     rules = channel_rules(settings, catalog)
-    p = polls(pages).where(~F.col("failed")).join(rules, "video_id", "left")
+    p = polls(pages, prior).where(~F.col("failed")).join(rules, "video_id", "left")
     exploded = p.select("*", F.posexplode("comments").alias("_i", "c"))
     keep = _emit_condition(F.col("_i") + 1, F.col("c.comment_publish_date"))
     return exploded.where(keep).select(
@@ -75,11 +91,22 @@ def cursor_emissions(pages: DataFrame, settings: DataFrame, catalog: DataFrame)
         "video_title", "channel_id")
 
 
-def next_cursors(pages: DataFrame) -> DataFrame:
-    """Per video, the cursor to carry into the next run: the last poll's head (NULL if it failed)."""
-    p = polls(pages)
-    return p.groupBy("video_id").agg(F.max_by(F.struct("poll_ts", "head"), "poll_ts").alias("_l")) \
-        .select("video_id", F.col("_l.poll_ts").alias("last_poll_ts"), F.col("_l.head").alias("cursor"))
+CURSOR_SCHEMA = "video_id string, last_poll_ts timestamp, cursor string"
+
+
+def next_cursors(pages: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Per video, the cursor to carry into the next run: the last poll's head (NULL if it failed).
+
+    Videos this run did not poll keep the cursor of ``prior``.
+    """
+    p = polls(pages, prior)
+    now = (p.groupBy("video_id").agg(F.max_by(F.struct("poll_ts", "head"), "poll_ts").alias("_l"))
+           .select("video_id", F.col("_l.poll_ts").alias("last_poll_ts"),
+                   F.col("_l.head").alias("cursor")))
+    if prior is None:
+        return now
+    kept = prior.select("video_id", "last_poll_ts", "cursor").join(now, "video_id", "left_anti")
+    return now.unionByName(kept)
 
 
 COMMENT_INGEST_SQL = r"""

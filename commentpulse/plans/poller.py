@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,14 +69,27 @@ def wire_records(emitted: DataFrame, listings: DataFrame) -> DataFrame:
             .select(*[F.col(c) for c in schemas.WIRE_FIELDS]))
 
 
-def comment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One batch run of the poller: emit new comments by the cursor rule, write them as
-    JSON lines, and record each video's cursor for the next run."""
-    out = work_dir(spark, "comment_ingest")
+def run_comment_ingest(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    """One run of the poller in batch, continuing from the cursors in ``state_dir``.
+
+    New comments are written as UTF-8 JSON lines under ``state_dir/wire`` (one
+    folder per run) and the cursors as the next version of ``state_dir/cursors``,
+    so a later run over newer snapshots picks up where this one stopped.
+    """
     pages = read_table(spark, tables_dir, "comment_pages")
     settings = cat.watch_settings(read_table(spark, tables_dir, "watch_channels"))
-    emitted = inc.cursor_emissions(pages, settings, read_table(spark, tables_dir, "video_catalog"))
+    prior = None
+    if store.current_version(spark, f"{state_dir}/cursors") is not None:
+        prior = store.read_current(spark, f"{state_dir}/cursors", inc.CURSOR_SCHEMA)
+    emitted = inc.cursor_emissions(pages, settings, read_table(spark, tables_dir, "video_catalog"),
+                                   prior).cache()
+    run_id = uuid.uuid4().hex
     files.write_jsonl(wire_records(emitted, read_table(spark, tables_dir, "channel_listings")),
-                      f"{out}/wire")
-    store.replace_table(inc.next_cursors(pages), f"{out}/cursors")
+                      f"{state_dir}/wire/{run_id}")
+    store.replace_table(inc.next_cursors(pages, prior), f"{state_dir}/cursors")
     return emitted
+
+
+def comment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A first batch run of the poller over all stored snapshots."""
+    return run_comment_ingest(spark, tables_dir, work_dir(spark, "comment_ingest"))

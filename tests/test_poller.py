@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from commentpulse.operators import catalog as cat
 from commentpulse.operators import incremental as inc
 from commentpulse.plans import poller
+from commentpulse.sources.tables import read_table
 from conftest import assert_same, duck, spark_rows
 
 CASES = [
@@ -126,3 +128,20 @@ def test_high_water_equals_brute_force(spark, request, which):
            for r in poller.new_comments_high_water(spark, tables).collect()}
     assert got == want
     assert len(spark_rows(poller.new_comments_high_water(spark, tables).select("comment_id"))) == len(got)
+
+
+def test_cursor_carries_across_runs(spark, odd_dir):
+    pages = read_table(spark, odd_dir, "comment_pages")
+    settings = cat.watch_settings(read_table(spark, odd_dir, "watch_channels"))
+    catalog = read_table(spark, odd_dir, "video_catalog")
+    cut = pages.agg(F.expr("percentile_approx(unix_micros(poll_ts), 0.5)")).first()[0]
+    first = pages.where(F.unix_micros("poll_ts") <= cut)
+    second = pages.where(F.unix_micros("poll_ts") > cut)
+    prior = inc.next_cursors(first)
+    split = inc.cursor_emissions(first, settings, catalog).unionByName(
+        inc.cursor_emissions(second, settings, catalog, prior))
+    whole = inc.cursor_emissions(pages, settings, catalog)
+    assert spark_rows(split) == spark_rows(whole)
+    # A run over pages it has already seen emits nothing new.
+    again = inc.cursor_emissions(pages, settings, catalog, inc.next_cursors(pages))
+    assert again.count() == 0
