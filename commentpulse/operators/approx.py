@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commentpulse.functions.text import code_point_length, text_terms
-from commentpulse.session import spread
+from commentpulse.session import checkpoint_root, spread
 
 # Groups whose sketch estimate is at or below this are recounted exactly.  The
 # sketch's error near 100 is a few percent, so every group with fewer than 100
@@ -30,9 +30,13 @@ def approx_distinct_authors(store: DataFrame, rsd: float = 0.02) -> DataFrame:
     """
     rows = store.where(F.col("video_id").isNotNull() & F.col("created_date").isNotNull())
     keys = ["video_id", "created_date"]
+    checkpoint_root(store.sparkSession)
+    # One row per (video, day): small next to the comments.  It is written to
+    # the checkpoint folder once, so the scan that computes it is not repeated
+    # for the two uses below.
     est = rows.groupBy(*keys).agg(
         F.approx_count_distinct("author", rsd).alias("_est"),
-        F.count(F.lit(1)).alias("n_rows"))
+        F.count(F.lit(1)).alias("n_rows")).checkpoint()
     small = est.where(F.col("_est") <= EXACT_BELOW_ESTIMATE).select(*keys)
     exact = (rows.where(F.col("author").isNotNull())
              .join(small, keys, "left_semi")

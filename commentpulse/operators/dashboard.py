@@ -85,8 +85,10 @@ def _hour(c: Column) -> Column:
 def comments_per_hour(store: DataFrame, start=None, end=None) -> DataFrame:
     """Comments per UTC clock hour, with hours that have none filled by zero.
 
-    The hour spine is generated from the range (or from the earliest and
-    latest comment): its size grows with the time span, not with the data.
+    Hourly counts are aggregated once; each counted hour then fills in the
+    empty hours up to the next counted one.  That last step sees one row per
+    counted hour in time order, so its size follows the time span, not the
+    data.  With a range, both ends of the range are added as empty hours.
     """
     rows = store.where(F.col("created_at").isNotNull())
     if start is not None or end is not None:
@@ -94,15 +96,17 @@ def comments_per_hour(store: DataFrame, start=None, end=None) -> DataFrame:
     counts = rows.groupBy(_hour(F.col("created_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n"))
     if start is not None and end is not None:
-        bounds = rows.sparkSession.range(1).select(
-            _hour(_ts(start)).alias("lo"),
-            _hour(_ts(end) - F.expr("INTERVAL 1 MICROSECOND")).alias("hi"))
-    else:
-        bounds = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    spine = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    return (spine.join(counts, "hour", "left")
-            .select("hour", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+        edges = rows.sparkSession.range(1).select(F.explode(F.array(
+            _hour(_ts(start)), _hour(_ts(end) - F.expr("INTERVAL 1 MICROSECOND")))).alias("hour"),
+            F.lit(0).cast("bigint").alias("n"))
+        counts = counts.unionByName(edges).groupBy("hour").agg(F.sum("n").alias("n"))
+    following = F.lead("hour").over(Window.orderBy("hour"))
+    filled = counts.select(
+        "hour", "n", F.coalesce(following - F.expr("INTERVAL 1 HOUR"), F.col("hour")).alias("_last"))
+    return filled.select(
+        F.explode(F.sequence("hour", "_last", F.expr("INTERVAL 1 HOUR"))).alias("_h"), "hour", "n"
+    ).select(F.col("_h").alias("hour"),
+             F.when(F.col("_h") == F.col("hour"), F.col("n")).otherwise(0).cast("bigint").alias("n"))
 
 
 COMMENTS_PER_HOUR_SQL = """

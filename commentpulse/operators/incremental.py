@@ -38,7 +38,8 @@ def polls(pages: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     cursor feeds a video's first poll here, and polls it already saw are
     skipped.
     """
-    distinct = pages.select("video_id", "poll_ts", "comments").distinct()
+    # Partitioning by video once serves both the de-duplication and the window.
+    distinct = pages.select("video_id", "poll_ts", "comments").repartition("video_id").distinct()
     carried = F.lit(None).cast("string")
     if prior is not None:
         distinct = (distinct.join(prior.select("video_id", "last_poll_ts",

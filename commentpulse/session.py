@@ -25,17 +25,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be a durable, shared file system (HDFS, object
     store) so that stream checkpoints and lineage-cutting tables survive a lost
     executor.  Only when the session names none (a local run or a test) do we
-    make our own folder and register it.
+    make our own folder.  The folder is also registered for
+    ``DataFrame.checkpoint``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and jdir.isDefined():
+        root = jdir.get()
     if not root:
         root = tempfile.mkdtemp(prefix="commentpulse-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -125,3 +125,10 @@ def test_length_quantiles_bounds(spark, odd_dir):
             hi = sum(1 for v in vals if v <= est)
             target = q * len(vals)
             assert lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
+
+
+def test_hours_fill_the_whole_range(spark):
+    df = spark.createDataFrame([("2026-03-02 11:30:00",), ("2026-03-02 11:40:00",)], "t string") \
+        .selectExpr("CAST(t AS TIMESTAMP) AS created_at", "CAST(NULL AS DATE) AS created_date")
+    rows = spark_rows(dashboard.comments_per_hour(df, "2026-03-02 09:15:00", "2026-03-02 14:00:00"))
+    assert [(r[0].hour, r[1]) for r in rows] == [(9, 0), (10, 0), (11, 2), (12, 0), (13, 0)]
