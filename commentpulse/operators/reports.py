@@ -241,3 +241,81 @@ FROM r WHERE rk = 1
 UNION ALL
 SELECT * FROM d WHERE comment_id IS NULL
 """
+
+
+def negative_spike_report(store: DataFrame, days: int = 7, min_labelled: int = 20,
+                          jump_points: float = 20.0) -> DataFrame:
+    """Days on which a video's negative share jumps above its own recent level.
+
+    Per video and day: labelled comments, negative ones, the negative share,
+    and the share over the video's previous ``days`` days.  ``spike`` is true
+    when the day has at least ``min_labelled`` labelled comments and its share
+    exceeds the trailing share by more than ``jump_points`` percentage points.
+    Days are aggregated first, so the per-video window runs over one row per
+    day, however many comments a hot video gets.
+    """
+    daily = (store.where(F.col("video_id").isNotNull() & F.col("created_date").isNotNull()
+                         & F.col("prediction").isNotNull())
+             .groupBy("video_id", "created_date")
+             .agg(F.count(F.lit(1)).alias("n_labelled"),
+                  F.count(F.when(F.col("prediction") == "negative", 1)).alias("n_negative")))
+    day_no = F.datediff("created_date", F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("video_id").orderBy(day_no).rangeBetween(-days, -1)
+    trailing_n = F.sum("n_labelled").over(w)
+    trailing_neg = F.sum("n_negative").over(w)
+    out = daily.select(
+        "video_id", "created_date", F.col("n_labelled").cast("bigint"),
+        F.col("n_negative").cast("bigint"),
+        percent(F.col("n_negative"), F.col("n_labelled")).alias("negative_pct"),
+        percent(trailing_neg, trailing_n).alias("trailing_pct"))
+    spike = ((F.col("n_labelled") >= min_labelled) & F.col("trailing_pct").isNotNull()
+             & (F.col("negative_pct") - F.col("trailing_pct") > jump_points))
+    return out.withColumn("spike", spike)
+
+
+NEGATIVE_SPIKE_REPORT_SQL = """
+WITH d AS (SELECT video_id, created_date, count(*) AS n_labelled,
+                  count(*) FILTER (WHERE prediction = 'negative') AS n_negative
+           FROM comment_index
+           WHERE video_id IS NOT NULL AND created_date IS NOT NULL AND prediction IS NOT NULL
+           GROUP BY video_id, created_date),
+t AS (SELECT d.*,
+             (SELECT sum(p.n_labelled) FROM d p WHERE p.video_id = d.video_id
+                AND p.created_date >= d.created_date - 7 AND p.created_date < d.created_date) AS tn,
+             (SELECT sum(p.n_negative) FROM d p WHERE p.video_id = d.video_id
+                AND p.created_date >= d.created_date - 7 AND p.created_date < d.created_date) AS tneg
+      FROM d),
+r AS (SELECT video_id, created_date, CAST(n_labelled AS BIGINT) AS n_labelled,
+             CAST(n_negative AS BIGINT) AS n_negative,
+             round(CAST(n_negative AS DOUBLE) * 10000.0 / CAST(n_labelled AS DOUBLE)) / 100.0 AS negative_pct,
+             CASE WHEN tn IS NULL OR tn = 0 THEN NULL
+                  ELSE round(CAST(tneg AS DOUBLE) * 10000.0 / CAST(tn AS DOUBLE)) / 100.0 END AS trailing_pct
+      FROM t)
+SELECT *, coalesce(n_labelled >= 20 AND trailing_pct IS NOT NULL AND negative_pct - trailing_pct > 20.0,
+                   false) AS spike
+FROM r
+"""
+
+
+def author_burst_report(store: DataFrame, min_comments: int = 5) -> DataFrame:
+    """Authors who post at least ``min_comments`` distinct comments on one video within
+    one clock hour: a sign of spam or of a heated thread worth a moderator's look."""
+    rows = (store.where(F.col("author").isNotNull() & F.col("video_id").isNotNull()
+                        & F.col("created_at").isNotNull())
+            .select("author", "video_id", F.date_trunc("hour", "created_at").alias("hour"),
+                    "comment_id", "content", "prediction", "created_at").distinct())
+    return (rows.groupBy("author", "video_id", "hour")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count(F.when(F.col("prediction") == "negative", 1)).alias("n_negative"))
+            .where(F.col("n") >= min_comments))
+
+
+AUTHOR_BURST_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT author, video_id, date_trunc('hour', created_at) AS hour, comment_id,
+                  content, prediction, created_at
+           FROM comment_index
+           WHERE author IS NOT NULL AND video_id IS NOT NULL AND created_at IS NOT NULL)
+SELECT author, video_id, hour, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE prediction = 'negative') AS BIGINT) AS n_negative
+FROM d GROUP BY author, video_id, hour HAVING count(*) >= 5
+"""

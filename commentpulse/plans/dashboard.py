@@ -131,3 +131,11 @@ def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lexicon_reports.prediction_agreement(_store(spark, tables_dir),
                                                 read_table(spark, tables_dir, "sentiment_lexicon"))
+
+
+def negative_spike_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.negative_spike_report(_store(spark, tables_dir))
+
+
+def author_burst_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.author_burst_report(_store(spark, tables_dir))

@@ -29,6 +29,8 @@ CASES = [
     (plans.channel_daily_summary, reports.CHANNEL_DAILY_SUMMARY_SQL),
     (plans.duplicate_write_report, reports.DUPLICATE_WRITE_REPORT_SQL),
     (plans.store_with_catalog, reports.STORE_WITH_CATALOG_SQL),
+    (plans.negative_spike_report, reports.NEGATIVE_SPIKE_REPORT_SQL),
+    (plans.author_burst_report, reports.AUTHOR_BURST_REPORT_SQL),
 ]
 
 
