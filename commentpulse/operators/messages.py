@@ -59,6 +59,23 @@ def quarantine(messages: DataFrame) -> DataFrame:
                     "timestamp", fault.alias("fault"), "value")
 
 
+def decode_key_value(messages: DataFrame) -> DataFrame:
+    """Message key and value as UTF-8 text, as a key/value stream is printed or relayed."""
+    return messages.select(records.payload_text(F.col("key")).alias("key"),
+                           records.payload_text(F.col("value")).alias("value"))
+
+
+RESULT_COLUMNS = ["created_at", "content", "author", "prediction", "video_title", "channel"]
+
+
+def result_project(scored: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """The stored columns in their fixed order; without ``keep_ids`` only the six
+    columns of the original result (no comment or video id, no date)."""
+    if keep_ids:
+        return scored.select(*STORE_COLUMNS)
+    return scored.select(*RESULT_COLUMNS)
+
+
 def as_store_rows(scored: DataFrame) -> DataFrame:
     """Scored messages in the store's column order (dropping the message position)."""
     return scored.select(*STORE_COLUMNS)

@@ -37,3 +37,20 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+
+
+def read_json_records(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Stored API responses kept as JSON files (one object per line), read with the
+    schema of the named table: ``channel_listings`` for search responses,
+    ``comment_pages`` for comment fetches.  A response that is not valid JSON
+    becomes a row of NULLs, which downstream code treats as a failed fetch."""
+    use_utc(spark)
+    return (spark.read.schema(schemas.TABLES[name])
+            .option("mode", "PERMISSIVE").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+            .json(path))
+
+
+def stream_json_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The same responses as a stream: every new JSON file in ``folder`` is read once."""
+    use_utc(spark)
+    return spark.readStream.schema(schemas.TABLES[name]).json(folder)

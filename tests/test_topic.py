@@ -64,3 +64,25 @@ def test_decoder_edge_cases(spark):
     faults = {r["msg_offset"]: r["fault"] for r in msg.quarantine(df).collect()}
     assert faults == {2: "not_object", 3: "not_json", 4: "empty", 5: "null", 6: "not_json",
                       8: "not_json"}
+
+
+def test_json_responses_round_trip(spark, odd_dir, tmp_path):
+    from commentpulse.sources.tables import read_json_records, read_table
+
+    for name in ("channel_listings", "comment_pages"):
+        df = read_table(spark, odd_dir, name)
+        df.write.json(str(tmp_path / name))
+        back = read_json_records(spark, str(tmp_path / name), name)
+        assert spark_rows(back) == spark_rows(df)
+
+
+def test_result_projection_shapes(spark, odd_dir):
+    rows = topic.topic_replay_rescore(spark, odd_dir)
+    assert msg.result_project(rows, keep_ids=False).columns == msg.RESULT_COLUMNS
+    assert msg.result_project(rows).columns == schemas.STORE_COLUMNS
+
+
+def test_key_value_decoding(spark):
+    df = _messages(spark, ['{"content": "x"}', None])
+    got = msg.decode_key_value(df).collect()
+    assert [(r["key"], r["value"]) for r in got] == [(None, '{"content": "x"}'), (None, None)]
