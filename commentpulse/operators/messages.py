@@ -231,9 +231,26 @@ def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.sort_values(["_us", "partition", "offset"], kind="stable")
 
 
-def _dedup_bucket(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _ordered(pdf)
-    return pdf[keep_copies(pdf, {})][["partition", "offset", "timestamp", "value"]]
+def _keep_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Walk a partition sorted by (payload hash, arrival) and keep the first copies.
+
+    Only the current payload's last kept time is remembered, so memory does
+    not grow with the number of copies of a payload.
+    """
+    window = DEDUP_WINDOW_SECONDS * 1_000_000
+    current, last = None, None
+    for pdf in batches:
+        times = (pdf["timestamp"].astype("int64") // 1000).tolist()
+        keep = []
+        for h, t in zip(pdf["_h"].tolist(), times):
+            if h != current:
+                current, last = h, None
+            if last is not None and t - last <= window:
+                keep.append(False)
+            else:
+                keep.append(True)
+                last = t
+        yield pdf[keep][["partition", "offset", "timestamp", "value"]]
 
 
 DEDUP_BUCKETS = 1024
@@ -250,13 +267,18 @@ def hashed_payloads(messages: DataFrame) -> DataFrame:
 def drop_relay_copies(messages: DataFrame) -> DataFrame:
     """Batch form of the relay de-duplication.
 
-    Messages are grouped into hash buckets of the payload, so one Python call
-    handles many payloads and a bucket holds every copy of its payloads.
+    Messages are partitioned by payload hash and sorted by hash and arrival
+    within each partition; each task then walks its rows in order.  The rule
+    is sequential per payload, so all copies of one payload pass through one
+    task, but as a sorted stream of Arrow batches (the sort spills to disk),
+    never as one in-memory group.
     """
     rows = hashed_payloads(messages)
     nulls = rows.where(F.col("_h").isNull()).select("partition", "offset", "timestamp", "value")
-    kept = (rows.where(F.col("_h").isNotNull())
-            .groupBy("_bucket").applyInPandas(_dedup_bucket, DEDUP_OUTPUT))
+    ordered = (rows.where(F.col("_h").isNotNull()).repartition("_h")
+               .sortWithinPartitions("_h", "timestamp", "partition", "offset")
+               .select("partition", "offset", "timestamp", "value", "_h"))
+    kept = ordered.mapInPandas(_keep_in_order, DEDUP_OUTPUT)
     return kept.unionByName(nulls)
 
 
