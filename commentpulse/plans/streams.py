@@ -19,7 +19,9 @@ from commentpulse.operators.messages import decoded
 from commentpulse.session import work_dir
 from commentpulse.sources import store
 from commentpulse.sources.tables import read_table, stream_table
+from commentpulse.plans.poller import wire_records
 from commentpulse.streaming import keyed, panels
+from commentpulse.streaming.publish import start_publish
 from commentpulse.streaming.sentiment import run_until_done, start_sentiment_stream
 
 
@@ -66,12 +68,17 @@ def stream_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def comment_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The poller as a stream: emit new comments per video cursor, then publish them
+    to the topic (a topic folder here) as JSON messages."""
     out = work_dir(spark, "comment_ingest_stream")
     settings = cat.watch_settings(read_table(spark, tables_dir, "watch_channels"))
     q = keyed.start_comment_ingest_stream(
         stream_table(spark, tables_dir, "comment_pages"), settings,
         read_table(spark, tables_dir, "video_catalog"), f"{out}/emitted", f"{out}/checkpoint")
     run_until_done([q])
+    emitted_stream = spark.readStream.schema(keyed.INGEST_OUTPUT).parquet(f"{out}/emitted")
+    wire = wire_records(emitted_stream, read_table(spark, tables_dir, "channel_listings"))
+    run_until_done([start_publish(wire, f"{out}/publish_checkpoint", folder=f"{out}/topic")])
     return spark.read.schema(keyed.INGEST_OUTPUT).parquet(f"{out}/emitted")
 
 

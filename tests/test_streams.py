@@ -113,3 +113,17 @@ def test_watermarked_hours_are_final_counts(spark, small_dir):
             .where(F.col("created_at").isNotNull())
             .groupBy(F.date_trunc("hour", "created_at").alias("hour")).count().collect()}
     assert all(n <= full[h] for h, n in got.items())
+
+
+def test_ingest_stream_publishes_each_emitted_comment(spark, odd_dir):
+    emitted = streams.comment_ingest_stream(spark, odd_dir)
+    root = emitted.inputFiles()[0].split("/emitted/")[0]
+    topic_rows = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(f"{root}/topic")
+    parsed = topic_rows.select(F.from_json(F.col("value").cast("string"),
+                                           "comment_id string, video_id string, `@version` string").alias("r"),
+                               "key")
+    assert parsed.where(F.col("key").isNotNull()).count() == 0
+    got = sorted((r["r"]["video_id"], r["r"]["comment_id"]) for r in parsed.collect())
+    want = sorted((r["video_id"], r["comment_id"]) for r in emitted.collect())
+    assert got == want
+    assert {r["r"]["@version"] for r in parsed.collect()} == {"1"}
