@@ -28,26 +28,33 @@ def _trigger(writer, trigger: dict | None):
 def start_sentiment_stream(messages: DataFrame, lexicon_entries, store_path: str,
                            quarantine_path: str, checkpoint_dir: str,
                            trigger: dict | None = None,
-                           label: Callable[[DataFrame], DataFrame] | None = None
+                           label: Callable[[DataFrame], DataFrame] | None = None,
+                           sink_format: str = "parquet", sink_options: dict | None = None
                            ) -> list[StreamingQuery]:
     """Start the store and quarantine queries over a stream of topic messages.
 
     ``label`` replaces the lexicon with another scorer: a function from the
     decoded rows (with ``content``) to the same rows with a ``prediction``.
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default
-    processes what is available and stops.
+    processes what is available and stops.  ``sink_format`` names another
+    streaming sink for the store (a search-index connector, say, with its
+    options and ``store_path`` as its resource); the default is the
+    date-partitioned Parquet store.
     """
     spark = messages.sparkSession
-    ensure_table(spark, store_path, schemas.SCORED_MESSAGES)
+    if sink_format == "parquet":
+        ensure_table(spark, store_path, schemas.SCORED_MESSAGES)
     ensure_table(spark, quarantine_path, schemas.QUARANTINE)
     if label is None:
         scored = label_messages(messages, lexicon_entries)
     else:
         scored = label(decoded(messages)).select(*schemas.SCORED_COLUMNS)
-    store_q = _trigger(
-        scored.writeStream.format("parquet").outputMode("append")
-        .partitionBy("created_date")
-        .option("checkpointLocation", f"{checkpoint_dir}/store"), trigger).start(store_path)
+    writer = (scored.writeStream.format(sink_format).outputMode("append")
+              .options(**(sink_options or {}))
+              .option("checkpointLocation", f"{checkpoint_dir}/store"))
+    if sink_format == "parquet":
+        writer = writer.partitionBy("created_date")
+    store_q = _trigger(writer, trigger).start(store_path)
     quarantine_q = _trigger(
         quarantine(messages).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine"), trigger).start(quarantine_path)
