@@ -134,3 +134,15 @@ def test_hours_fill_the_whole_range(spark):
         .selectExpr("CAST(t AS TIMESTAMP) AS created_at", "CAST(NULL AS DATE) AS created_date")
     rows = spark_rows(dashboard.comments_per_hour(df, "2026-03-02 09:15:00", "2026-03-02 14:00:00"))
     assert [(r[0].hour, r[1]) for r in rows] == [(9, 0), (10, 0), (11, 2), (12, 0), (13, 0)]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_panels_stay_in_the_jvm(spark, small_dir, job, sql):
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        job(spark, small_dir).explain("formatted")
+    plan = buf.getvalue()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
