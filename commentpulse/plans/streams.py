@@ -86,17 +86,10 @@ def hourly_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame
     """Hourly comment counts over the topic that close an hour one hour of event time
     after it ends; rows later than that are dropped."""
     out = work_dir(spark, "hourly_counts_watermarked")
-    rows = decoded(stream_table(spark, tables_dir, "wire_messages")).where(
-        F.col("created_at").isNotNull())
-    counts = (rows.withWatermark("created_at", "1 hour")
-              .groupBy(F.window("created_at", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("window.start").alias("hour"), F.col("n").cast("bigint")))
-    q = (counts.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{out}/checkpoint")
-         .trigger(availableNow=True).start(f"{out}/hourly"))
+    q = panels.start_hourly_watermarked(stream_table(spark, tables_dir, "wire_messages"),
+                                        f"{out}/hourly", f"{out}/checkpoint")
     run_until_done([q])
-    return spark.read.schema("hour timestamp, n bigint").parquet(f"{out}/hourly")
+    return spark.read.schema(panels.WATERMARKED_SCHEMA).parquet(f"{out}/hourly")
 
 
 def console_tap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from commentpulse.functions.ratios import percent, share
 from commentpulse.functions.text import text_terms
+from commentpulse.operators.messages import decoded
 from commentpulse.sources import store
 
 PARTIAL_SCHEMA = "panel string, item string, n bigint"
@@ -146,3 +147,21 @@ SELECT date_trunc('hour', created_at) AS hour, prediction, CAST(count(*) AS BIGI
 FROM comment_index WHERE created_at IS NOT NULL AND prediction IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def start_hourly_watermarked(messages: DataFrame, out: str, checkpoint: str,
+                             lateness: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+    """Hourly comment counts over decoded topic messages, closed ``lateness`` after each
+    hour ends (event time); a comment later than that is dropped.  Closed hours are
+    appended once and never change, and the state holds only the open hours."""
+    rows = decoded(messages).where(F.col("created_at").isNotNull())
+    counts = (rows.withWatermark("created_at", lateness)
+              .groupBy(F.window("created_at", "1 hour"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .select(F.col("window.start").alias("hour"), F.col("n").cast("bigint")))
+    return (counts.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start(out))
+
+
+WATERMARKED_SCHEMA = "hour timestamp, n bigint"

@@ -127,3 +127,34 @@ def test_ingest_stream_publishes_each_emitted_comment(spark, odd_dir):
     want = sorted((r["video_id"], r["comment_id"]) for r in emitted.collect())
     assert got == want
     assert {r["r"]["@version"] for r in parsed.collect()} == {"1"}
+
+
+def test_watermark_closes_hours_and_drops_later_rows(spark):
+    # Made-up messages: the first slice runs to 12:30; the second brings a comment
+    # from 10:15 (later than the one-hour allowance) and one from 14:05.
+    tmp = tempfile.mkdtemp(prefix="run-")
+
+    def slice_(i, times):
+        rows = [(None, ('{"content": "x", "created_at": "%s"}' % t).encode(), "t", 0, i * 100 + k,
+                 dt.datetime(2026, 3, 2, 15, 0), 0) for k, t in enumerate(times)]
+        spark.createDataFrame(rows, schemas.TOPIC_MESSAGES).coalesce(1).write.parquet(f"{tmp}/s{i}")
+        for name in os.listdir(f"{tmp}/s{i}"):
+            if name.startswith("part-"):
+                os.rename(f"{tmp}/s{i}/{name}", f"{tmp}/feed/s{i}-{name}")
+
+    os.makedirs(f"{tmp}/feed")
+    slice_(0, ["2026-03-02 10:05:00", "2026-03-02 10:50:00", "2026-03-02 11:10:00",
+               "2026-03-02 12:30:00"])
+
+    def run():
+        src = spark.readStream.schema(schemas.TOPIC_MESSAGES).parquet(f"{tmp}/feed")
+        run_until_done([panels.start_hourly_watermarked(src, f"{tmp}/out", f"{tmp}/ck")])
+
+    run()
+    slice_(1, ["2026-03-02 10:15:00", "2026-03-02 14:05:00"])
+    run()
+    got = {r["hour"].hour: r["n"] for r in
+           spark.read.schema(panels.WATERMARKED_SCHEMA).parquet(f"{tmp}/out").collect()}
+    # The watermark ends at 14:05 - 1 h = 13:05: hours 10 to 12 are closed, the late
+    # 10:15 comment is dropped (hour 10 keeps 2), and hour 14 is still open.
+    assert got == {10: 2, 11: 1, 12: 1}
