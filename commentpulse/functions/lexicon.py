@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentpulse.functions.text import words
-from commentpulse.session import spread
+from commentpulse.session import ship_package, spread
 
 # Weights of the rule (published VADER constants).
 CAPS_BOOST = 0.7
@@ -167,6 +167,7 @@ def with_lexicon_score(df: DataFrame, text_col: str,
     pandas UDF then applies the rule with a dictionary lookup per token.
     Nothing is shuffled, so the same function serves a stream.
     """
+    ship_package(df.sparkSession)
     lex = {t: (k, v) for t, k, v in entries}
     text = F.col(text_col)
     toks = words(text)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentpulse.session import spread
+from commentpulse.session import ship_package, spread
 
 _MODELS: dict[str, object] = {}
 
@@ -47,6 +47,7 @@ def predict_series(texts: pd.Series, model, batch_size: int) -> pd.Series:
 def label_with_model(df: DataFrame, text_col: str, factory: Callable[[], object],
                      out_col: str = "prediction", batch_size: int = 64) -> DataFrame:
     """Add ``out_col``: the model's label for ``text_col``, NULL for NULL text."""
+    ship_package(df.sparkSession)
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _model(factory)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commentpulse.functions.text import code_point_length, text_terms
-from commentpulse.session import checkpoint_root, spread
+from commentpulse.session import checkpoint_root, ship_package, spread
 
 # Groups whose sketch estimate is at or below this are recounted exactly.  The
 # sketch's error near 100 is a few percent, so every group with fewer than 100
@@ -97,6 +97,7 @@ def approx_top_words(store: DataFrame, k: int = 100, relative_error: float = 0.0
     above ``relative_error * N`` is sent from at least one partition, so every
     clearly frequent term is a candidate.  Only heavy terms leave each task.
     """
+    ship_package(store.sparkSession)
     per_comment = spread(store.where(F.col("content").isNotNull()).select("content")).select(
         F.array_distinct(text_terms(F.col("content"))).alias("terms"))
     summaries = per_comment.mapInPandas(_local_heavy_terms(relative_error), _SUMMARY_SCHEMA)

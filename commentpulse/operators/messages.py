@@ -18,6 +18,7 @@ from commentpulse.functions import records
 from commentpulse.functions.lexicon import with_lexicon_score
 from commentpulse.operators.lexicon_reports import lexicon_labels_sql
 from commentpulse.schemas import SCORED_COLUMNS, STORE_COLUMNS
+from commentpulse.session import ship_package
 
 
 def classify(messages: DataFrame) -> DataFrame:
@@ -273,6 +274,7 @@ def drop_relay_copies(messages: DataFrame) -> DataFrame:
     task, but as a sorted stream of Arrow batches (the sort spills to disk),
     never as one in-memory group.
     """
+    ship_package(messages.sparkSession)
     rows = hashed_payloads(messages)
     nulls = rows.where(F.col("_h").isNull()).select("partition", "offset", "timestamp", "value")
     ordered = (rows.where(F.col("_h").isNotNull()).repartition("_h")

@@ -35,7 +35,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="commentpulse-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.conf.set("spark.checkpoint.dir", root)
     if not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -104,3 +103,34 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers.
+
+    Pandas UDFs and stateful functions are pickled by reference to this
+    package, so workers must be able to import it.  Once per application the
+    package is zipped and added with ``addPyFile``, the same mechanism as
+    ``spark-submit --py-files``; an installed package on the executors makes
+    this a no-op in effect.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(here)
+    bundle = os.path.join(tempfile.mkdtemp(prefix="commentpulse-pkg-"), "commentpulse.zip")
+    with zipfile.ZipFile(bundle, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, names in os.walk(here):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(bundle)
+    _SHIPPED.add(app)

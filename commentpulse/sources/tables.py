@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commentpulse import schemas
-from commentpulse.session import hadoop_fs, use_utc
+from commentpulse.session import hadoop_fs, ship_package, use_utc
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -18,6 +18,7 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch scan of one table; filters and projections push into the Parquet reader."""
     use_utc(spark)
+    ship_package(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
@@ -29,6 +30,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     table may be a single file or a directory of parts that grows over time.
     """
     use_utc(spark)
+    ship_package(spark)
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:

@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from commentpulse.operators import catalog as cat
 from commentpulse.operators.incremental import channel_rules
+from commentpulse.session import ship_package
 from commentpulse.operators.messages import DEDUP_OUTPUT, DEDUP_STATE, hashed_payloads, dedup_state_step
 
 # --- catalog stream: each video once, at its first sighting -------------------------------
@@ -46,6 +47,7 @@ def _first_sighting(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
 def start_catalog_stream(listings: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Append each video to the catalog table the first time any listing shows it."""
+    ship_package(listings.sparkSession)
     items = cat.video_items(listings).select("video_id", "poll_ts", "channel_id", "title")
     found = items.groupBy("video_id").applyInPandasWithState(
         _first_sighting, CATALOG_OUTPUT, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -73,6 +75,7 @@ def start_message_dedup(messages: DataFrame, out: str, checkpoint: str,
     payloads it kept in the last ten minutes of event time and forgets them
     as the watermark moves on.
     """
+    ship_package(messages.sparkSession)
     rows = hashed_payloads(messages.withWatermark("timestamp", "10 minutes"))
     nulls = rows.where(F.col("_h").isNull()).drop("_h", "_bucket")
     kept = (rows.where(F.col("_h").isNotNull())
@@ -152,6 +155,7 @@ def start_comment_ingest_stream(pages: DataFrame, settings: DataFrame, catalog:
     Each video's channel rules (backfill, cutoff, title) come from a
     stream-static join with the catalog and settings tables.
     """
+    ship_package(pages.sparkSession)
     rules = channel_rules(settings, catalog)
     enriched = pages.join(rules, "video_id", "left").select(
         "video_id", "poll_ts", "comments", "video_title", "channel_id", "backfill", "cutoff")
