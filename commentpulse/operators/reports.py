@@ -319,3 +319,43 @@ SELECT author, video_id, hour, CAST(count(*) AS BIGINT) AS n,
        CAST(count(*) FILTER (WHERE prediction = 'negative') AS BIGINT) AS n_negative
 FROM d GROUP BY author, video_id, hour HAVING count(*) >= 5
 """
+
+
+def comment_velocity_alerts(store: DataFrame, window_minutes: int = 10, trailing: int = 6,
+                            min_comments: int = 20, factor: float = 3.0) -> DataFrame:
+    """Per video and ``window_minutes`` window: comments, the average of the previous
+    ``trailing`` windows (empty windows count as zero), and ``burst`` when the window
+    has at least ``min_comments`` comments and more than ``factor`` times that average.
+
+    A burst of 20 or more between two polls overflows a comment page, so these
+    are the windows where new comments may have been missed.  Windows are
+    counted first; the per-video window then runs over one row per busy window.
+    """
+    seconds = window_minutes * 60
+    bucket = F.floor(F.unix_seconds("created_at") / F.lit(seconds)).cast("bigint")
+    counts = (store.where(F.col("video_id").isNotNull() & F.col("created_at").isNotNull())
+              .groupBy("video_id", bucket.alias("_b"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("video_id").orderBy("_b").rangeBetween(-trailing, -1)
+    before = F.coalesce(F.sum("n").over(w), F.lit(0))
+    return counts.select(
+        "video_id", F.timestamp_seconds(F.col("_b") * F.lit(seconds)).alias("window_start"),
+        F.col("n").cast("bigint"),
+        (F.round(before.cast("double") * F.lit(100.0) / F.lit(float(trailing)), 0) / F.lit(100.0))
+        .alias("trailing_avg"),
+        ((F.col("n") >= min_comments)
+         & (F.col("n") * F.lit(trailing) > F.lit(factor) * before)).alias("burst"))
+
+
+COMMENT_VELOCITY_ALERTS_SQL = """
+WITH c AS (SELECT video_id, CAST(floor(epoch(created_at) / 600) AS BIGINT) AS b, count(*) AS n
+           FROM comment_index WHERE video_id IS NOT NULL AND created_at IS NOT NULL
+           GROUP BY 1, 2),
+t AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY video_id ORDER BY b
+                                      RANGE BETWEEN 6 PRECEDING AND 1 PRECEDING), 0) AS before
+      FROM c)
+SELECT video_id, make_timestamp(b * 600 * 1000000) AS window_start, CAST(n AS BIGINT) AS n,
+       round(CAST(before AS DOUBLE) * 100.0 / 6.0) / 100.0 AS trailing_avg,
+       n >= 20 AND n * 6 > 3.0 * before AS burst
+FROM t
+"""

@@ -139,3 +139,7 @@ def negative_spike_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def author_burst_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.author_burst_report(_store(spark, tables_dir))
+
+
+def comment_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.comment_velocity_alerts(_store(spark, tables_dir))

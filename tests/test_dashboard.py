@@ -31,6 +31,7 @@ CASES = [
     (plans.store_with_catalog, reports.STORE_WITH_CATALOG_SQL),
     (plans.negative_spike_report, reports.NEGATIVE_SPIKE_REPORT_SQL),
     (plans.author_burst_report, reports.AUTHOR_BURST_REPORT_SQL),
+    (plans.comment_velocity_alerts, reports.COMMENT_VELOCITY_ALERTS_SQL),
 ]
 
 
