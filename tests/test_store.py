@@ -82,3 +82,24 @@ def test_time_filter_prunes_date_partitions(spark, odd_dir):
                                          "2026-03-15 00:00:00", "2026-03-17 00:00:00")
                        .select(*schemas.STORE_COLUMNS))
     assert spark_rows(picked.select(*schemas.STORE_COLUMNS)) == every
+
+
+def test_package_bundle_holds_every_module(spark, monkeypatch):
+    import zipfile
+
+    import commentpulse
+    from commentpulse import session
+
+    shipped = []
+    monkeypatch.setattr(session, "_SHIPPED", set())
+    monkeypatch.setattr(spark.sparkContext, "addPyFile", lambda path: shipped.append(path))
+    session.ship_package(spark)
+    session.ship_package(spark)
+    assert len(shipped) == 1
+    names = set(zipfile.ZipFile(shipped[0]).namelist())
+    root = os.path.dirname(commentpulse.__file__)
+    for dirpath, _, files in os.walk(root):
+        for f in files:
+            if f.endswith(".py"):
+                rel = os.path.relpath(os.path.join(dirpath, f), os.path.dirname(root))
+                assert rel in names

@@ -158,3 +158,31 @@ def test_watermark_closes_hours_and_drops_later_rows(spark):
     # The watermark ends at 14:05 - 1 h = 13:05: hours 10 to 12 are closed, the late
     # 10:15 comment is dropped (hour 10 keeps 2), and hour 14 is still open.
     assert got == {10: 2, 11: 1, 12: 1}
+
+
+def test_dedup_state_carries_across_batches(spark):
+    # Made-up copies of one payload: 10:00 in the first slice; 10:05 (a copy within
+    # ten minutes, dropped) and 10:20 (kept) in the second, read after a restart.
+    tmp = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{tmp}/feed")
+
+    def slice_(i, minutes):
+        rows = [(None, b"same payload", "t", 0, i * 10 + k,
+                 dt.datetime(2026, 3, 2, 10, 0) + dt.timedelta(minutes=m), 0)
+                for k, m in enumerate(minutes)]
+        spark.createDataFrame(rows, schemas.TOPIC_MESSAGES).coalesce(1).write.parquet(f"{tmp}/s{i}")
+        for name in os.listdir(f"{tmp}/s{i}"):
+            if name.startswith("part-"):
+                os.rename(f"{tmp}/s{i}/{name}", f"{tmp}/feed/s{i}-{name}")
+
+    def run():
+        src = spark.readStream.schema(schemas.TOPIC_MESSAGES).parquet(f"{tmp}/feed")
+        run_until_done(keyed.start_message_dedup(src, f"{tmp}/out", f"{tmp}/ck"))
+
+    slice_(0, [0])
+    run()
+    slice_(1, [5, 20])
+    run()
+    kept = sorted(r["offset"] for r in
+                  spark.read.schema(keyed.DEDUP_OUTPUT).parquet(f"{tmp}/out/kept").collect())
+    assert kept == [0, 11]
