@@ -86,3 +86,24 @@ def test_key_value_decoding(spark):
     df = _messages(spark, ['{"content": "x"}', None])
     got = msg.decode_key_value(df).collect()
     assert [(r["key"], r["value"]) for r in got] == [(None, '{"content": "x"}'), (None, None)]
+
+
+def test_relay_message_shape(spark):
+    import json
+
+    from commentpulse.sources.topic import relay_messages
+
+    # Made-up wire records: one with every field, one with a NULL title and no id.
+    wire = spark.createDataFrame(
+        [("ciao", "v1", "T", "ada", "2026-03-02 10:00:00", "Ch", "c1"),
+         ("hi", "v2", None, "bob", "2026-03-02 11:00:00", "Ch", None)],
+        schemas.WIRE_RECORD)
+    rows = relay_messages(wire).collect()
+    assert all(r["key"] is None and r["topic"] == "video-comments" for r in rows)
+    payloads = sorted((json.loads(bytes(r["value"]).decode("utf-8")) for r in rows),
+                      key=lambda p: p["video_id"])
+    assert payloads[0] == {"content": "ciao", "video_id": "v1", "video_title": "T", "author": "ada",
+                           "created_at": "2026-03-02 10:00:00", "channel": "Ch", "comment_id": "c1",
+                           "@version": "1"}
+    assert payloads[1]["video_title"] is None and "video_title" in payloads[1]
+    assert "comment_id" not in payloads[1] and payloads[1]["@version"] == "1"
