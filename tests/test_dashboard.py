@@ -147,3 +147,35 @@ def test_panels_stay_in_the_jvm(spark, small_dir, job, sql):
         job(spark, small_dir).explain("formatted")
     plan = buf.getvalue()
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
+
+
+def test_feed_pages_line_up(spark, odd_dir):
+    from commentpulse.sources.tables import read_table
+
+    store = read_table(spark, odd_dir, "comment_index")
+    whole = spark_rows(dashboard.comment_feed(store, 0, 15))
+    page = spark_rows(dashboard.comment_feed(store, 10, 5))
+    assert page == whole[10:15]
+    assert [r[0] for r in page] == [11, 12, 13, 14, 15]
+
+
+def test_ranged_panels_match_sql(spark, odd_dir):
+    from commentpulse.sources.tables import read_table
+
+    store = read_table(spark, odd_dir, "comment_index")
+    start, end = "2026-03-10 06:00:00", "2026-03-12 18:00:00"
+    rng = ("created_at >= TIMESTAMPTZ '2026-03-10 06:00:00+00' "
+           "AND created_at < TIMESTAMPTZ '2026-03-12 18:00:00+00'")
+    con = duck(odd_dir)
+    assert_same(dashboard.sentiment_share(store, start, end), con, f"""
+        WITH c AS (SELECT prediction, count(*) AS n FROM comment_index
+                   WHERE prediction IS NOT NULL AND {rng} GROUP BY prediction)
+        SELECT prediction, CAST(n AS BIGINT),
+               round(CAST(n AS DOUBLE) * 10000.0 / CAST(sum(n) OVER () AS DOUBLE)) / 100.0 FROM c""")
+    assert_same(dashboard.comments_per_hour(store, start, end), con, f"""
+        WITH s AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-10 06:00:00+00',
+                                                 TIMESTAMPTZ '2026-03-12 17:00:00+00',
+                                                 INTERVAL 1 HOUR)) AS hour),
+             c AS (SELECT date_trunc('hour', created_at) AS hour, count(*) AS n FROM comment_index
+                   WHERE {rng} GROUP BY 1)
+        SELECT s.hour, CAST(coalesce(c.n, 0) AS BIGINT) FROM s LEFT JOIN c USING (hour)""")
