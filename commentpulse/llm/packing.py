@@ -9,10 +9,13 @@ nearly fill their class's share.
 from __future__ import annotations
 
 import os
+import re
+import sys
 import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,8 +34,17 @@ SEQUENCE = 4096
 END_OF_TEXT = 2
 _FULL_ENOUGH = 0.97  # of a class's share of a sequence
 _SMALL_CLASS = 16  # pieces this small waste little whatever their length
+# The tokenizer's word rule, and a faster form of it for texts without odd characters.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-_MOST_CACHED = 400_000
+_PLAIN_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+_MOST_CACHED = 1_000_000
+
+
+@lru_cache(maxsize=1)
+def _odd_characters() -> frozenset[str]:
+    """Numbers that aren't decimal digits, and control characters that Python calls white space."""
+    numbers = (chr(i) for i in range(sys.maxunicode + 1) if chr(i).isnumeric() and not chr(i).isdecimal())
+    return frozenset(numbers) | frozenset("\x1c\x1d\x1e\x1f")
 
 
 class WordTokenizer:
@@ -44,27 +56,56 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.bounds = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 5000):
-            part = words[at:at + 5000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids)
-            for word, own in zip(part, np.split(ids, np.flatnonzero(self.ends[ids])[:-1] + 1), strict=True):
-                self.known[word] = own.tolist()
-
-    def encode(self, text: str) -> np.ndarray:
-        if "<|" in text or "Σ" in text or "İ" in text:  # marks of its own; letters whose lower case depends
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-        words = _PIECE.findall(unicodedata.normalize("NFC", text).lower())
+        parts = [" ".join(words[at:at + 5000]) for at in range(0, len(words), 5000)]
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+        stops = np.flatnonzero(self.ends[ids]) + 1
+        if len(stops) != len(words):
+            raise ValueError("the tokenizer doesn't mark the end of every word")
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.bounds = np.concatenate([self.bounds, stops + len(self.ids)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        split = []
+        for text in texts:
+            if "<|" in text or "Σ" in text or "İ" in text:  # marks of its own; letters whose lower case depends
+                split.append(None)
+                continue
+            text = unicodedata.normalize("NFC", text).lower()
+            split.append((_PLAIN_PIECE if _odd_characters().isdisjoint(text) else _PIECE).findall(text))
+        words = list(chain.from_iterable(filter(None, split)))
         if len(self.known) > _MOST_CACHED:
-            self.known.clear()
+            self._forget()
         if new := set(words).difference(self.known):
             self._learn(sorted(new))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        sizes = self.bounds[at + 1] - self.bounds[at]
+        stops = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(stops[-1]) + np.repeat(self.bounds[at] - stops[:-1], sizes)]
+        found, word = [], 0
+        for text, own in zip(texts, split):
+            if own is None:
+                found.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32))
+            else:
+                found.append(ids[stops[word]:stops[word + len(own)]])
+                word += len(own)
+        return found
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One per Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(definition)
 
 
 def cut_lengths(n: int) -> list[tuple[int, int]]:
@@ -86,12 +127,13 @@ def tokenised_pieces(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen, part = WordTokenizer(definition.value), Counter(), TaskContext.get().partitionId()
+        tokenizer, seen, part = _tokenizer(definition.value), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows, ids = [], []
-                for doc_id, text in zip(*(batch[c].slice(at, 500).to_pylist() for c in ("doc_id", "text"))):
-                    tokens, start = np.append(tokenizer.encode(text or ""), np.int32(END_OF_TEXT)), 0
+                texts = [t or "" for t in batch["text"].slice(at, 500).to_pylist()]
+                for doc_id, tokens in zip(batch["doc_id"].slice(at, 500).to_pylist(), tokenizer.encode_all(texts)):
+                    tokens, start = np.append(tokens, np.int32(END_OF_TEXT)), 0
                     for length, kind in cut_lengths(len(tokens)):
                         own = tokens[start:start + length]
                         rows.append((doc_id, start, length, zlib.crc32(own.astype("<u4")), len(tokens), kind, part, seen[kind]))
