@@ -7,7 +7,8 @@ segments are repeated as a whole, and one of each different text per anchor goes
 reference shard.  There a suffix automaton of the shard's texts, with the number
 of places where each state ends, is walked by the same texts: a match of 35 words that ends
 in more than one place is a repeated window.  Shards are dealt by anchor, so
-each text meets only the automaton that can match it.
+each text meets only the automaton that can match it.  An anchor with more
+different texts than an automaton should hold has its windows counted by hash instead.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from commentpulse.llm.exchange import map_batches, read_rows, settle
 from commentpulse.llm.wordhash import _powers, hash_words, mix, rolling
 
 WINDOW, _ANCHOR = 35, 8
-_CROWDED = 500  # different texts around one anchor; beyond it each window goes to a shard of its own
+_CROWDED = 8000  # different texts around one anchor; beyond it windows are matched by their hashes
 _SEGMENT = "doc_id long, start int, windows int, how int"
 
 
@@ -161,7 +162,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
                     key = anchors[first:first + WINDOW - _ANCHOR + 1].min()
                     rows.append((key, doc, ask["start"], words.hashes[first:first + n + WINDOW - 1].tobytes()))
                 else:
-                    rows += [(windows[first + i], doc, ask["start"] + i, words.hashes[first + i:first + i + WINDOW].tobytes()) for i in range(n)]
+                    rows += [(windows[first + i], doc, ask["start"] + i, None) for i in range(n)]
         key, doc, start, text = zip(*rows)
         return pa.record_batch({"key": np.array(key, np.uint64).view(np.int64), "doc_id": pa.array(doc, pa.int64()),
                                 "start": pa.array(start, pa.int64()), "words": pa.array(text, pa.binary())})
@@ -171,9 +172,13 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
                       .groupBy("part").applyInPandas(_compare, _SEGMENT), "segments")
     asks = segments.where("how > 0").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "how")).alias("asks"))
     pieces = settle(map_batches(texts.join(asks, "doc_id"), fetch, "key long, doc_id long, start long, words binary", 12 << 20), "pieces")
+    crowded = pieces.where("words is null").select("key", "doc_id", "start")
+    often = crowded.groupBy("key").count().where("count > 1").select("key")
+    single = crowded.join(often, "key").select("doc_id", "start", F.lit(1).alias("windows"))
+    pieces = pieces.where("words is not null")
     shards = max(64, pieces.count() // 3000)
     found = pieces.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).applyInPandas(_walk, _SEGMENT)
-    return segments.where("how = 0").unionByName(found).select("doc_id", "start", "windows")
+    return segments.where("how = 0").unionByName(found).select("doc_id", "start", "windows").unionByName(single)
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
