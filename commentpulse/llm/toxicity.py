@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentpulse.llm.exchange import map_batches, read_rows
-from commentpulse.llm.wordhash import hash_words, mix
+from commentpulse.llm.wordhash import hash_words, mix, random_odds
 
 _BUCKETS = 1 << 18
 TOXIC_AT = 0.7
@@ -52,6 +52,21 @@ def _logits(features: np.ndarray, bounds: np.ndarray, model: ToxicityModel) -> n
     return sums[bounds[1:]] - sums[bounds[:-1]] + model.bias
 
 
+def _without_copies(sets: list[np.ndarray], bands: int = 8, rows: int = 7) -> list[int]:
+    """Positions of the sets that are no near copies of earlier ones.
+
+    In a small sample, the copies of one toxic text would make its ordinary words
+    look toxic.  Sets that agree in all minimum hashes of any band count as copies."""
+    factors, seen, kept = random_odds(rows * bands, 31)[:, None], set(), []
+    for i, own in enumerate(sets):
+        low = (own.astype(np.uint64) * factors >> np.uint64(20)).min(axis=1, initial=1 << 44).reshape(bands, rows)
+        keys = {(b, *row) for b, row in enumerate(low.tolist())}
+        if seen.isdisjoint(keys):
+            kept.append(i)
+        seen |= keys
+    return kept
+
+
 def _standing_out(features: np.ndarray, owner: np.ndarray, positive: np.ndarray, least: float) -> np.ndarray:
     """Buckets that more confirmed texts hold than chance explains, by ``least`` deviations.
 
@@ -121,9 +136,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None
 
     rows = map_batches(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
                        .select("text", "positive"), pack, "positive boolean, features binary").toArrow()
-    distinct = sorted(set(zip(rows["features"].to_pylist(), rows["positive"].to_pylist())))  # copies count once
-    sets = [np.frombuffer(x, np.int32) for x, _ in distinct]
-    positive = np.array([x for _, x in distinct], bool)
+    packed = sorted(zip(rows["positive"].to_pylist(), rows["features"].to_pylist()), reverse=True)
+    kept = _without_copies([np.frombuffer(x, np.int32) for _, x in packed])
+    sets, positive = [np.frombuffer(packed[i][1], np.int32) for i in kept], np.array([packed[i][0] for i in kept], bool)
     if not positive.any():
         return ToxicityModel(np.zeros(_BUCKETS, np.float32), -5.0)
     return fit_positive_unlabelled(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), positive, share)
