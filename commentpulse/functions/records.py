@@ -40,9 +40,12 @@ def payload_text(value: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """True when ``text`` is exactly one valid JSON value (nothing after it)."""
-    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")),
-                          "v string, _corrupt string", JSON_OPTIONS)
-    return text.isNotNull() & wrapped["_corrupt"].isNull()
+    # Text after a value can only fit one of two wrappings, so both must parse.
+    alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")),
+                        "v string, _corrupt string", JSON_OPTIONS)
+    listed = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")),
+                         "v array<string>, _corrupt string", JSON_OPTIONS)
+    return text.isNotNull() & alone["_corrupt"].isNull() & listed["_corrupt"].isNull()
 
 
 def decode_record(text: Column) -> Column:
@@ -53,7 +56,7 @@ def decode_record(text: Column) -> Column:
 def is_object(text: Column, record: Column) -> Column:
     """True when ``text`` is a valid JSON object."""
     return (is_json(text) & record.isNotNull() & record["_corrupt"].isNull()
-            & F.ltrim(text).startswith("{"))
+            & text.rlike(r"^[ \t\r\n]*\{"))
 
 
 def parse_wire_time(text: Column) -> Column:

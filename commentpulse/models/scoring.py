@@ -10,6 +10,7 @@ are skipped and get a NULL label.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -21,8 +22,8 @@ from commentpulse.session import ship_package, spread
 _MODELS: dict[str, object] = {}
 
 
-def _model(factory: Callable[[], object]):
-    key = f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', repr(factory))}"
+def _model(key: str, factory: Callable[[], object]):
+    """The model of one labelling call, loaded once per Python worker."""
     if key not in _MODELS:
         _MODELS[key] = factory()
     return _MODELS[key]
@@ -48,9 +49,11 @@ def label_with_model(df: DataFrame, text_col: str, factory: Callable[[], object]
                      out_col: str = "prediction", batch_size: int = 64) -> DataFrame:
     """Add ``out_col``: the model's label for ``text_col``, NULL for NULL text."""
     ship_package(df.sparkSession)
+    key = uuid.uuid4().hex
+
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = _model(factory)
+        model = _model(key, factory)
         for texts in batches:
             yield predict_series(texts, model, batch_size)
 

@@ -203,6 +203,8 @@ def merge_by_comment_id(store: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 DEDUP_WINDOW_SECONDS = 600
+# How far behind the newest messages a partition may lag and still have its copies found.
+DEDUP_LAG_SECONDS = 86_400
 
 DEDUP_OUTPUT = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -219,11 +221,11 @@ def keep_copies(pdf: pd.DataFrame, last_kept: dict[str, int]) -> list[bool]:
     keep = []
     for h, t in zip(pdf["_h"], pdf["_us"]):
         last = last_kept.get(h)
-        if last is not None and t - last <= window:
+        if last is not None and abs(t - last) <= window:
             keep.append(False)
         else:
             keep.append(True)
-            last_kept[h] = t
+            last_kept[h] = t if last is None else max(t, last)
     return keep
 
 
@@ -290,25 +292,23 @@ DEDUP_STATE = "hashes array<string>, kept_us array<bigint>"
 def dedup_state_step(key, batches: Iterator[pd.DataFrame], state):
     """Streaming step for one hash bucket.
 
-    The state holds, for each payload of the bucket kept within the last ten
-    minutes of event time, the time of its last kept copy; older entries are
-    dropped once the watermark passes them, so the state stays bounded by
-    ten minutes of traffic.
+    The state holds, for each payload of the bucket kept within the last day of
+    event time, the time of its last kept copy; older entries are dropped when
+    the bucket gets messages, so the state stays bounded by a day of traffic.
     """
     last_kept: dict[str, int] = {}
     if state.exists:
         hashes, kept_us = state.get
         last_kept = dict(zip(hashes, kept_us))
-    frames = [] if state.hasTimedOut else list(batches)
+    frames = list(batches)
     out = None
     if frames:
         pdf = _ordered(pd.concat(frames))
         out = pdf[keep_copies(pdf, last_kept)][["partition", "offset", "timestamp", "value"]]
-    horizon_us = (state.getCurrentWatermarkMs() - DEDUP_WINDOW_SECONDS * 1000) * 1000
+    horizon_us = max(last_kept.values(), default=0) - DEDUP_LAG_SECONDS * 1_000_000
     last_kept = {h: t for h, t in last_kept.items() if t >= horizon_us}
     if last_kept:
         state.update((list(last_kept), [int(t) for t in last_kept.values()]))
-        state.setTimeoutTimestamp(min(last_kept.values()) // 1000 + DEDUP_WINDOW_SECONDS * 1000)
     else:
         state.remove()
     if out is not None and len(out):

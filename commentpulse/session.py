@@ -33,6 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and jdir.isDefined():
         root = jdir.get()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared, durable folder")
         root = tempfile.mkdtemp(prefix="commentpulse-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
     if not jdir.isDefined():

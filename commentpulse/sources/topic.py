@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from commentpulse import schemas
 from commentpulse.functions import records
-from commentpulse.session import use_utc
+from commentpulse.session import path_exists, use_utc
 
 DEFAULT_TOPIC = "video-comments"
 RELAY_VERSION = "1"
@@ -79,8 +79,12 @@ def publish_kafka(messages: DataFrame, servers: str, topic: str = DEFAULT_TOPIC)
 
 
 def publish_folder(messages: DataFrame, folder: str) -> None:
-    """Append a batch of messages to a topic folder as one new slice."""
-    (messages.withColumn("partition", F.lit(0)).withColumn("offset", F.lit(None).cast("bigint"))
+    """Append a batch of messages to a topic folder as one new slice, at offsets after the last one."""
+    spark, start = messages.sparkSession, 0
+    if path_exists(spark, folder):
+        last = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(folder).agg(F.max("offset")).first()[0]
+        start = 0 if last is None else last + 1
+    (messages.withColumn("partition", F.lit(0)).withColumn("offset", F.monotonically_increasing_id() + start)
      .withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0))
      .select(*schemas.TOPIC_MESSAGES.fieldNames())
      .write.mode("append").parquet(folder))

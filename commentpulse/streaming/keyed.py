@@ -72,8 +72,8 @@ def start_message_dedup(messages: DataFrame, out: str, checkpoint: str,
     """Keep one copy of a payload per ten minutes of event time; NULL payloads all pass.
 
     Payloads are grouped into hash buckets; each bucket's state remembers the
-    payloads it kept in the last ten minutes of event time and forgets them
-    as the watermark moves on.
+    payloads it kept in the last day of event time, so a partition that lags
+    behind the others loses no first copy and gains no second one.
     """
     ship_package(messages.sparkSession)
     rows = hashed_payloads(messages.withWatermark("timestamp", "10 minutes"))
@@ -81,7 +81,7 @@ def start_message_dedup(messages: DataFrame, out: str, checkpoint: str,
     kept = (rows.where(F.col("_h").isNotNull())
             .groupBy("_bucket").applyInPandasWithState(
                 dedup_state_step, DEDUP_OUTPUT, DEDUP_STATE, "append",
-                GroupStateTimeout.EventTimeTimeout))
+                GroupStateTimeout.NoTimeout))
     trig = trigger or {"availableNow": True}
     q1 = (kept.writeStream.format("parquet").outputMode("append")
           .option("checkpointLocation", f"{checkpoint}/kept").trigger(**trig).start(f"{out}/kept"))

@@ -30,7 +30,8 @@ def start_publish(wire: DataFrame, checkpoint: str, folder: str | None = None,
     if folder is None:
         raise ValueError("give a topic folder or Kafka servers")
     slices = (messages.withColumn("partition", F.lit(0))
-              .withColumn("offset", F.lit(None).cast("bigint"))
+              # A message's place is a hash of its payload: a batch written again keeps its places.
+              .withColumn("offset", F.shiftrightunsigned(F.xxhash64("value"), 1))
               .withColumn("timestamp", F.current_timestamp())
               .withColumn("timestampType", F.lit(0))
               .select(*schemas.TOPIC_MESSAGES.fieldNames()))
