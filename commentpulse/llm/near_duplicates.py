@@ -25,7 +25,7 @@ from commentpulse.llm.wordhash import hash_words, random_odds, shingle_sets
 
 SIMILARITY = 75  # percent
 _TREES, _DEPTH, _BITS, _SKETCH = 20, 6, 10, 64
-_NEIGHBOURS = 5
+_NEIGHBOURS = 3
 _LEAST_ESTIMATE = 0.53  # four standard deviations of a 64-value estimate below the threshold
 _FACTORS = random_odds(_TREES * _DEPTH, 11)[:, None]
 _ROW = "a long, b long, estimate float, tree int, label long, sketch binary"

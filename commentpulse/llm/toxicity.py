@@ -22,6 +22,8 @@ from commentpulse.llm.wordhash import hash_words, mix, random_odds
 
 _BUCKETS = 1 << 18
 TOXIC_AT = 0.7
+_LEAST_SHARE = 0.03  # of the confirmed texts that must hold a feature
+_LEAST_LIFT = 2.0  # how much more often than unlabelled texts they must hold it
 
 
 class ToxicityModel(NamedTuple):
@@ -76,7 +78,7 @@ def _standing_out(features: np.ndarray, owner: np.ndarray, positive: np.ndarray,
     gather noise."""
     seen = np.bincount(features[positive[owner]], minlength=_BUCKETS)
     due = np.bincount(features[~positive[owner]], minlength=_BUCKETS) * (positive.sum() / max((~positive).sum(), 1))
-    return (seen - due) / np.sqrt(due + 1) >= least
+    return ((seen - due) / np.sqrt(due + 1) >= least) & (seen >= _LEAST_SHARE * positive.sum()) & (seen >= _LEAST_LIFT * due)
 
 
 def fit_positive_unlabelled(features: np.ndarray, bounds: np.ndarray, positive: np.ndarray, prior: float,
