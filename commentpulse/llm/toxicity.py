@@ -21,6 +21,7 @@ from commentpulse.llm.exchange import map_batches, read_rows
 from commentpulse.llm.wordhash import hash_words, mix, random_odds
 
 _BUCKETS = 1 << 18
+_BATCH_BYTES = 4 << 20  # features take some 20 bytes of memory for each byte of text
 TOXIC_AT = 0.7
 _LEAST_SHARE = 0.03  # of the confirmed texts that must hold a feature
 _LEAST_LIFT = 2.0  # how much more often than unlabelled texts they must hold it
@@ -35,8 +36,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct feature buckets of every text and their bounds: each word, and its
     first four and six bytes, which words with other endings share."""
     words = hash_words(texts)
-    padded = np.concatenate([words.data, np.zeros(8, np.uint8)]).astype(np.uint64)
-    padded[(padded >= 65) & (padded <= 90)] += np.uint64(32)
+    padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
+    padded[(padded >= 65) & (padded <= 90)] += 32
     prefix, found = np.zeros(len(words.hashes), np.uint64), [words.hashes]
     for j in range(6):
         inside = words.starts + j < words.ends
@@ -114,7 +115,7 @@ def fit_positive_unlabelled(features: np.ndarray, bounds: np.ndarray, positive:
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None = None,
                    max_positive: int = 4000, max_unlabelled: int = 8000) -> ToxicityModel:
-    """Fit on at most ``max_positive`` confirmed toxic and ``max_unlabelled`` other documents.
+    """Fit on at most ``max_positive`` confirmed toxic and ``max_unlabelled`` documents of any kind.
 
     Both samples are the rows of smallest id hash, so reruns agree.  ``learn``
     (a condition on doc_id) limits the rows whose labels and texts may be used.
@@ -128,8 +129,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None
     share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     toxic = known.where("toxic = 1").select("doc_id").orderBy(order, "doc_id").limit(max_positive)
     rest = documents.where(learn).select("doc_id").orderBy(order, "doc_id").limit(max_unlabelled)
-    sample = toxic.withColumn("positive", F.lit(True)).unionByName(
-        rest.join(toxic, "doc_id", "left_anti").withColumn("positive", F.lit(False)))
+    # The risk takes unlabelled texts to hold the prior's share of toxic ones, so
+    # a confirmed document may stand in both samples.
+    sample = toxic.withColumn("positive", F.lit(True)).unionByName(rest.withColumn("positive", F.lit(False)))
 
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         features, bounds = _features(batch["text"])
@@ -137,10 +139,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None
             [features[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())})
 
     rows = map_batches(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-                       .select("text", "positive"), pack, "positive boolean, features binary").toArrow()
+                       .select("text", "positive"), pack, "positive boolean, features binary", _BATCH_BYTES).toArrow()
     packed = sorted(zip(rows["positive"].to_pylist(), rows["features"].to_pylist()), reverse=True)
-    kept = _without_copies([np.frombuffer(x, np.int32) for _, x in packed])
-    sets, positive = [np.frombuffer(packed[i][1], np.int32) for i in kept], np.array([packed[i][0] for i in kept], bool)
+    toxic_sets, other_sets = ([np.frombuffer(x, np.int32) for confirmed, x in packed if confirmed == side] for side in (True, False))
+    toxic_sets, other_sets = ([own[i] for i in _without_copies(own)] for own in (toxic_sets, other_sets))
+    sets, positive = toxic_sets + other_sets, np.arange(len(toxic_sets) + len(other_sets)) < len(toxic_sets)
     if not positive.any():
         return ToxicityModel(np.zeros(_BUCKETS, np.float32), -5.0)
     return fit_positive_unlabelled(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), positive, share)
@@ -156,7 +159,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         z = np.clip(_logits(*_features(batch["text"]), model), -30, 30)
         return pa.record_batch({"doc_id": batch["doc_id"], "toxicity": 1 / (1 + np.exp(-z))})
 
-    return map_batches(documents.select("doc_id", "text"), score, "doc_id long, toxicity double")
+    return map_batches(documents.select("doc_id", "text"), score, "doc_id long, toxicity double", _BATCH_BYTES)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,4 +186,4 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
         return batch.filter(pa.array(_logits(*_features(batch["text"]), model) < np.log(TOXIC_AT / (1 - TOXIC_AT))))
 
     confirmed = labels.where("toxic = 1").select("doc_id").distinct()
-    return map_batches(documents, keep, schema).join(confirmed, "doc_id", "left_anti").select(columns)
+    return map_batches(documents, keep, schema, _BATCH_BYTES).join(confirmed, "doc_id", "left_anti").select(columns)
