@@ -173,8 +173,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     pieces = settle(tokenised_pieces(documents, tokenizer_file), "pieces")
     counts = pieces.groupBy("class", "part").agg(F.count("*").alias("n"))
     by_class = Window.partitionBy("class")
-    counts = counts.select("class", "part", F.sum("n").over(by_class).alias("total"),
-                           (F.sum("n").over(by_class.orderBy("part")) - F.col("n")).alias("before"))
+    # Stored, so that Spark knows its size: while it is small, the join leaves the token ids where they are.
+    counts = settle(counts.select("class", "part", F.sum("n").over(by_class).alias("total"),
+                                  (F.sum("n").over(by_class.orderBy("part")) - F.col("n")).alias("before")), "counts")
     ranked = pieces.join(counts, ["class", "part"]).withColumn("rank", F.col("place") + F.col("before"))
     whole = F.floor(F.col("rank") / F.col("class")) < F.floor(F.col("total") / F.col("class"))
     # Fewer than j pieces of each class j are left: some thousands at most, at any input size.
