@@ -188,18 +188,14 @@ def merge_by_comment_id(store: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Rows without a comment id are kept one per message position.  The result
     depends only on the set of rows merged, so merging a batch again, or in
-    any split, gives the same store.  The aggregation is keyed by comment id,
-    with its partial step before the shuffle; rows without an id are
-    de-duplicated on their position so the NULL id never forms one hot key.
+    any split, gives the same store.  One aggregation serves both kinds: rows
+    without an id are grouped by their position, so they never form one hot key.
     """
-    rows = store.unionByName(incoming)
-    keyed = rows.where(F.col("comment_id").isNotNull())
-    latest = (keyed.groupBy("comment_id")
-              .agg(F.max_by(F.struct(*SCORED_COLUMNS),
-                            F.struct("msg_partition", "msg_offset")).alias("_r"))
-              .select([F.col(f"_r.{c}").alias(c) for c in SCORED_COLUMNS]))
-    legacy = rows.where(F.col("comment_id").isNull()).dropDuplicates(["msg_partition", "msg_offset"])
-    return latest.unionByName(legacy)
+    no_id, place = F.col("comment_id").isNull(), ["msg_partition", "msg_offset"]
+    return (store.unionByName(incoming)
+            .groupBy("comment_id", *[F.when(no_id, F.col(c)).alias(f"_{c}") for c in place])
+            .agg(F.max_by(F.struct(*SCORED_COLUMNS), F.struct(*place)).alias("_r"))
+            .select([F.col(f"_r.{c}").alias(c) for c in SCORED_COLUMNS]))
 
 
 DEDUP_WINDOW_SECONDS = 600

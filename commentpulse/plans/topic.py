@@ -16,7 +16,7 @@ from commentpulse.operators import messages as msg
 from commentpulse.session import work_dir
 from commentpulse.sources import store
 from commentpulse.sources.tables import read_table, stream_table
-from commentpulse.streaming.sentiment import run_until_done, start_sentiment_stream
+from commentpulse.streaming.sentiment import run_until_done, start_sentiment_stream, start_store_upsert
 
 
 def _lexicon(spark: SparkSession, tables_dir: str):
@@ -52,8 +52,8 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the labelled topic into an empty store keyed by comment id."""
-    scored = msg.label_messages(read_table(spark, tables_dir, "wire_messages"),
-                                _lexicon(spark, tables_dir))
-    empty = spark.createDataFrame([], schemas.SCORED_MESSAGES)
-    return msg.merge_by_comment_id(empty, scored)
+    """Merge the labelled topic into a stored table keyed by comment id and read it back."""
+    out = work_dir(spark, "store_upsert")
+    run_until_done([start_store_upsert(stream_table(spark, tables_dir, "wire_messages"),
+                                       _lexicon(spark, tables_dir), f"{out}/store", f"{out}/checkpoint")])
+    return store.read_current(spark, f"{out}/store", schemas.SCORED_MESSAGES)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from commentpulse import schemas
-from commentpulse.operators.messages import decoded, label_messages, quarantine
-from commentpulse.sources.store import ensure_table
+from commentpulse.operators.messages import decoded, label_messages, merge_by_comment_id, quarantine
+from commentpulse.sources.store import ensure_table, read_current, replace_table
 
 
 def _trigger(writer, trigger: dict | None):
@@ -61,6 +61,22 @@ def start_sentiment_stream(messages: DataFrame, lexicon_entries, store_path: str
     return [store_q, quarantine_q]
 
 
+def start_store_upsert(messages: DataFrame, lexicon_entries, store_path: str, checkpoint_dir: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Merge every micro-batch of labelled messages into the stored table by comment id.
+
+    A merge writes the store's next version whole.  It depends only on the rows
+    merged, so a retried batch, or a replay cut into other batches, leaves the
+    same rows.
+    """
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        current = read_current(batch.sparkSession, store_path, schemas.SCORED_MESSAGES)
+        replace_table(merge_by_comment_id(current, batch), store_path)
+
+    return _trigger(label_messages(messages, lexicon_entries).writeStream.foreachBatch(merge)
+                    .option("checkpointLocation", checkpoint_dir), trigger).start()
+
+
 def run_until_done(queries: list[StreamingQuery]) -> None:
     """Wait for bounded queries (``availableNow``) and surface any failure."""
     for q in queries:

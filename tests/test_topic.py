@@ -41,6 +41,23 @@ def test_upsert_matches_sql_and_is_idempotent(spark, odd_dir):
     assert spark_rows(again.select(*SCORED_COLS)) == spark_rows(merged)
 
 
+def test_upsert_into_existing_store_survives_replay(spark, odd_dir, tmp_path):
+    from commentpulse.functions.lexicon import load_lexicon
+    from commentpulse.sources import store
+    from commentpulse.sources.tables import read_table
+    from commentpulse.sources.topic import folder_stream
+    from commentpulse.streaming.sentiment import run_until_done, start_store_upsert
+
+    lexicon = load_lexicon(read_table(spark, odd_dir, "sentiment_lexicon"))
+    read_table(spark, odd_dir, "wire_messages").repartition(3).write.parquet(str(tmp_path / "topic"))
+    # The second run replays the whole topic, in other batches, into the same store.
+    for run, files in (("first", 1), ("replay", 2)):
+        run_until_done([start_store_upsert(folder_stream(spark, str(tmp_path / "topic"), max_files_per_trigger=files),
+                                           lexicon, str(tmp_path / "store"), str(tmp_path / run))])
+        merged = store.read_current(spark, str(tmp_path / "store"), schemas.SCORED_MESSAGES)
+        assert_same(merged.select(*SCORED_COLS), duck(odd_dir), msg.STORE_UPSERT_SQL)
+
+
 def _messages(spark, payloads):
     rows = [(None, None if p is None else p.encode("utf-8"), "t", 0, i, f"2026-03-02 10:{i:02d}:00", 0)
             for i, p in enumerate(payloads)]
