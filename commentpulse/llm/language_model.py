@@ -2,12 +2,12 @@
 
 An n-gram's count is quantised to a level on a logarithmic scale, and the pairs
 (n-gram, 1) to (n-gram, level) are put into the filter.  Probing the levels in turn
-until one is absent gives the count back, at most a little too high.  The filter's size
-is fixed by a parameter, so it can be broadcast whatever the corpus size; every
-n-gram of the corpus enters it.
+until one is absent gives the count back, at most a little too high.
 
-Word hashes are exchanged as packed arrays, one per batch of texts and hash range:
-each range counts its own words exactly and builds its own stretch of the filter.
+The filter is cut into stretches by n-gram hash.  Each stretch is sized for the n-grams
+it holds, so false counts are as rare in a large corpus as in a small one, and there are
+as many stretches as the corpus needs.  Batches of texts send their n-grams to the
+stretches and get the levels back, so no task ever holds the whole filter.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from commentpulse.llm.exchange import map_batches, read_rows, settle
 from commentpulse.llm.wordhash import hash_words, mix, random_odds
 
-_RANGES = 256  # stretches of the filter
 _LEVELS, _BASE = 24, 2.0
+_HASHES, _ENTRY_BITS = 3, 12.4  # an absent n-gram passes a probe one time in a hundred
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 _BIGRAM = 0.4  # weight of the bigram estimate where the first word is known
 
@@ -40,30 +40,81 @@ def _bigrams(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _bits(grams: np.ndarray, level: int, size: int) -> np.ndarray:
-    """Three bit positions per n-gram and level, all within the n-gram's own stretch."""
-    stretch = np.uint64(size // _RANGES)
+    """The bit positions of every n-gram at one level."""
     seeds = mix(grams ^ random_odds(_LEVELS + 1, 5)[level])
-    inside = np.stack([(seeds * f >> np.uint64(20)) % stretch for f in random_odds(3, 21)])
-    return (grams >> np.uint64(56)) * stretch + inside
+    return np.stack([(seeds * f >> np.uint64(20)) % np.uint64(size) for f in random_odds(_HASHES, 21)]).astype(np.int64)
 
 
 class CountFilter:
-    """Quantised counts of n-grams; ``data`` has one bit per position."""
+    """Quantised counts of distinct n-grams; ``data`` has one bit per position."""
 
-    def __init__(self, data: np.ndarray):
-        self.data = data
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        levels = np.where(counts > 0, np.minimum(1 + np.floor(np.log2(np.maximum(counts, 1))), _LEVELS), 0)
+        self.size = 64 + int(_ENTRY_BITS * levels.sum())
+        bits = np.zeros(self.size, bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            bits[_bits(grams[levels >= level], level, self.size)] = True
+        self.data = np.packbits(bits, bitorder="little")
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        found, left = np.zeros(len(grams)), np.arange(len(grams))
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        found, left = np.zeros(len(grams), np.uint8), np.arange(len(grams))
         for level in range(1, _LEVELS + 1):
-            at = _bits(grams[left], level, 8 * len(self.data))
-            left = left[(self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)]
+            at = _bits(grams[left], level, self.size)
+            left = left[(self.data[at >> 3] >> (at & 7).astype(np.uint8) & 1).all(axis=0)]
             if not len(left):
                 break
-            found[left] = _BASE ** (level - 1) * (1.0 if level == 1 else 1.4)  # middle of the level
+            found[left] = level
         return found
 
 
+# Middle of each level.
+_COUNTS = np.array([0.0, 1.0, *(1.4 * _BASE ** np.arange(1, _LEVELS))])
+
+
+def _pack_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for the whole batch, known by its first doc_id."""
+    bounds = pa.array([0, batch.num_rows], pa.int32())
+    return pa.record_batch({"batch": batch["doc_id"][:1], **{
+        name: pa.ListArray.from_arrays(bounds, batch[name]) for name in ("doc_id", "text", "learn")}})
+
+
+def _send_grams(batch: pa.RecordBatch, stretches: int) -> pa.RecordBatch:
+    """Every packed batch's distinct words and bigrams by stretch, with their training counts."""
+    rows = []
+    for key, texts, learn in zip(batch["batch"].to_pylist(), batch["text"], batch["learn"]):
+        tokens, owner = _tokens(texts.values)
+        pairs, later = _bigrams(tokens, owner)
+        learn, columns = learn.values.to_numpy(zero_copy_only=False).astype(bool)[owner], []
+        for grams, weight in ((tokens, learn), (pairs, learn[later])):
+            names, at = np.unique(grams, return_inverse=True)
+            cuts = np.searchsorted((names >> np.uint64(32)) * np.uint64(stretches) >> np.uint64(32), np.arange(stretches + 1))
+            times = np.bincount(at, weight, len(names)).astype(np.uint32)
+            columns += [[x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])] for x in (names, times)]
+        rows += [(key, i, *x) for i, x in enumerate(zip(*columns)) if x[0] or x[2]]
+    names = ("batch", "stretch", "words", "word_times", "pairs", "pair_times")
+    kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 4)
+    return pa.record_batch({n: pa.array(x, k) for n, k, x in zip(names, kinds, zip(*rows))})
+
+
+def _join(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
+
+
+def _split(values: np.ndarray, column: pd.Series) -> list[bytes]:
+    """Bytes of ``values`` for each row of a column of packed 64-bit n-grams."""
+    return [x.tobytes() for x in np.split(values, np.cumsum(column.map(len).to_numpy() // 8)[:-1])]
+
+
+def _probe(group: pd.DataFrame) -> pd.DataFrame:
+    """Build one stretch of the filter and look up what every batch has sent to it."""
+    words, pairs = _join(group["words"], np.uint64), _join(group["pairs"], np.uint64)
+    names, at = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([_join(group["word_times"], np.uint32), _join(group["pair_times"], np.uint32)]), len(names))
+    levels = CountFilter(names, counts).levels(names)[at]
+    return pd.DataFrame({"batch": group["batch"], "stretch": group["stretch"],
+                         "words": _split(levels[:len(words)], group["words"]), "pairs": _split(levels[len(words):], group["pairs"])})
+
+
 def _count_words(group: pd.DataFrame) -> pd.DataFrame:
     """Exact training counts of one hash range, then every text's sums over its words in that range."""
     words = [np.frombuffer(x, np.uint64) for x in group["words"]]
@@ -85,10 +136,10 @@ def score_texts(documents: DataFrame, learn: Column, filter_bytes: int = 32 << 2
 
     The rows where ``learn`` holds are the training texts.  ``base_score`` is the log10
     probability by add-one smoothed word counts, ``score`` by the bigram model.
-    Null and empty texts consist of the end token.  ``filter_bytes`` bounds the
-    broadcast; a corpus too large for it gets more false counts, not fewer n-grams.
+    Null and empty texts consist of the end token.  ``filter_bytes`` bounds a
+    stretch of the filter; a larger corpus gets more stretches.
     """
-    size, spark = 8 * filter_bytes, documents.sparkSession
+    spark = documents.sparkSession
     texts = documents.select("doc_id", "text", learn.alias("learn"))
     parts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")) * 2)
 
@@ -110,44 +161,31 @@ def score_texts(documents: DataFrame, learn: Column, filter_bytes: int = 32 << 2
     sums = settle(packed.groupBy("part").applyInPandas(_count_words, "doc_id long, logs double, known long, total long, distinct long"), "sums")
     n, v = sums.where("doc_id is null").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
-    def grams(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, owner = _tokens(batch["text"])
-        found, times = np.unique(np.concatenate([tokens, _bigrams(tokens, owner)[0]]), return_counts=True)
-        cuts = np.searchsorted(found >> np.uint64(56), np.arange(_RANGES + 1))
-        return pa.record_batch({"stretch": pa.array(range(_RANGES), pa.int32()), **{
-            name: pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-            for name, x in (("grams", found), ("times", times.astype(np.uint32)))}})
-
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        found, at = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in group["grams"]]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([np.frombuffer(x, np.uint32) for x in group["times"]]), len(found))
-        levels = np.minimum(1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(_BASE)), _LEVELS)
-        bits, stretch = np.zeros(size // _RANGES, bool), int(group["stretch"].iloc[0])
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            bits[_bits(found[levels >= level], level, size).astype(np.int64) - stretch * (size // _RANGES)] = True
-        return pd.DataFrame({"stretch": [stretch], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    filled = (map_batches(texts.where("learn"), grams, "stretch int, grams binary, times binary")
-              .groupBy("stretch").applyInPandas(fill, "stretch int, bits binary").collect())
-    data = np.zeros((_RANGES, filter_bytes // _RANGES), np.uint8)
-    for stretch, bits in filled:
-        data[stretch] = np.frombuffer(bits, np.uint8)
-    shared = spark.sparkContext.broadcast(data.ravel())
-
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        model, (tokens, owner) = CountFilter(shared.value), _tokens(batch["text"])
-        names, at = np.unique(tokens, return_inverse=True)
-        single = model.counts(names)[at]
+    # A text of n bytes has at most n + 2 words, ends and bigrams; each takes under two bytes of filter.
+    entries = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 2)).first()[0] or 0
+    stretches = max(parts, -(-2 * entries // filter_bytes))
+    batches = settle(map_batches(texts, _pack_texts, "batch long, doc_id array<long>, text array<string>, learn array<boolean>", 12 << 20), "batches")
+    sent = map_batches(batches, lambda batch: _send_grams(batch, stretches),
+                       "batch long, stretch int, words binary, word_times binary, pairs binary, pair_times binary", 12 << 20)
+    levels = sent.groupBy("stretch").applyInPandas(_probe, "batch long, stretch int, words binary, pairs binary")
+
+    def score(packed: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("stretch")
+        single, double = (_COUNTS[np.frombuffer(b"".join(found[c].to_pylist()), np.uint8)] for c in ("words", "pairs"))
+        ids, texts = (packed[c].combine_chunks().flatten() for c in ("doc_id", "text"))
+        tokens, owner = _tokens(texts)
+        single = single[np.unique(tokens, return_inverse=True)[1]]
         chance = (single + 1) / (n + v + 1)
         pairs, later = _bigrams(tokens, owner)
-        before = single[later - 1]
+        double, before = double[np.unique(pairs, return_inverse=True)[1]], single[later - 1]
         known = before > 0
-        ratio = np.minimum(model.counts(pairs), before)[known] / before[known]
+        ratio = np.minimum(double, before)[known] / before[known]
         chance[later[known]] = _BIGRAM * ratio + (1 - _BIGRAM) * chance[later[known]]
-        return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.bincount(owner, minlength=batch.num_rows).astype(np.int64),
-                                "score": np.bincount(owner, np.log10(chance), batch.num_rows)})
+        return pa.table({"doc_id": ids, "n_tokens": np.bincount(owner, minlength=len(ids)).astype(np.int64),
+                         "score": np.bincount(owner, np.log10(chance), len(ids))})
 
-    scored = map_batches(texts, score, "doc_id long, n_tokens long, score double", 12 << 20)
+    scored = (batches.select("batch", "doc_id", "text").groupBy("batch").cogroup(levels.groupBy("batch"))
+              .applyInArrow(score, "doc_id long, n_tokens long, score double"))
     base = sums.where("doc_id is not null").groupBy("doc_id").agg(F.sum("logs").alias("logs"), F.sum("known").alias("n_known"))
     return scored.join(base, "doc_id").select(
         "doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),

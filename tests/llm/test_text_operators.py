@@ -81,6 +81,15 @@ def test_language_model_base_score_is_exact(docs):
         assert (r.n_tokens, r.n_known) == (len(tokens[r.doc_id]), sum(w in counts for w in tokens[r.doc_id]))
 
 
+def test_language_model_keeps_counts_apart_with_small_stretches(docs):
+    texts = [" ".join(prose(i, 400)) for i in range(40)]
+    small, large = ({r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(docs(texts), F.col("doc_id") % 4 != 0, size).collect()}
+                    for size in (1 << 12, 1 << 24))
+    assert small == pytest.approx(large, abs=0.02)
+    unseen = [small[i] for i in small if i % 4 == 0]
+    assert max(unseen) < min(small[i] for i in small if i % 4)
+
+
 def test_mix_meets_targets_and_repeats_no_document_too_often(docs):
     texts = [None, "", *(" ".join(prose(i, 40 * (i % 9))) for i in range(60))]
     rows = mixing.plan_mix(docs(texts)).groupBy("doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken")).collect()
