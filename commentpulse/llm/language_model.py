@@ -7,7 +7,9 @@ until one is absent gives the count back, at most a little too high.
 The filter is cut into stretches by n-gram hash.  Each stretch is sized for the n-grams
 it holds, so false counts are as rare in a large corpus as in a small one, and there are
 as many stretches as the corpus needs.  Batches of texts send their n-grams to the
-stretches and get the levels back, so no task ever holds the whole filter.
+stretches and get the levels back, so no task ever holds the whole filter.  A word that
+stands in every text is one entry per batch, with its count summed beforehand.  The exact
+counts of single words are sent back with the levels.
 """
 
 from __future__ import annotations
@@ -110,25 +112,10 @@ def _probe(group: pd.DataFrame) -> pd.DataFrame:
     words, pairs = _join(group["words"], np.uint64), _join(group["pairs"], np.uint64)
     names, at = np.unique(np.concatenate([words, pairs]), return_inverse=True)
     counts = np.bincount(at, np.concatenate([_join(group["word_times"], np.uint32), _join(group["pair_times"], np.uint32)]), len(names))
-    levels = CountFilter(names, counts).levels(names)[at]
-    return pd.DataFrame({"batch": group["batch"], "stretch": group["stretch"],
-                         "words": _split(levels[:len(words)], group["words"]), "pairs": _split(levels[len(words):], group["pairs"])})
-
-
-def _count_words(group: pd.DataFrame) -> pd.DataFrame:
-    """Exact training counts of one hash range, then every text's sums over its words in that range."""
-    words = [np.frombuffer(x, np.uint64) for x in group["words"]]
-    times = [np.frombuffer(x, np.uint32) for x in group["times"]]
-    learn = np.concatenate([np.frombuffer(x, np.bool_) for x in group["learn"]])
-    names, at = np.unique(np.concatenate(words), return_inverse=True)
-    counts = np.bincount(at, np.concatenate(times) * learn, len(names))
-    rows, start = [pd.DataFrame({"doc_id": [None], "logs": [0.0], "known": [0], "total": [int(counts.sum())], "distinct": [int((counts > 0).sum())]})], 0
-    for own, n, docs in zip(words, times, group["docs"]):
-        c, docs = counts[at[start:start + len(own)]], np.frombuffer(docs, np.int64)
-        ids, who = np.unique(docs, return_inverse=True)
-        rows.append(pd.DataFrame({"doc_id": ids, "logs": np.bincount(who, n * np.log10(c + 1)), "known": np.bincount(who, n * (c > 0)).astype(int), "total": 0, "distinct": 0}))
-        start += len(own)
-    return pd.concat(rows).astype({"doc_id": "Int64"})
+    levels, single = CountFilter(names, counts).levels(names)[at], counts[np.unique(at[:len(words)])]
+    first = np.arange(len(group)) == 0  # carries the stretch's totals
+    return pd.DataFrame({"batch": group["batch"], "stretch": group["stretch"], "total": first * int(single.sum()), "distinct": first * int((single > 0).sum()),
+                         "exact": _split(counts[at[:len(words)]].astype(np.int64), group["words"]), "words": _split(levels[:len(words)], group["words"]), "pairs": _split(levels[len(words):], group["pairs"])})
 
 
 def score_texts(documents: DataFrame, learn: Column, filter_bytes: int = 32 << 20) -> DataFrame:
@@ -141,40 +128,23 @@ def score_texts(documents: DataFrame, learn: Column, filter_bytes: int = 32 << 2
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text", learn.alias("learn"))
-    parts = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")) * 2)
-
-    def split(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, owner = _tokens(batch["text"])
-        order = np.lexsort((owner, tokens))
-        t, o = tokens[order], owner[order]
-        first = np.flatnonzero(np.r_[True, (t[1:] != t[:-1]) | (o[1:] != o[:-1])])
-        times, t, o = np.diff(np.r_[first, len(t)]).astype(np.uint32), t[first], o[first]
-        part = ((t >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        ids, learns = batch["doc_id"].to_numpy(), batch["learn"].to_numpy(zero_copy_only=False).astype(bool)
-        cuts = np.searchsorted(part, np.arange(parts + 1))
-        used = [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        return pa.record_batch({"part": pa.array([p for p, _, _ in used], pa.int32()), **{
-            name: pa.array([x[a:b].tobytes() for _, a, b in used], pa.binary())
-            for name, x in (("words", t), ("times", times), ("docs", ids[o]), ("learn", learns[o]))}})
-
-    packed = map_batches(texts, split, "part int, words binary, times binary, docs binary, learn binary")
-    sums = settle(packed.groupBy("part").applyInPandas(_count_words, "doc_id long, logs double, known long, total long, distinct long"), "sums")
-    n, v = sums.where("doc_id is null").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-
     # A text of n bytes has at most n + 2 words, ends and bigrams; each takes under two bytes of filter.
     entries = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 2)).first()[0] or 0
-    stretches = max(parts, -(-2 * entries // filter_bytes))
-    batches = settle(map_batches(texts, _pack_texts, "batch long, doc_id array<long>, text array<string>, learn array<boolean>", 12 << 20), "batches")
+    stretches = max(64, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-2 * entries // filter_bytes))
+    batches = settle(map_batches(texts, _pack_texts, "batch long, doc_id array<long>, text array<string>, learn array<boolean>", 6 << 20), "batches")
     sent = map_batches(batches, lambda batch: _send_grams(batch, stretches),
-                       "batch long, stretch int, words binary, word_times binary, pairs binary, pair_times binary", 12 << 20)
-    levels = sent.groupBy("stretch").applyInPandas(_probe, "batch long, stretch int, words binary, pairs binary")
+                       "batch long, stretch int, words binary, word_times binary, pairs binary, pair_times binary", 6 << 20)
+    levels = settle(sent.groupBy("stretch").applyInPandas(
+        _probe, "batch long, stretch int, total long, distinct long, exact binary, words binary, pairs binary"), "levels")
+    n, v = levels.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
     def score(packed: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("stretch")
         single, double = (_COUNTS[np.frombuffer(b"".join(found[c].to_pylist()), np.uint8)] for c in ("words", "pairs"))
         ids, texts = (packed[c].combine_chunks().flatten() for c in ("doc_id", "text"))
         tokens, owner = _tokens(texts)
-        single = single[np.unique(tokens, return_inverse=True)[1]]
+        at = np.unique(tokens, return_inverse=True)[1]
+        single, exact = single[at], np.frombuffer(b"".join(found["exact"].to_pylist()), np.int64)[at]
         chance = (single + 1) / (n + v + 1)
         pairs, later = _bigrams(tokens, owner)
         double, before = double[np.unique(pairs, return_inverse=True)[1]], single[later - 1]
@@ -182,14 +152,14 @@ def score_texts(documents: DataFrame, learn: Column, filter_bytes: int = 32 << 2
         ratio = np.minimum(double, before)[known] / before[known]
         chance[later[known]] = _BIGRAM * ratio + (1 - _BIGRAM) * chance[later[known]]
         return pa.table({"doc_id": ids, "n_tokens": np.bincount(owner, minlength=len(ids)).astype(np.int64),
+                         "n_known": np.bincount(owner, exact > 0, len(ids)).astype(np.int64),
+                         "base_score": np.bincount(owner, np.log10((exact + 1) / (n + v + 1)), len(ids)),
                          "score": np.bincount(owner, np.log10(chance), len(ids))})
 
-    scored = (batches.select("batch", "doc_id", "text").groupBy("batch").cogroup(levels.groupBy("batch"))
-              .applyInArrow(score, "doc_id long, n_tokens long, score double"))
-    base = sums.where("doc_id is not null").groupBy("doc_id").agg(F.sum("logs").alias("logs"), F.sum("known").alias("n_known"))
-    return scored.join(base, "doc_id").select(
-        "doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))).alias("base_score"), "score")
+    scored = (batches.select("batch", "doc_id", "text").groupBy("batch")
+              .cogroup(levels.select("batch", "stretch", "exact", "words", "pairs").groupBy("batch"))
+              .applyInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def language_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:

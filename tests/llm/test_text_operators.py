@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from math import log10
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,13 @@ def test_language_model_keeps_counts_apart_with_small_stretches(docs):
     assert max(unseen) < min(small[i] for i in small if i % 4)
 
 
+def test_language_model_sends_a_common_word_once_for_many_texts():
+    texts = pa.record_batch({"doc_id": pa.array(range(500)), "text": pa.array([f"the w{i}" for i in range(500)]), "learn": pa.array([i % 5 > 0 for i in range(500)])})
+    sent = language_model._send_grams(language_model._pack_texts(texts), 8).to_pandas()
+    times = language_model._join(sent["word_times"], "uint32")
+    assert len(times) == 502 and sorted(times)[-2:] == [400, 400]  # 500 own words, "the" and the end of a text
+
+
 def test_mix_meets_targets_and_repeats_no_document_too_often(docs):
     texts = [None, "", *(" ".join(prose(i, 40 * (i % 9))) for i in range(60))]
     rows = mixing.plan_mix(docs(texts)).groupBy("doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken")).collect()
