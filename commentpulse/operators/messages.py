@@ -7,6 +7,7 @@ the live stream.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -207,21 +208,21 @@ DEDUP_OUTPUT = T.StructType([
     T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.StringType())])
 
 
-def keep_copies(pdf: pd.DataFrame, last_kept: dict[str, int]) -> list[bool]:
+def keep_copies(pdf: pd.DataFrame, kept: dict[str, list[int]]) -> list[bool]:
     """Keep flags for messages in arrival order (timestamp, partition, offset).
 
-    ``last_kept`` maps a payload hash to the time (microseconds) of its last
-    kept copy and is updated in place.
+    ``kept`` maps a payload hash to the sorted times (microseconds) of its kept
+    copies and is updated in place.  A message is a copy when the nearest kept
+    one, earlier or later, is at most the window away.
     """
     window = DEDUP_WINDOW_SECONDS * 1_000_000
     keep = []
     for h, t in zip(pdf["_h"], pdf["_us"]):
-        last = last_kept.get(h)
-        if last is not None and abs(t - last) <= window:
-            keep.append(False)
-        else:
-            keep.append(True)
-            last_kept[h] = t if last is None else max(t, last)
+        times = kept.setdefault(h, [])
+        at = bisect_left(times, t)
+        keep.append(all(abs(t - near) > window for near in times[max(at - 1, 0):at + 1]))
+        if keep[-1]:
+            times.insert(at, t)
     return keep
 
 
@@ -282,29 +283,29 @@ def drop_relay_copies(messages: DataFrame) -> DataFrame:
     return kept.unionByName(nulls)
 
 
-DEDUP_STATE = "hashes array<string>, kept_us array<bigint>"
+DEDUP_STATE = "hashes array<string>, kept_us array<bigint>"  # a hash stands once for each kept time
 
 
 def dedup_state_step(key, batches: Iterator[pd.DataFrame], state):
     """Streaming step for one hash bucket.
 
-    The state holds, for each payload of the bucket kept within the last day of
-    event time, the time of its last kept copy; older entries are dropped when
-    the bucket gets messages, so the state stays bounded by a day of traffic.
+    The state holds, for each payload of the bucket, the times of all copies kept
+    within the last day of event time; older times are dropped when the bucket
+    gets messages, so the state stays bounded by a day of traffic.
     """
-    last_kept: dict[str, int] = {}
+    kept: dict[str, list[int]] = {}
     if state.exists:
-        hashes, kept_us = state.get
-        last_kept = dict(zip(hashes, kept_us))
+        for h, t in zip(*state.get):
+            kept.setdefault(h, []).append(t)
     frames = list(batches)
     out = None
     if frames:
         pdf = _ordered(pd.concat(frames))
-        out = pdf[keep_copies(pdf, last_kept)][["partition", "offset", "timestamp", "value"]]
-    horizon_us = max(last_kept.values(), default=0) - DEDUP_LAG_SECONDS * 1_000_000
-    last_kept = {h: t for h, t in last_kept.items() if t >= horizon_us}
-    if last_kept:
-        state.update((list(last_kept), [int(t) for t in last_kept.values()]))
+        out = pdf[keep_copies(pdf, kept)][["partition", "offset", "timestamp", "value"]]
+    horizon_us = max((times[-1] for times in kept.values()), default=0) - DEDUP_LAG_SECONDS * 1_000_000
+    held = [(h, int(t)) for h, times in kept.items() for t in times if t >= horizon_us]
+    if held:
+        state.update(tuple(list(x) for x in zip(*held)))
     else:
         state.remove()
     if out is not None and len(out):

@@ -6,12 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from commentpulse import schemas
 from commentpulse.operators import catalog as cat
 from commentpulse.operators import dashboard, incremental
-from commentpulse.operators.messages import drop_relay_copies
+from commentpulse.operators.messages import drop_relay_copies, keep_copies
 from commentpulse.plans import streams
 from commentpulse.sources.tables import read_table
 from commentpulse.streaming import keyed, panels
@@ -160,6 +161,18 @@ def test_watermark_closes_hours_and_drops_later_rows(spark):
     assert got == {10: 2, 11: 1, 12: 1}
 
 
+def test_dedup_compares_late_copies_with_each_other():
+    # Made-up copies of one payload: 10:00 and 11:00 first, then those of a partition two hours behind.
+    kept = {}
+
+    def flags(*minutes):
+        return keep_copies(pd.DataFrame({"_h": "same", "_us": [m * 60_000_000 for m in minutes]}), kept)
+
+    assert flags(600, 660) == [True, True]
+    assert flags(480, 485, 595, 605, 630) == [True, False, False, False, True]
+    assert flags(475, 500) == [False, True]
+
+
 def test_dedup_state_carries_across_batches(spark):
     # Made-up copies of one payload: 10:00 in the first slice; 10:05 (a copy within
     # ten minutes, dropped) and 10:20 (kept) in the second, read after a restart.
