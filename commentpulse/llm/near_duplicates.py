@@ -7,6 +7,8 @@ next to each other share the longest label prefixes, so a neighbour is compared
 at whatever depth its region needs: two values where texts are sparse, all six
 within a large group of near copies.  Each set has a fixed number of neighbours, so
 candidates grow with the documents and never with the square of a group.
+Texts that share a long template fill long runs of equal labels, where a partner may
+lie beyond the neighbours; such texts also meet over the shingles that few of them hold.
 Candidates are confirmed on the full sets.
 """
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,8 @@ from commentpulse.llm.wordhash import hash_words, random_odds, shingle_sets
 
 SIMILARITY = 75  # percent
 _TREES, _DEPTH, _BITS, _SKETCH = 20, 6, 10, 64
-_NEIGHBOURS = 3
+_NEIGHBOURS = 5
+_RARE = 6  # texts that may hold a shingle over which they all meet
 _LEAST_ESTIMATE = 0.53  # four standard deviations of a 64-value estimate below the threshold
 _FACTORS = random_odds(_TREES * _DEPTH, 11)[:, None]
 _ROW = "a long, b long, estimate float, tree int, label long, sketch binary"
@@ -111,6 +115,49 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             .groupBy("a", "b").agg(F.max("estimate").alias("estimate")))
 
 
+def _meet(group: pd.DataFrame) -> pd.DataFrame:
+    """All pairs of texts that share a rare shingle of one hash range."""
+    shingles, ids = (np.frombuffer(b"".join(group[c]), t) for c, t in (("shingles", np.uint64), ("ids", np.int64)))
+    order = np.lexsort((ids, shingles))
+    _, at, sizes = np.unique(shingles[order], return_inverse=True, return_counts=True)
+    few = (sizes[at] > 1) & (sizes[at] <= _RARE)
+    at, ids = at[few], ids[order][few]
+    found = [np.stack([ids[:-step], ids[step:]])[:, at[step:] == at[:-step]] for step in range(1, min(_RARE, len(ids)))]
+    a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+    return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
+
+
+def crowded_pairs(documents: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs (a < b, estimate) of texts from runs of equal labels longer than the
+    neighbourhood that share a shingle held by at most ``_RARE`` such texts."""
+    rows = signed.select("a", "n_shingles", F.posexplode("labels").alias("tree", "label"))
+    runs = rows.groupBy("tree", "label").count().where(F.col("count") > _NEIGHBOURS + 1)
+    crowded = settle(rows.join(runs, ["tree", "label"], "left_semi").select("a", "n_shingles").distinct(), "crowded")
+    total = crowded.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = max(64, 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), total >> 20)
+
+    def send(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = list(shingle_sets(hash_words(batch["text"])))
+        shingles, ids = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in sets])
+        order = np.argsort(shingles, kind="stable")
+        shingles, ids = shingles[order], ids[order]
+        cuts = np.searchsorted((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+        return pa.record_batch({"part": pa.array(range(parts), pa.int32()), **{
+            name: pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+            for name, x in (("shingles", shingles), ("ids", ids))}})
+
+    def estimate(batch: pa.RecordBatch) -> pa.RecordBatch:
+        one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, _SKETCH) for c in ("one", "two"))
+        return pa.record_batch({"a": batch["a"], "b": batch["b"], "estimate": (one == two).mean(axis=1).astype(np.float32)})
+
+    texts = documents.select("doc_id", "text").join(crowded.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
+    met = (map_batches(texts, send, "part int, shingles binary, ids binary", 6 << 20)
+           .groupBy("part").applyInPandas(_meet, "a long, b long").distinct())
+    sketches = signed.select("a", F.col("sketch").alias("one"))
+    both = met.join(sketches, "a").join(sketches.select(F.col("a").alias("b"), F.col("one").alias("two")), "b")
+    return map_batches(both, estimate, "a long, b long, estimate float").where(F.col("estimate") >= _LEAST_ESTIMATE)
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``linked`` to the pairs (a, b): whether the full sets are similar enough."""
 
@@ -148,7 +195,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     key = ["n_shingles", "set_a", "set_b"]
     distinct = settle(signed.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("a"), F.first("labels").alias("labels"), F.first("sketch").alias("sketch")), "distinct")
-    pairs = settle(candidate_pairs(distinct), "pairs")
+    pairs = settle(candidate_pairs(distinct).unionByName(crowded_pairs(documents, distinct))
+                   .groupBy("a", "b").agg(F.max("estimate").alias("estimate")), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), "estimate")
     members = ends.groupBy("node").agg(F.sum("estimate").alias("weight")).join(components(pairs), "node")
     hubs = members.groupBy("component").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))

@@ -54,6 +54,14 @@ def test_near_duplicates_match_brute_force(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_are_found_among_texts_of_one_template(docs):
+    # 300 pairs 0.78 similar; any other two texts share only the template and are 0.70 similar.
+    template, n = prose(8, 200), 300
+    texts = [" ".join([*template, *(f"p{i % n}w{k}" for k in range(12)), *(f"t{i}w{k}" for k in range(30))]) for i in range(2 * n)]
+    rows = near_duplicates.near_duplicate_groups(docs(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % n for i in range(2 * n)}
+
+
 @pytest.mark.parametrize("crowded", [2, 8000])
 def test_repeated_passages_match_brute_force(docs, monkeypatch, crowded):
     monkeypatch.setattr(repeated_passages, "_CROWDED", crowded)
