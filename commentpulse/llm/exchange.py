@@ -30,21 +30,23 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most about ``max_bytes`` each, or of one row."""
+    if batch.nbytes <= max_bytes or batch.num_rows < 2:
+        yield batch
+    else:
+        cut = batch.num_rows // 2
+        for part in (batch.slice(0, cut), batch.slice(cut)):
+            yield from bounded(part, max_bytes)
+
+
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
-                max_bytes: int = 24 << 20) -> DataFrame:
+                max_bytes: int = 8 << 20) -> DataFrame:
     """Apply ``step`` to Arrow batches of at most about ``max_bytes``; longer batches are halved."""
 
-    def halves(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if batch.nbytes <= max_bytes or batch.num_rows < 2:
-            yield batch
-        else:
-            cut = batch.num_rows // 2
-            for part in (batch.slice(0, cut), batch.slice(cut)):
-                yield from halves(part)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in halves(batch):
+            for part in bounded(batch, max_bytes):
                 if part.num_rows and (made := step(part)) is not None:
                     yield made
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from commentpulse.llm.exchange import read_rows, settle
+from commentpulse.llm.exchange import bounded, read_rows, settle
 from commentpulse.session import ship_package
 
 SEQUENCE = 4096
@@ -37,7 +37,7 @@ _SMALL_CLASS = 16  # pieces this small waste little whatever their length
 # The tokenizer's word rule, and a faster form of it for texts without odd characters.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _PLAIN_PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
-_MOST_CACHED = 1_000_000
+_MOST_CACHED = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -60,6 +60,7 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        self.kind = np.dtype("<u2" if len(self.ends) <= 1 << 16 else "<u4")  # the smallest that holds every id
         self._forget()
 
     def _forget(self) -> None:
@@ -103,7 +104,7 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
+def shared_tokenizer(definition: str) -> WordTokenizer:
     """One per Python worker, so that later tasks know the words of earlier ones."""
     return WordTokenizer(definition)
 
@@ -127,8 +128,8 @@ def tokenised_pieces(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen, part = _tokenizer(definition.value), Counter(), TaskContext.get().partitionId()
-        for batch in batches:
+        tokenizer, seen, part = shared_tokenizer(definition.value), Counter(), TaskContext.get().partitionId()
+        for batch in (part for whole in batches for part in bounded(whole, 4 << 20)):
             for at in range(0, batch.num_rows, 500):
                 rows, ids = [], []
                 texts = [t or "" for t in batch["text"].slice(at, 500).to_pylist()]

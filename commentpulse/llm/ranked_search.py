@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from commentpulse.llm.best import NONE, BestPerRow
 from commentpulse.llm.exchange import map_batches, read_rows, settle
-from commentpulse.llm.wordhash import text_bytes
+from commentpulse.llm.wordhash import text_bytes, word_starts
 
 BEST = 50
 _BLOCK_BYTES = 4 << 20  # of item text that one automaton holds
@@ -43,12 +43,7 @@ def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def term_numbers(folded: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many terms each text has."""
-    inside = folded != 32
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    starts = bounds[:-1][bounds[:-1] < bounds[1:]]  # texts touch without a space
-    first[starts] = inside[starts]
-    return np.diff(np.concatenate([[0], np.cumsum(first)])[bounds])
+    return np.diff(np.concatenate([[0], np.cumsum(word_starts(folded != 32, bounds))])[bounds])
 
 
 class ItemTerms:

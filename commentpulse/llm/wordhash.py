@@ -54,8 +54,17 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def word_starts(inside: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Mark the first byte of every run of ``inside`` bytes; runs end with their text."""
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    starts = bounds[:-1][bounds[:-1] < bounds[1:]]  # texts touch without a space
+    first[starts] = inside[starts]
+    return first
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,11 +83,11 @@ def hash_words(texts: pa.Array, lower: bool = True) -> Words:
     at = 0
     while at < len(data):
         end = min(at + _STRETCH, len(data))
-        while end < len(data) and not _SPACE[data[end]]:  # never cut inside a word
-            gap = _SPACE[data[end:end + 4096]]
+        while end < len(data) and not SPACE[data[end]]:  # never cut inside a word
+            gap = SPACE[data[end:end + 4096]]
             end += int(gap.argmax()) if gap.any() else len(gap)
         part = data[at:end]
-        inside = ~_SPACE[part]
+        inside = ~SPACE[part]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
