@@ -1,25 +1,26 @@
-"""Encode texts with a BPE tokenizer, each chunk that documents share only once, and decode them again.
+"""Encode texts with a BPE tokenizer, reusing the ids of chunks that documents share, and decode them again.
 
 A rolling hash over the last 32 bytes decides where a text is cut, so equal
-passages are cut alike wherever they stand.  Every distinct chunk is encoded
-once.  The words around each cut are encoded again in one piece, which replaces
-what the two chunks have there.
+passages are cut alike wherever they stand.  The chunks that most documents share
+are encoded once for all and broadcast; every task keeps the others that it
+meets.  The words around each cut are encoded again in one piece, which replaces
+what the two chunks have there; where the words further out differ from the
+chunks', the two chunks are encoded as one.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
-from itertools import count, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentpulse.llm.exchange import bounded, read_rows, settle
+from commentpulse.llm.exchange import bounded, map_batches, read_rows
 from commentpulse.llm.packing import WordTokenizer, default_tokenizer, shared_tokenizer
 from commentpulse.llm.wordhash import SPACE, mix, text_bytes, word_starts
 from commentpulse.session import ship_package
@@ -27,8 +28,8 @@ from commentpulse.session import ship_package
 _BITS = 10  # a cut every 1,024 bytes on average
 _LEAST = 256  # bytes between cuts
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
-_MOST_SEEN = 500_000
-_PIECE = "row long, place int, doc_id long, chunk binary, text string, head binary, tail binary, joint binary"
+_COMMON = 16_384  # chunks whose ids are broadcast, about a kilobyte each
+_MOST_KNOWN = 50_000  # chunks that a task keeps
 
 
 def rolling_hash(data: np.ndarray) -> np.ndarray:
@@ -72,62 +73,78 @@ def _agree(tokenizer: WordTokenizer, tail: np.ndarray, head: np.ndarray, joint:
     return np.array_equal(joint[:word], tail[:word]) and np.array_equal(joint[start - len(head):], head[start:])
 
 
-def cut_documents(documents: DataFrame, definition) -> DataFrame:
-    """Every chunk of every document, with the ids that the cuts around it replace.
-
-    ``text`` is null where the same task has sent the chunk's text before."""
-
-    def cut(batch: pa.RecordBatch, tokenizer: WordTokenizer, numbers: Iterator[int], seen: set[bytes]) -> pa.RecordBatch:
+def _chunks(bounds: np.ndarray, cuts: list[list[Cut]]) -> list[list[tuple[int, int]]]:
+    """Start and end of every chunk of every text; an empty text has one empty chunk."""
+    edges = ([a, *(c.at for c in own), b] for a, b, own in zip(bounds[:-1].tolist(), bounds[1:].tolist(), cuts))
+    return [list(zip(e[:-1], e[1:])) for e in edges]
+
+
+def _digest(chunk: bytes) -> bytes:
+    return hashlib.blake2b(chunk, digest_size=16).digest()
+
+
+def encode_texts(texts: pa.Array, tokenizer: WordTokenizer, known: dict[bytes, np.ndarray], common: dict[bytes, np.ndarray]) -> list[np.ndarray]:
+    """The token ids of every text; chunks that are in neither dictionary are encoded and added to ``known``."""
+    data, bounds = text_bytes(texts)
+    cuts, done, todo = find_cuts(data, bounds), [None] * len(texts), list(range(len(texts)))
+
+    def encode(spans: list[tuple[int, int]]) -> list[np.ndarray]:
+        return tokenizer.encode_all([data[a:b].tobytes().decode() for a, b in spans])
+
+    while todo:
+        chunks = _chunks(bounds, cuts)
+        names = {span: _digest(data[slice(*span)].tobytes()) for i in todo for span in chunks[i]}
+        new = {name: span for span, name in names.items() if name not in common and name not in known}
+        known.update(zip(new, encode(list(new.values()))))
+        joints = iter(encode([s for i in todo for c in cuts[i] for s in ((c.first, c.at), (c.at, c.last), (c.first, c.last))]))
+        again = []
+        for i in todo:
+            ids = [common[name] if (name := names[span]) in common else known[name] for span in chunks[i]]
+            parts, head, agreed = [], 0, []
+            for cut, own, after in zip(cuts[i], ids, ids[1:]):
+                left, right, joint = next(joints), next(joints), next(joints)
+                if (_agree(tokenizer, left, right, joint) and np.array_equal(own[len(own) - len(left):], left)
+                        and np.array_equal(after[:len(right)], right)):
+                    agreed.append(cut)
+                parts += [own[head:len(own) - len(left)], joint]
+                head = len(right)
+            if len(agreed) == len(cuts[i]):
+                done[i] = np.concatenate([*parts, ids[-1][head:]])
+            else:
+                cuts[i] = agreed
+                again.append(i)
+        todo = again
+    return done
+
+
+def common_chunks(documents: DataFrame, definition) -> dict[bytes, np.ndarray]:
+    """The ids of the chunks that occur most often, more than once at least, by their digests."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, bounds = text_bytes(batch["text"])
-        cuts = find_cuts(data, bounds)
-        spans = [s for own in cuts for c in own for s in ((c.first, c.at), (c.at, c.last), (c.first, c.last))]
-        ids = iter(tokenizer.encode_all([data[a:b].tobytes().decode() for a, b in spans]))
-        rows, kind = [], tokenizer.kind
-        for doc_id, start, stop, own in zip(batch["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), cuts):
-            row, head, place = next(numbers), b"", 0
-            for here, tail, after, joint in [*((c, next(ids), next(ids), next(ids)) for c in own), (None, None, None, None)]:
-                if here and not _agree(tokenizer, tail, after, joint):
-                    continue  # the chunk goes on
-                text = data[start:here.at if here else stop].tobytes()
-                chunk = hashlib.blake2b(text, digest_size=16).digest() if text else row.to_bytes(8, "little")
-                new = chunk not in seen
-                seen.add(chunk)
-                rows.append((row, place, doc_id, chunk, text.decode() if new else None, head,
-                             *((tail.astype(kind).tobytes(), joint.astype(kind).tobytes()) if here else (b"", b""))))
-                if here:
-                    start, head, place = here.at, after.astype(kind).tobytes(), place + 1
-            if len(seen) > _MOST_SEEN:
-                seen.clear()
-        types = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.string(), pa.binary(), pa.binary(), pa.binary())
-        names = [c.split()[0] for c in _PIECE.split(", ")]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, numbers, seen = shared_tokenizer(definition.value), count(TaskContext.get().partitionId() << 33), set()
-        for batch in (part for whole in batches for part in bounded(whole, 4 << 20) if part.num_rows):
-            yield cut(batch, tokenizer, numbers, seen)
-
-    ship_package(documents.sparkSession)
-    return documents.select("doc_id", "text").mapInArrow(run, _PIECE)
+        found = Counter(_digest(data[a:b].tobytes()) for own in _chunks(bounds, find_cuts(data, bounds)) for a, b in own)
+        return pa.record_batch({"chunk": pa.array(found, pa.binary()), "n": pa.array(found.values(), pa.int64())})
 
+    counts = map_batches(documents, count, "chunk binary, n long", 4 << 20).groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1")
+    names = documents.sparkSession.sparkContext.broadcast({r.chunk for r in counts.orderBy(F.desc("n"), "chunk").limit(_COMMON).collect()})
 
-def encode_chunks(chunks: DataFrame, definition) -> DataFrame:
-    """(chunk, ids) of every distinct chunk."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = set(names.value)
+        for batch in (part for whole in batches for part in bounded(whole, 4 << 20)):
+            data, bounds = text_bytes(batch["text"])
+            found = {}
+            for a, b in (span for own in _chunks(bounds, find_cuts(data, bounds)) for span in own):
+                if (name := _digest(text := data[a:b].tobytes())) in wanted:
+                    wanted.remove(name)
+                    found[name] = text.decode()
+            yield pa.record_batch({"chunk": pa.array(found, pa.binary()), "text": pa.array(found.values(), pa.string())})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, before = shared_tokenizer(definition.value), None
-        for batch in batches:
-            new = []
-            for chunk, text in zip(batch["chunk"].to_pylist(), batch["text"].to_pylist()):
-                if chunk != before:  # equal chunks follow each other
-                    new.append((before := chunk, text))
-            if new:
-                names, texts = zip(*new)
-                ids = [i.astype(tokenizer.kind).tobytes() for i in tokenizer.encode_all(list(texts))]
-                yield pa.record_batch({"chunk": pa.array(names, pa.binary()), "ids": pa.array(ids, pa.binary())})
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = shared_tokenizer(definition.value).encode_all(batch["text"].to_pylist())
+        return pa.record_batch({"chunk": batch["chunk"], "ids": pa.array([i.tobytes() for i in ids], pa.binary())})
 
-    return (chunks.select("chunk", "text").where("text is not null").repartition("chunk").sortWithinPartitions("chunk")
-            .mapInArrow(run, "chunk binary, ids binary"))
+    texts = documents.mapInArrow(pick, "chunk binary, text string").dropDuplicates(["chunk"])
+    return {bytes(r.chunk): np.frombuffer(r.ids, np.int32) for r in map_batches(texts, encode, "chunk binary, ids binary").collect()}
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -138,39 +155,23 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     A null text is an empty one and has no ids.  Rows with a repeated or null doc_id are
     encoded one by one.  The tokenizer must mark the end of every word.
     """
+    spark, documents = documents.sparkSession, documents.select("doc_id", "text")
+    ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
-        definition = documents.sparkSession.sparkContext.broadcast(f.read())
-    chunks = settle(cut_documents(documents, definition), "chunks")
+        definition = spark.sparkContext.broadcast(f.read())
+    common = spark.sparkContext.broadcast(common_chunks(documents, definition))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared_tokenizer(definition.value)
-
-        def pieces() -> Iterator[tuple[int, int | None, bytes]]:
-            for batch in batches:
-                for row, doc_id, ids, head, tail, joint in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "ids", "head", "tail", "joint"))):
-                    if not (ids.startswith(head) and ids.endswith(tail)):
-                        raise ValueError("the tokenizer's words depend on text beyond white space")
-                    yield row, doc_id, ids[len(head):len(ids) - len(tail)] + joint
-
-        made, size = [], 0
-        for (_, doc_id), parts in groupby(pieces(), lambda p: p[:2]):
-            ids = np.frombuffer(b"".join(p[2] for p in parts), tokenizer.kind)
-            made.append((doc_id, ids.astype("<u4").tobytes(), tokenizer.tokenizer.decode(ids.tolist(), skip_special_tokens=False)))
-            size += len(ids)
-            if size > 500_000:
-                yield _encoded(made)
-                made, size = [], 0
-        if made:
-            yield _encoded(made)
-
-    return (chunks.drop("text").join(encode_chunks(chunks, definition), "chunk")
-            .select("row", "place", "doc_id", "ids", "head", "tail", "joint")
-            .repartition("row").sortWithinPartitions("row", "place").mapInArrow(run, "doc_id long, ids binary, decoded string"))
-
-
-def _encoded(rows: list[tuple[int | None, bytes, str]]) -> pa.RecordBatch:
-    doc_id, ids, decoded = zip(*rows)
-    return pa.record_batch({"doc_id": pa.array(doc_id, pa.int64()), "ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.string())})
+        tokenizer, known = shared_tokenizer(definition.value), {}
+        for batch in (part for whole in batches for part in bounded(whole, 2 << 20) if part.num_rows):
+            ids = encode_texts(batch["text"], tokenizer, known, common.value)
+            decoded = [tokenizer.tokenizer.decode(i.tolist(), skip_special_tokens=False) for i in ids]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),
+                                   "decoded": pa.array(decoded, pa.string())})
+            if len(known) > _MOST_KNOWN:
+                known.clear()
+
+    return documents.mapInArrow(run, "doc_id long, ids binary, decoded string")
 
 
 def chunk_encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:

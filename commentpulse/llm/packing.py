@@ -60,7 +60,6 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self.kind = np.dtype("<u2" if len(self.ends) <= 1 << 16 else "<u4")  # the smallest that holds every id
         self._forget()
 
     def _forget(self) -> None:

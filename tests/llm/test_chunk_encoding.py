@@ -9,9 +9,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from commentpulse.llm.chunk_encoding import cut_documents, encode_documents, find_cuts
-from commentpulse.llm.packing import default_tokenizer
-from commentpulse.llm.wordhash import text_bytes
+from commentpulse.llm.chunk_encoding import common_chunks, encode_documents, encode_texts
+from commentpulse.llm.packing import WordTokenizer, default_tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -33,14 +32,34 @@ def test_ids_and_decoded_texts_equal_the_tokenizers(spark, docs, prose):
         assert found[i].decoded == whole.decode(ids, skip_special_tokens=False)
 
 
-def test_a_passage_is_cut_alike_wherever_it_stands(spark, docs, prose):
-    passage = prose[:20_000]
-    data, bounds = text_bytes(pa.array([passage]))
-    assert len(find_cuts(data, bounds)[0]) > 10
+def test_a_passage_is_cut_alike_and_encoded_once(docs, prose):
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        tokenizer = WordTokenizer(f.read())
+    known = {}
+    encode_texts(pa.array([prose[:20_000]]), tokenizer, known, {})
+    before = len(known)
+    assert before > 10
+    encode_texts(pa.array(["Something else before it. " + prose[:20_000]]), tokenizer, known, {})
+    assert len(known) <= before + 2  # only the first chunk is new
+
+
+def test_common_chunks_are_those_that_occur_again(spark, docs, prose):
     with open(default_tokenizer(), encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
-    rows = cut_documents(docs([passage, "Something else before it. " + passage]).coalesce(1), definition).collect()
-    assert sum(r.text is None for r in rows) >= 0.4 * len(rows)  # sent before, by the other document
+    assert common_chunks(docs([prose[:9_000], prose[9_000:12_000]]), definition) == {}
+    assert len(common_chunks(docs([prose[:9_000], "x " + prose[:9_000], "y"]).repartition(3), definition)) > 3
+
+
+def test_a_cut_that_changes_distant_words_is_given_up(prose):
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        tokenizer = WordTokenizer(f.read())
+    whole, plain = tokenizer.encode_all([prose])[0], tokenizer.encode_all
+
+    def fickle(texts):  # made up for the test: short pieces of text get other ids
+        return [np.maximum(ids - 1, 0) if len(text) < 60 else ids for text, ids in zip(texts, plain(texts))]
+
+    tokenizer.encode_all = fickle
+    assert np.array_equal(encode_texts(pa.array([prose]), tokenizer, {}, {})[0], whole)
 
 
 def test_repeated_rows_and_an_empty_table(spark, docs):
