@@ -225,16 +225,39 @@ FROM comment_pages WHERE video_id IN (SELECT video_id FROM t)
 """
 
 
+def first_titles(listings: DataFrame) -> DataFrame:
+    """Per listed video: the smallest title and channel at the earliest poll that shows it."""
+    at_poll = (video_items(listings).groupBy("video_id", "poll_ts")
+               .agg(F.min("title").alias("title"), F.min("channel_id").alias("channel_id")))
+    first = at_poll.groupBy("video_id").agg(F.min_by(F.struct("title", "channel_id", "poll_ts"), "poll_ts").alias("_f"))
+    return first.select("video_id", F.col("_f.title").alias("video_title"), F.col("_f.channel_id").alias("channel_id"),
+                        F.col("_f.poll_ts").alias("first_seen"))
+
+
+def listed_polls(polls: DataFrame, listings: DataFrame) -> DataFrame:
+    """The polls (video_id, poll_ts) of videos that some channel's current listing held at that time.
+
+    A channel's current listing is its latest at or before the poll; a failed one lists
+    nothing.  Each listing opens a span for its videos that the channel's next one closes.
+    Spans and polls of a video are then passed through in time order, counting open spans,
+    so the work grows with their number and not with their product.
+    """
+    times = listings.select("channel_id", "poll_ts").distinct().withColumn(
+        "until", F.lead("poll_ts").over(Window.partitionBy("channel_id").orderBy("poll_ts")))
+    spans = video_items(listings).select("channel_id", "poll_ts", "video_id").distinct().join(times, ["channel_id", "poll_ts"])
+    ends = F.array(F.struct(F.col("poll_ts").alias("at"), F.lit(1).alias("open")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("open")))
+    changes = (spans.select("video_id", F.explode(ends).alias("e")).select("video_id", "e.*").where("at is not null")
+               .groupBy("video_id", "at").agg(F.sum("open").alias("open")))
+    steps = changes.withColumn("polled", F.lit(False)).unionByName(
+        polls.select("video_id", F.col("poll_ts").alias("at"), F.lit(0).cast("long").alias("open"), F.lit(True).alias("polled")))
+    now = F.sum("open").over(Window.partitionBy("video_id").orderBy("at").rangeBetween(Window.unboundedPreceding, 0))
+    return steps.withColumn("now", now).where("polled and now > 0").select("video_id", F.col("at").alias("poll_ts"))
+
+
 def refresh_catalog(catalog: DataFrame, listings: DataFrame) -> DataFrame:
     """The catalog plus every video first seen in listings; first titles win, none removed."""
-    items = video_items(listings).select("video_id", "poll_ts", "channel_id", "title")
-    first_seen = items.groupBy("video_id").agg(F.min("poll_ts").alias("first_seen"))
-    at_first = items.join(first_seen, "video_id").where(F.col("poll_ts") == F.col("first_seen"))
-    listed = at_first.groupBy("video_id", "first_seen").agg(
-        F.min(F.struct(F.col("title").isNull().alias("_n"), F.col("title"))).alias("_t"),
-        F.min("channel_id").alias("channel_id"))
-    listed = listed.select("video_id", F.col("_t.title").alias("video_title"), "channel_id",
-                           "first_seen")
+    listed = first_titles(listings)
+    first_seen = listed.select("video_id", "first_seen")
     known = (catalog.select("video_id", "video_title", "channel_id")
              .join(first_seen, "video_id", "left"))
     only_listed = listed.join(catalog.select("video_id"), "video_id", "left_anti")

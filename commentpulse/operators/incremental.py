@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentpulse.functions.records import epoch_text, epoch_timestamp
+from commentpulse.operators.catalog import first_titles, listed_polls
 
 PAGE_SIZE = 20
 
@@ -184,24 +185,69 @@ FROM g LEFT JOIN ids ON g.video_id = ids.video_id
 """
 
 
-def high_water_emissions(pages: DataFrame) -> DataFrame:
-    """Each comment once, at the poll where it first appears, if it is not older than
-    the newest comment of the video's earlier polls."""
-    occ = (pages.where(F.col("comments").isNotNull())
-           .select("video_id", "poll_ts", F.explode("comments").alias("c"))
-           .select("video_id", "poll_ts", F.col("c.comment_id").alias("comment_id"),
-                   F.col("c.text").alias("content"),
-                   F.col("c.commenter_channel_display_name").alias("author"),
-                   F.col("c.comment_publish_date").alias("publish")))
-    page_max = occ.groupBy("video_id", "poll_ts").agg(F.max("publish").alias("page_max"))
+def page_entries(pages: DataFrame, *more: str, dated: bool = False) -> DataFrame:
+    """One row per video, poll and comment that a page shows: content, author, publish and ``more`` fields.
+
+    All rows of a video at one poll form one page; where they give a comment several
+    values, each column takes its smallest non-NULL one.  Entries without an id are left out,
+    with ``dated`` also those without a publish date.
+    """
+    fields = {"text": "content", "commenter_channel_display_name": "author", "comment_publish_date": "publish"} | {m: m for m in more}
+    return (pages.select("video_id", "poll_ts", F.explode("comments").alias("c"))
+            .where("c.comment_id is not null and c.comment_publish_date is not null" if dated else "c.comment_id is not null")
+            .groupBy("video_id", "poll_ts", F.col("c.comment_id").alias("comment_id"))
+            .agg(*[F.min(f"c.{source}").alias(name) for source, name in fields.items()]))
+
+
+def first_qualifying(entries: DataFrame) -> DataFrame:
+    """Each comment of :func:`page_entries` once, at the poll where it first appears, if it is
+    not older than the newest comment of the video's earlier polls."""
+    page_max = entries.groupBy("video_id", "poll_ts").agg(F.max("publish").alias("page_max"))
     w = Window.partitionBy("video_id").orderBy("poll_ts").rowsBetween(Window.unboundedPreceding, -1)
     prior = page_max.withColumn("prior_max", F.max("page_max").over(w)).drop("page_max")
-    first = (occ.where(F.col("comment_id").isNotNull())
-             .groupBy("video_id", "comment_id")
-             .agg(F.min_by(F.struct("poll_ts", "content", "author", "publish"),
-                           F.struct("poll_ts", "content", "author", "publish")).alias("_f"))
+    first = (entries.groupBy("video_id", "comment_id")
+             .agg(F.min_by(F.struct("poll_ts", "content", "author", "publish"), "poll_ts").alias("_f"))
              .select("video_id", "comment_id", "_f.*"))
     return (first.join(prior, ["video_id", "poll_ts"])
-            .where(F.col("prior_max").isNull() | (F.col("publish") >= F.col("prior_max")))
-            .select("video_id", "comment_id", "poll_ts", "content", "author",
-                    epoch_timestamp(F.col("publish")).alias("publish_time")))
+            .where(F.col("prior_max").isNull() | (F.col("publish") >= F.col("prior_max"))).drop("prior_max"))
+
+
+def high_water_emissions(pages: DataFrame) -> DataFrame:
+    """The new comments of every poll by the high-water rule."""
+    return first_qualifying(page_entries(pages, dated=True)).select(
+        "video_id", "comment_id", "poll_ts", "content", "author", epoch_timestamp(F.col("publish")).alias("publish_time"))
+
+
+def refresh_cycle(pages: DataFrame, listings: DataFrame) -> DataFrame:
+    """New comments by the high-water rule over the pages of videos that were listed when polled."""
+    listed = listed_polls(pages.select("video_id", "poll_ts").distinct(), listings)
+    entries = page_entries(pages.join(listed, ["video_id", "poll_ts"], "left_semi"), dated=True)
+    return first_qualifying(entries).join(first_titles(listings).select("video_id", "video_title"), "video_id", "left").select(
+        "video_id", "comment_id", "poll_ts", "content", "author", F.timestamp_seconds(F.floor("publish")).alias("created_at"), "video_title")
+
+
+REFRESH_CYCLE_INGEST_SQL = """
+WITH l AS (SELECT channel_id, poll_ts, items FROM channel_listings),
+items AS (SELECT channel_id, poll_ts, unnest(items) AS item FROM l),
+v AS (SELECT channel_id, poll_ts, item.id.videoId AS video_id, item.snippet.title AS title FROM items
+      WHERE item.id.kind = 'media#video' AND item.id.videoId IS NOT NULL),
+polls AS (SELECT DISTINCT video_id, poll_ts FROM comment_pages),
+current AS (SELECT p.video_id, p.poll_ts, l.channel_id, max(l.poll_ts) AS listed_at
+            FROM polls p JOIN l ON l.poll_ts <= p.poll_ts GROUP BY ALL),
+kept AS (SELECT DISTINCT c.video_id, c.poll_ts FROM current c
+         JOIN v ON v.channel_id = c.channel_id AND v.poll_ts = c.listed_at AND v.video_id = c.video_id),
+e AS (SELECT video_id, poll_ts, unnest(comments) AS c FROM comment_pages SEMI JOIN kept USING (video_id, poll_ts)),
+shown AS (SELECT video_id, poll_ts, c.comment_id AS comment_id, min(c.text) AS content,
+                 min(c.commenter_channel_display_name) AS author, min(c.comment_publish_date) AS publish
+          FROM e WHERE c.comment_id IS NOT NULL AND c.comment_publish_date IS NOT NULL GROUP BY ALL),
+first AS (SELECT * FROM shown QUALIFY row_number() OVER (PARTITION BY video_id, comment_id ORDER BY poll_ts) = 1),
+seen AS (SELECT DISTINCT video_id, poll_ts,
+                max(publish) OVER (PARTITION BY video_id ORDER BY poll_ts RANGE BETWEEN UNBOUNDED PRECEDING
+                                   AND INTERVAL 1 MICROSECOND PRECEDING) AS before FROM shown),
+titles AS (SELECT video_id, min(title) AS video_title FROM v
+           WHERE poll_ts = (SELECT min(poll_ts) FROM v w WHERE w.video_id = v.video_id) GROUP BY video_id)
+SELECT f.video_id, f.comment_id, f.poll_ts, f.content, f.author,
+       make_timestamp(CAST(floor(f.publish) AS BIGINT) * 1000000) AS created_at, t.video_title
+FROM first f JOIN seen s USING (video_id, poll_ts) LEFT JOIN titles t ON t.video_id = f.video_id
+WHERE s.before IS NULL OR f.publish >= s.before
+"""

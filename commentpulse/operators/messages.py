@@ -33,7 +33,12 @@ def classify(messages: DataFrame) -> DataFrame:
 
 def decoded(messages: DataFrame) -> DataFrame:
     """One typed row per message that is a JSON object, keyed by its position."""
-    c = classify(messages).where(F.col("_decodable"))
+    return typed_rows(classify(messages))
+
+
+def typed_rows(classified: DataFrame) -> DataFrame:
+    """The decodable messages of :func:`classify` as typed rows."""
+    c = classified.where(F.col("_decodable"))
     created = records.parse_wire_time(F.col("_rec.created_at"))
     return c.select(
         F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
@@ -46,13 +51,23 @@ def decoded(messages: DataFrame) -> DataFrame:
 
 def label_messages(messages: DataFrame, lexicon_entries) -> DataFrame:
     """Decode and label: the rows the main job appends to the store."""
-    rows = with_lexicon_score(decoded(messages), "content", lexicon_entries)
+    return label_rows(decoded(messages), lexicon_entries)
+
+
+def label_rows(rows: DataFrame, lexicon_entries) -> DataFrame:
+    """Typed message rows with the lexicon rule's label for their content."""
+    rows = with_lexicon_score(rows, "content", lexicon_entries)
     return rows.withColumnRenamed("label", "prediction").select(*SCORED_COLUMNS)
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that are not a JSON object, with their position, fault and raw bytes."""
-    c = classify(messages).where(~F.col("_decodable"))
+    return rejected_rows(classify(messages))
+
+
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """The undecodable messages of :func:`classify` with their fault."""
+    c = classified.where(~F.col("_decodable"))
     fault = (F.when(F.col("value").isNull(), "null")
              .when(F.length("value") == 0, "empty")
              .when(~records.is_json(F.col("_text")), "not_json")
@@ -184,20 +199,15 @@ SELECT * FROM rows WHERE comment_id IS NULL
 """
 
 
-def merge_by_comment_id(store: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert scored messages: one row per comment id, the one from the latest position.
-
-    Rows without a comment id are kept one per message position.  The result
-    depends only on the set of rows merged, so merging a batch again, or in
-    any split, gives the same store.  One aggregation serves both kinds: rows
-    without an id are grouped by their position, so they never form one hot key.
-    """
-    no_id, place = F.col("comment_id").isNull(), ["msg_partition", "msg_offset"]
-    return (store.unionByName(incoming)
-            .groupBy("comment_id", *[F.when(no_id, F.col(c)).alias(f"_{c}") for c in place])
-            .agg(F.max_by(F.struct(*SCORED_COLUMNS), F.struct(*place)).alias("_r"))
-            .select([F.col(f"_r.{c}").alias(c) for c in SCORED_COLUMNS]))
-
+# The comment store after the topic was merged into it: messages replace the stored rows of their comment ids.
+STORE_MERGE_TOPIC_SQL = "WITH merged AS (" + STORE_UPSERT_SQL + """)
+SELECT comment_id, video_id, created_at, content, author, prediction, video_title, channel, created_date,
+       msg_partition, msg_offset FROM merged
+UNION ALL
+SELECT comment_id, video_id, created_at, content, author, prediction, video_title, channel, created_date, NULL, NULL
+FROM comment_index
+WHERE comment_id IS NULL OR comment_id NOT IN (SELECT comment_id FROM merged WHERE comment_id IS NOT NULL)
+"""
 
 DEDUP_WINDOW_SECONDS = 600
 # How far behind the newest messages a partition may lag and still have its copies found.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentpulse.functions.ratios import percent
+from commentpulse.operators.catalog import video_items
 from commentpulse.operators.dashboard import labelled_share
 
 
@@ -359,3 +360,47 @@ SELECT video_id, make_timestamp(b * 600 * 1000000) AS window_start, CAST(n AS BI
        n >= 20 AND n * 6 > 3.0 * before AS burst
 FROM t
 """
+
+
+COMPARED_VIDEOS = 10
+
+
+def video_launches(listings: DataFrame, comments: DataFrame) -> DataFrame:
+    """Each listed video's first 24 hours, and its place among its channel's ten latest videos until then.
+
+    Comments are matched by video and day, so a long-running video's later comments
+    are never compared with its launch.  Exact repeats of a comment row count once.
+    """
+    videos = (video_items(listings).where("published_at is not null").groupBy("video_id")
+              .agg(F.min("channel_id").alias("channel_id"), F.min("published_at").alias("published_at")))
+    ends = F.col("published_at") + F.expr("interval 24 hours")
+    days = videos.select("video_id", "published_at", ends.alias("ends"),
+                         F.explode(F.sequence(F.to_date("published_at"), F.to_date(ends))).alias("day"))
+    first_day = (comments.where("video_id is not null and created_at is not null").withColumn("day", F.to_date("created_at"))
+                 .join(days, ["video_id", "day"]).where("created_at >= published_at and created_at < ends")
+                 .select(*comments.columns).distinct())
+    counts = first_day.groupBy("video_id").agg(
+        F.count("*").alias("n_comments"), *[F.count_if(F.col("prediction") == p).alias(f"n_{p}") for p in ("positive", "negative")])
+    numbers = ["n_comments", "n_positive", "n_negative"]
+    recent = Window.partitionBy("channel_id").orderBy("published_at", "video_id").rowsBetween(1 - COMPARED_VIDEOS, 0)
+    return (videos.join(counts, "video_id", "left").na.fill(0, numbers)
+            .withColumn("compared", F.collect_list("n_comments").over(recent))
+            .select("video_id", "channel_id", "published_at", *numbers, F.size("compared").alias("n_compared"),
+                    (1 + F.size(F.filter("compared", lambda n: n > F.col("n_comments")))).alias("place")))
+
+
+VIDEO_LAUNCH_REPORT_SQL = """
+WITH items AS (SELECT channel_id, unnest(items) AS item FROM channel_listings),
+v AS (SELECT item.id.videoId AS video_id, min(channel_id) AS channel_id, min(item.snippet.publishedAt) AS published_at
+      FROM items WHERE item.id.kind = 'media#video' AND item.id.videoId IS NOT NULL AND item.snippet.publishedAt IS NOT NULL
+      GROUP BY 1),
+c AS (SELECT DISTINCT * FROM comment_index),
+n AS (SELECT v.*, count(c.created_at) AS n_comments, count(*) FILTER (WHERE c.prediction = 'positive') AS n_positive,
+             count(*) FILTER (WHERE c.prediction = 'negative') AS n_negative
+      FROM v LEFT JOIN c ON c.video_id = v.video_id AND c.created_at >= v.published_at
+                        AND c.created_at < v.published_at + INTERVAL 24 HOUR GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY published_at, video_id) AS k FROM n)
+SELECT a.video_id, a.channel_id, a.published_at, a.n_comments, a.n_positive, a.n_negative,
+       CAST(count(*) AS INTEGER) AS n_compared, CAST(1 + count(*) FILTER (WHERE b.n_comments > a.n_comments) AS INTEGER) AS place
+FROM r a JOIN r b ON b.channel_id = a.channel_id AND b.k BETWEEN a.k - 9 AND a.k GROUP BY ALL
+"""

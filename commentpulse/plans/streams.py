@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentpulse import schemas
+from commentpulse.functions.lexicon import load_lexicon
+from commentpulse.models import training as tr
 from commentpulse.models.scoring import KeywordSentimentModel, label_with_model
 from commentpulse.operators import catalog as cat
 from commentpulse.operators.messages import decoded
@@ -20,7 +22,7 @@ from commentpulse.session import work_dir
 from commentpulse.sources import store
 from commentpulse.sources.tables import read_table, stream_table
 from commentpulse.plans.poller import wire_records
-from commentpulse.streaming import keyed, panels
+from commentpulse.streaming import keyed, panels, watch
 from commentpulse.streaming.publish import start_publish
 from commentpulse.streaming.sentiment import run_until_done, start_sentiment_stream
 
@@ -82,6 +84,35 @@ def comment_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(keyed.INGEST_OUTPUT).parquet(f"{out}/emitted")
 
 
+def audience_watch_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole project as streams: find new comments on arriving pages, send them to
+    the topic, label and store each exactly once, and keep counts per video readable."""
+    out = work_dir(spark, "audience_watch_stream")
+    listings = read_table(spark, tables_dir, "channel_listings")
+    catalog = cat.refresh_catalog(read_table(spark, tables_dir, "video_catalog"), listings)
+    titles = cat.channel_titles(listings).select("channel_id", F.col("channel_title").alias("channel"))
+    run_until_done([watch.start_new_comments(
+        stream_table(spark, tables_dir, "comment_pages"), catalog.join(titles, "channel_id", "left").select("video_id", "video_title", "channel"),
+        {"folder": f"{out}/topic"}, f"{out}/pages_checkpoint")])
+    lexicon = load_lexicon(read_table(spark, tables_dir, "sentiment_lexicon"))
+    run_until_done(watch.start_labelling(spark, lexicon, f"{out}/topic", out))
+    run_until_done([watch.start_stored_reaction(spark, f"{out}/store", f"{out}/reaction", f"{out}/reaction_checkpoint")])
+    stored = store.read_appended(spark, f"{out}/store", schemas.SCORED_MESSAGES)
+    return stored.drop("video_title").join(catalog, "video_id", "left").select(
+        "video_id", "comment_id", "created_at", "created_date", "content", "author", "prediction", "video_title", "channel_id")
+
+
+def trained_model_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the four-stage text model, save it, and let the reloaded model label the topic into the store."""
+    out = work_dir(spark, "trained_model_stream")
+    model = tr.pinned_model(spark, f"{out}/checkpoints", lambda: tr.fit(
+        tr.word_vector_pipeline(), read_table(spark, tables_dir, "training_comments")))
+    run_until_done(start_sentiment_stream(
+        stream_table(spark, tables_dir, "wire_messages"), None, f"{out}/store", f"{out}/quarantine", f"{out}/checkpoints",
+        label=lambda rows: tr.score(model, rows, "content", rows.columns)))
+    return store.read_appended(spark, f"{out}/store", schemas.SCORED_MESSAGES)
+
+
 def hourly_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly comment counts over the topic that close an hour one hour of event time
     after it ends; rows later than that are dropped."""

@@ -14,9 +14,9 @@ from commentpulse import schemas
 from commentpulse.functions.lexicon import load_lexicon
 from commentpulse.operators import messages as msg
 from commentpulse.session import work_dir
-from commentpulse.sources import store
+from commentpulse.sources import buckets, store
 from commentpulse.sources.tables import read_table, stream_table
-from commentpulse.streaming.sentiment import run_until_done, start_sentiment_stream, start_store_upsert
+from commentpulse.streaming.sentiment import run_until_done, start_sentiment_stream, start_store_merge
 
 
 def _lexicon(spark: SparkSession, tables_dir: str):
@@ -51,9 +51,22 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.late_arrival_report(read_table(spark, tables_dir, "wire_messages"))
 
 
+def _merge_topic(spark: SparkSession, tables_dir: str, existing: DataFrame, job: str) -> DataFrame:
+    """Create a bucketed store from ``existing``, merge the topic into it and return the store."""
+    out = work_dir(spark, job)
+    buckets.create(existing, f"{out}/store")
+    run_until_done([start_store_merge(stream_table(spark, tables_dir, "wire_messages"), _lexicon(spark, tables_dir),
+                                      f"{out}/store", f"{out}/quarantine", f"{out}/checkpoint")])
+    return buckets.read(spark, f"{out}/store")
+
+
 def store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the labelled topic into a stored table keyed by comment id and read it back."""
-    out = work_dir(spark, "store_upsert")
-    run_until_done([start_store_upsert(stream_table(spark, tables_dir, "wire_messages"),
-                                       _lexicon(spark, tables_dir), f"{out}/store", f"{out}/checkpoint")])
-    return store.read_current(spark, f"{out}/store", schemas.SCORED_MESSAGES)
+    """Merge the labelled topic into a new store keyed by comment id and read it back."""
+    empty = spark.createDataFrame([], schemas.MERGED_STORE)
+    return _merge_topic(spark, tables_dir, empty, "store_upsert").select(*schemas.SCORED_COLUMNS)
+
+
+def store_merge_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the topic into the comment store that exists already, so that replayed and
+    resent messages update comments instead of piling up."""
+    return _merge_topic(spark, tables_dir, read_table(spark, tables_dir, "comment_index"), "store_merge_topic")

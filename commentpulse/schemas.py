@@ -37,6 +37,11 @@ PAGE_COMMENT = _struct(
 COMMENT_PAGES = _struct(
     ("video_id", S), ("poll_ts", TS), ("comments", T.ArrayType(PAGE_COMMENT, True)))
 
+# As a comment page, with the comment that each entry answers (NULL for a top-level comment).
+THREAD_PAGES = _struct(
+    ("video_id", S), ("poll_ts", TS), ("comments", T.ArrayType(_struct(
+        *[(f.name, f.dataType) for f in PAGE_COMMENT.fields], ("parent_comment_id", S)), True)))
+
 # The shape of a message-broker record as Spark's Kafka source returns it.
 TOPIC_MESSAGES = _struct(
     ("key", T.BinaryType()), ("value", T.BinaryType()), ("topic", S),
@@ -68,6 +73,9 @@ SCORED_MESSAGES = _struct(
 
 SCORED_COLUMNS = [f.name for f in SCORED_MESSAGES.fields]
 
+# A stored comment with the topic position it was last merged from (NULL for rows older than the topic).
+MERGED_STORE = T.StructType(COMMENT_STORE.fields + SCORED_MESSAGES.fields[:2])
+
 # Messages the decoder cannot use, with their position and raw bytes.
 QUARANTINE = _struct(
     ("msg_partition", T.IntegerType()), ("msg_offset", T.LongType()),
@@ -85,6 +93,7 @@ TABLES = {
     "video_catalog": VIDEO_CATALOG,
     "channel_listings": CHANNEL_LISTINGS,
     "comment_pages": COMMENT_PAGES,
+    "thread_pages": THREAD_PAGES,
     "wire_messages": TOPIC_MESSAGES,
     "comment_index": COMMENT_STORE,
     "training_comments": TRAINING_COMMENTS,

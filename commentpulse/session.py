@@ -67,6 +67,11 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, jpath = hadoop_fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file; creation is atomic on every Hadoop file system."""
     fs, jpath = hadoop_fs(spark, path)
@@ -92,6 +97,33 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def publish_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a finished folder or file to its public name; False if that name is taken.
+
+    A rename shows everything or nothing on HDFS and local disks; on an object store
+    without atomic renames, readers must tolerate a partly visible folder."""
+    fs, jsource = hadoop_fs(spark, source)
+    jtarget = spark._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(jtarget):
+        return False
+    fs.mkdirs(jtarget.getParent())
+    return bool(fs.rename(jsource, jtarget))
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole under its name, which must be free."""
+    parent, _, name = path.rpartition("/")
+    draft = f"{parent}/_{uuid.uuid4().hex}"
+    fs, jdraft = hadoop_fs(spark, draft)
+    out = fs.create(jdraft, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not publish_path(spark, draft, path):
+        raise FileExistsError(f"{name} exists already under {parent}")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy text work when the input is in
     fewer splits than the session's parallelism (a handful of small files).

@@ -8,12 +8,14 @@ landing there is a slice of the topic, read in arrival order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentpulse import schemas
 from commentpulse.functions import records
-from commentpulse.session import path_exists, use_utc
+from commentpulse.session import list_dir, publish_path, use_utc
 
 DEFAULT_TOPIC = "video-comments"
 RELAY_VERSION = "1"
@@ -53,7 +55,7 @@ def kafka_replay(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC)
 def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of topic slices (Parquet, Kafka source columns) read as a stream."""
     use_utc(spark)
-    reader = spark.readStream.schema(schemas.TOPIC_MESSAGES)
+    reader = spark.readStream.schema(schemas.TOPIC_MESSAGES).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -78,13 +80,20 @@ def publish_kafka(messages: DataFrame, servers: str, topic: str = DEFAULT_TOPIC)
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 
-def publish_folder(messages: DataFrame, folder: str) -> None:
-    """Append a batch of messages to a topic folder as one new slice, at offsets after the last one."""
-    spark, start = messages.sparkSession, 0
-    if path_exists(spark, folder):
-        last = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(folder).agg(F.max("offset")).first()[0]
-        start = 0 if last is None else last + 1
+def publish_slice(messages: DataFrame, folder: str, batch_id: int) -> None:
+    """Add a micro-batch of messages to a topic folder as one slice, at offsets after the last one.
+
+    The slice appears whole or not at all, and a batch that is run again after it was
+    published adds nothing.  Offsets grow with time and may leave gaps.  A folder has
+    one publishing stream.
+    """
+    spark, folder = messages.sparkSession, folder.rstrip("/")
+    slices = sorted(n for n in list_dir(spark, folder) if n.startswith("slice-"))
+    if any(n.startswith(f"slice-{batch_id:012d}-") for n in slices):
+        return
+    start, draft = int(slices[-1].split("-")[2]) if slices else 0, f"{folder}/_{uuid.uuid4().hex}"
     (messages.withColumn("partition", F.lit(0)).withColumn("offset", F.monotonically_increasing_id() + start)
      .withColumn("timestamp", F.current_timestamp()).withColumn("timestampType", F.lit(0))
-     .select(*schemas.TOPIC_MESSAGES.fieldNames())
-     .write.mode("append").parquet(folder))
+     .select(*schemas.TOPIC_MESSAGES.fieldNames()).write.parquet(draft))
+    last = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(draft).agg(F.max("offset")).first()[0]
+    publish_path(spark, draft, f"{folder}/slice-{batch_id:012d}-{start if last is None else last + 1}")

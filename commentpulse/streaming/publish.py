@@ -4,36 +4,28 @@ Reads a stream of wire records (for instance the poller's emitted comments,
 read back from their table as a file stream) and writes one JSON message per
 record with no key.  With ``servers`` the messages go to Kafka (at least once,
 like any Kafka producer; consumers de-duplicate on ``comment_id``); otherwise
-they land as Parquet slices in a topic folder through the file sink, which
-commits each micro-batch exactly once.
+they land in a topic folder, one slice of Parquet files for each micro-batch, exactly once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from commentpulse import schemas
-from commentpulse.sources.topic import DEFAULT_TOPIC, relay_messages
+from commentpulse.session import make_dir
+from commentpulse.sources.topic import DEFAULT_TOPIC, publish_slice, relay_messages
 
 
 def start_publish(wire: DataFrame, checkpoint: str, folder: str | None = None,
                   servers: str | None = None, topic: str = DEFAULT_TOPIC,
                   trigger: dict | None = None) -> StreamingQuery:
-    messages = relay_messages(wire, topic)
     trig = trigger or {"availableNow": True}
     if servers:
-        return (messages.select("key", "value").writeStream.format("kafka")
+        return (relay_messages(wire, topic).select("key", "value").writeStream.format("kafka")
                 .option("kafka.bootstrap.servers", servers).option("topic", topic)
                 .option("checkpointLocation", checkpoint).trigger(**trig).start())
     if folder is None:
         raise ValueError("give a topic folder or Kafka servers")
-    slices = (messages.withColumn("partition", F.lit(0))
-              # A message's place is a hash of its payload: a batch written again keeps its places.
-              .withColumn("offset", F.shiftrightunsigned(F.xxhash64("value"), 1))
-              .withColumn("timestamp", F.current_timestamp())
-              .withColumn("timestampType", F.lit(0))
-              .select(*schemas.TOPIC_MESSAGES.fieldNames()))
-    return (slices.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(**trig).start(folder))
+    make_dir(wire.sparkSession, folder)
+    return (wire.writeStream.foreachBatch(lambda batch, batch_id: publish_slice(relay_messages(batch, topic), folder, batch_id))
+            .option("checkpointLocation", checkpoint).trigger(**trig).start())

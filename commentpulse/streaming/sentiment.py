@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from commentpulse import schemas
-from commentpulse.operators.messages import decoded, label_messages, merge_by_comment_id, quarantine
-from commentpulse.sources.store import ensure_table, read_current, replace_table
+from commentpulse.operators.messages import classify, decoded, label_messages, label_rows, quarantine, rejected_rows, typed_rows
+from commentpulse.sources import buckets
+from commentpulse.sources.store import ensure_table, write_batch
 
 
 def _trigger(writer, trigger: dict | None):
@@ -61,19 +62,23 @@ def start_sentiment_stream(messages: DataFrame, lexicon_entries, store_path: str
     return [store_q, quarantine_q]
 
 
-def start_store_upsert(messages: DataFrame, lexicon_entries, store_path: str, checkpoint_dir: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Merge every micro-batch of labelled messages into the stored table by comment id.
+def start_store_merge(messages: DataFrame, lexicon_entries, store_path: str, quarantine_path: str,
+                      checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge every micro-batch of labelled messages into a bucketed store by comment id.
 
-    A merge writes the store's next version whole.  It depends only on the rows
-    merged, so a retried batch, or a replay cut into other batches, leaves the
-    same rows.
+    The store must exist (``buckets.create``).  A batch is decoded once for the store
+    and the quarantine, and rewrites only the buckets that its comments fall into.  A
+    batch that is run again after a failure leaves the same rows.
     """
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        current = read_current(batch.sparkSession, store_path, schemas.SCORED_MESSAGES)
-        replace_table(merge_by_comment_id(current, batch), store_path)
-
-    return _trigger(label_messages(messages, lexicon_entries).writeStream.foreachBatch(merge)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        classified = classify(batch).persist()
+        try:
+            buckets.merge(label_rows(typed_rows(classified), lexicon_entries), store_path)
+            write_batch(rejected_rows(classified), quarantine_path, batch_id)
+        finally:
+            classified.unpersist()
+
+    return _trigger(messages.writeStream.foreachBatch(merge)
                     .option("checkpointLocation", checkpoint_dir), trigger).start()
 
 

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from commentpulse import schemas
+from commentpulse.functions.lexicon import load_lexicon
 from commentpulse.operators import messages as msg
 from commentpulse.plans import topic
+from commentpulse.sources import buckets
+from commentpulse.sources.store import read_batches
+from commentpulse.sources.tables import read_table
+from commentpulse.sources.topic import folder_stream
+from commentpulse.streaming.sentiment import run_until_done, start_store_merge
 from conftest import assert_same, duck, spark_rows
 
 SCORED_COLS = schemas.SCORED_COLUMNS
@@ -34,28 +42,50 @@ def test_reports_match_sql(spark, request, which):
     assert_same(topic.late_arrival_report(spark, tables), con, msg.LATE_ARRIVAL_REPORT_SQL)
 
 
-def test_upsert_matches_sql_and_is_idempotent(spark, odd_dir):
-    merged = topic.store_upsert(spark, odd_dir).select(*SCORED_COLS)
-    assert_same(merged, duck(odd_dir), msg.STORE_UPSERT_SQL)
-    again = msg.merge_by_comment_id(merged, merged.limit(50))
-    assert spark_rows(again.select(*SCORED_COLS)) == spark_rows(merged)
+def test_upsert_matches_sql(spark, odd_dir):
+    assert_same(topic.store_upsert(spark, odd_dir), duck(odd_dir), msg.STORE_UPSERT_SQL)
+
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_merge_into_the_existing_store_matches_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same(topic.store_merge_topic(spark, tables), duck(tables), msg.STORE_MERGE_TOPIC_SQL)
 
-def test_upsert_into_existing_store_survives_replay(spark, odd_dir, tmp_path):
-    from commentpulse.functions.lexicon import load_lexicon
-    from commentpulse.sources import store
-    from commentpulse.sources.tables import read_table
-    from commentpulse.sources.topic import folder_stream
-    from commentpulse.streaming.sentiment import run_until_done, start_store_upsert
 
-    lexicon = load_lexicon(read_table(spark, odd_dir, "sentiment_lexicon"))
+def test_merge_survives_replays_in_other_batches(spark, odd_dir, tmp_path):
+    lexicon, store = load_lexicon(read_table(spark, odd_dir, "sentiment_lexicon")), str(tmp_path / "store")
     read_table(spark, odd_dir, "wire_messages").repartition(3).write.parquet(str(tmp_path / "topic"))
-    # The second run replays the whole topic, in other batches, into the same store.
+    buckets.create(read_table(spark, odd_dir, "comment_index"), store, buckets=3)
     for run, files in (("first", 1), ("replay", 2)):
-        run_until_done([start_store_upsert(folder_stream(spark, str(tmp_path / "topic"), max_files_per_trigger=files),
-                                           lexicon, str(tmp_path / "store"), str(tmp_path / run))])
-        merged = store.read_current(spark, str(tmp_path / "store"), schemas.SCORED_MESSAGES)
-        assert_same(merged.select(*SCORED_COLS), duck(odd_dir), msg.STORE_UPSERT_SQL)
+        run_until_done([start_store_merge(folder_stream(spark, str(tmp_path / "topic"), max_files_per_trigger=files),
+                                          lexicon, store, str(tmp_path / f"{run}-quarantine"), str(tmp_path / run))])
+        assert_same(buckets.read(spark, store), duck(odd_dir), msg.STORE_MERGE_TOPIC_SQL)
+        rejected = read_batches(spark, str(tmp_path / f"{run}-quarantine"), schemas.QUARANTINE)
+        assert rejected.count() == msg.quarantine(read_table(spark, odd_dir, "wire_messages")).count()
+
+
+def _stored(comment_id, day, content, place=(None, None)):
+    when = dt.datetime(2026, 3, day, 12)
+    return comment_id, "v", when, content, "ann", "neutral", "title", "channel", when.date(), *place
+
+
+def test_a_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
+    path = str(tmp_path / "store")
+    old = [_stored(f"c{i}", 2, "old") for i in range(40)] + [_stored("c1", 2, "old"), _stored(None, 2, "legacy"), _stored(None, 2, "legacy")]
+    buckets.create(spark.createDataFrame(old, schemas.MERGED_STORE), path, buckets=8)
+    before = buckets.manifest(spark, path)
+    news = spark.createDataFrame([_stored("c1", 5, "newer", (0, 7)), _stored("c1", 4, "older", (0, 3))], schemas.MERGED_STORE)
+    touched = buckets.merge(news, path)
+    after = buckets.manifest(spark, path)
+    assert len(touched) == 1 and {b for b in after if after[b] != before[b]} == touched
+    for _ in range(2):
+        rows = buckets.read(spark, path).collect()
+        assert len(rows) == 42  # both rows of c1 gave way to one, on another day; repeated legacy rows stay
+        assert [(r.content, r.created_date, r.msg_offset) for r in rows if r.comment_id == "c1"] == [("newer", dt.date(2026, 3, 5), 7)]
+        buckets.merge(news.where("msg_offset = 3"), path)  # an older message again changes nothing
+    assert buckets.merge(news.limit(0), path) == set()
+    with pytest.raises(ValueError):
+        buckets.create(news, path)
 
 
 def _messages(spark, payloads):
