@@ -35,7 +35,12 @@ UNDECODABLE = FAULTS[:4]
 
 def payload_text(value: Column) -> Column:
     """Message bytes as UTF-8 text (invalid bytes become U+FFFD)."""
-    return value.cast("string")
+    return F.make_valid_utf8(value.cast("string"))
+
+
+def is_text(value: Column) -> Column:
+    """True when the bytes are valid UTF-8."""
+    return F.is_valid_utf8(value.cast("string"))
 
 
 def is_json(text: Column) -> Column:
@@ -70,7 +75,7 @@ def fault(value: Column, text: Column, record: Column) -> Column:
     keys = F.json_object_keys(text)
     return (F.when(value.isNull(), "null")
             .when(F.length(value) == 0, "empty")
-            .when(~is_json(text), "not_json")
+            .when(~is_text(value) | ~is_json(text), "not_json")
             .when(~is_object(text, record), "not_object")
             .when(~F.coalesce(F.array_contains(keys, "content"), F.lit(False)), "no_content")
             .when(parse_wire_time(record["created_at"]).isNull(), "bad_time")

@@ -28,7 +28,7 @@ def classify(messages: DataFrame) -> DataFrame:
     return (messages.withColumn("_text", text)
             .withColumn("_rec", records.decode_record(F.col("_text")))
             .withColumn("_decodable", F.col("value").isNotNull() & (F.length("value") > 0)
-                        & records.is_object(F.col("_text"), F.col("_rec"))))
+                        & records.is_text(F.col("value")) & records.is_object(F.col("_text"), F.col("_rec"))))
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
     c = classified.where(~F.col("_decodable"))
     fault = (F.when(F.col("value").isNull(), "null")
              .when(F.length("value") == 0, "empty")
-             .when(~records.is_json(F.col("_text")), "not_json")
+             .when(~records.is_text(F.col("value")) | ~records.is_json(F.col("_text")), "not_json")
              .otherwise("not_object"))
     return c.select(F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
                     "timestamp", fault.alias("fault"), "value")
@@ -211,7 +211,7 @@ WHERE comment_id IS NULL OR comment_id NOT IN (SELECT comment_id FROM merged WHE
 
 DEDUP_WINDOW_SECONDS = 600
 # How far behind the newest messages a partition may lag and still have its copies found.
-DEDUP_LAG_SECONDS = 86_400
+DEDUP_LAG_SECONDS = 600
 
 DEDUP_OUTPUT = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -299,20 +299,22 @@ DEDUP_STATE = "hashes array<string>, kept_us array<bigint>"  # a hash stands onc
 def dedup_state_step(key, batches: Iterator[pd.DataFrame], state):
     """Streaming step for one hash bucket.
 
-    The state holds, for each payload of the bucket, the times of all copies kept
-    within the last day of event time; older times are dropped when the bucket
-    gets messages, so the state stays bounded by a day of traffic.
+    The state holds, for each payload of the bucket, the times of its kept copies.  A time
+    goes once the bucket's newest message is further ahead than the window and the lag
+    together, so the state stays bounded by some minutes of traffic.
     """
     kept: dict[str, list[int]] = {}
     if state.exists:
         for h, t in zip(*state.get):
             kept.setdefault(h, []).append(t)
+    newest = max((times[-1] for times in kept.values()), default=0)
     frames = list(batches)
     out = None
     if frames:
         pdf = _ordered(pd.concat(frames))
         out = pdf[keep_copies(pdf, kept)][["partition", "offset", "timestamp", "value"]]
-    horizon_us = max((times[-1] for times in kept.values()), default=0) - DEDUP_LAG_SECONDS * 1_000_000
+        newest = max(newest, int(pdf["_us"].iloc[-1]))
+    horizon_us = newest - (DEDUP_WINDOW_SECONDS + DEDUP_LAG_SECONDS) * 1_000_000
     held = [(h, int(t)) for h, times in kept.items() for t in times if t >= horizon_us]
     if held:
         state.update(tuple(list(x) for x in zip(*held)))

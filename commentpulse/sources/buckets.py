@@ -30,6 +30,7 @@ from commentpulse.sources.store import ensure_table
 PLACE = ["msg_partition", "msg_offset"]
 ROW = schemas.MERGED_STORE
 COLUMNS = ROW.fieldNames()
+ROWS_PER_BUCKET = 5_000_000
 
 
 def bucket_of(buckets: int) -> Column:
@@ -66,16 +67,18 @@ def _write(rows: DataFrame, path: str, buckets: int) -> tuple[str, set[int]]:
     return folder, {int(n.split("=")[1]) for n in names if n.startswith("bucket=")}
 
 
-def create(rows: DataFrame, path: str, buckets: int = 8) -> None:
+def create(rows: DataFrame, path: str, buckets: int | None = None) -> None:
     """Write an existing comment store as the table's first version.
 
-    More buckets make a small merge cheaper and files smaller: choose them so that a
-    bucket's day holds a few hundred megabytes.
+    More buckets make a small merge cheaper, but leave more and smaller files, one per
+    bucket and day.  The default is a bucket for every five million rows; give a number
+    for a table that starts small and will grow.
     """
     path = path.rstrip("/")
     ensure_table(rows.sparkSession, path, ROW)
     if _versions(rows.sparkSession, path):
         raise ValueError(f"there is a table at {path} already")
+    buckets = buckets or 1 + rows.count() // ROWS_PER_BUCKET
     missing = [F.lit(None).cast(ROW[c].dataType).alias(c) for c in COLUMNS if c not in rows.columns]
     folder, filled = _write(rows.select("*", *missing), path, buckets)
     _publish(rows.sparkSession, path, {b: folder if b in filled else None for b in range(buckets)})

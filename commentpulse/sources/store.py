@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -106,6 +107,7 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType | str) ->
 
 
 BATCH_PREFIX = "batch="
+BASE_PREFIX = "base="  # the sum of all batches up to the one it names
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
@@ -124,17 +126,40 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """One committed folder per batch id, in batch order."""
+    """The folders that together hold every committed batch once: the latest folded
+    base, if any, and one folder for each batch after it."""
     root = root.rstrip("/")
+    names = sorted(list_dir(spark, root))
+    base = next((n for n in reversed(names) if n.startswith(BASE_PREFIX) and path_exists(spark, f"{root}/{n}/{COMMITTED}")), None)
+    folded = base[len(BASE_PREFIX):].split("-")[0] if base else ""
     chosen: dict[str, str] = {}
-    for name in sorted(n for n in list_dir(spark, root) if n.startswith(BATCH_PREFIX)):
+    for name in names:
         batch = name[len(BATCH_PREFIX):].split("-")[0]
-        if batch not in chosen and path_exists(spark, f"{root}/{name}/{COMMITTED}"):
+        if (name.startswith(BATCH_PREFIX) and batch > folded and batch not in chosen
+                and path_exists(spark, f"{root}/{name}/{COMMITTED}")):
             chosen[batch] = f"{root}/{name}"
-    return [chosen[b] for b in sorted(chosen)]
+    return ([f"{root}/{base}"] if base else []) + [chosen[b] for b in sorted(chosen)]
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def fold_batches(spark: SparkSession, root: str, schema: T.StructType | str, fold: Callable[[DataFrame], DataFrame],
+                 every: int = 20) -> bool:
+    """Once ``every`` batches have gathered since the last fold, write them and the base as one new base.
+
+    ``fold`` sums partial results up and keeps their schema.  Readers open at most ``every``
+    batches and a base, however many batches there have been; a reader that has chosen
+    its folders is not disturbed, since no folder is changed or removed.
+    """
+    folders = committed_batches(spark, root)
+    if len(folders) <= every:
+        return False
+    last = folders[-1].rpartition("/")[2][len(BATCH_PREFIX):].split("-")[0]
+    folder = f"{root.rstrip('/')}/{BASE_PREFIX}{last}-{uuid.uuid4().hex[:8]}"
+    fold(spark.read.schema(as_struct(spark, schema)).parquet(*folders)).write.parquet(folder)
+    touch(spark, f"{folder}/{COMMITTED}")
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """All committed micro-batch outputs under ``root`` as one table."""
     folders = committed_batches(spark, root)
     if not folders:

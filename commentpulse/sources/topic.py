@@ -61,6 +61,12 @@ def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages of a topic folder as a batch."""
+    use_utc(spark)
+    return spark.read.schema(schemas.TOPIC_MESSAGES).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def relay_messages(wire: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Wire records as topic messages: no key, JSON value with the relay's ``@version``.
 

@@ -72,8 +72,8 @@ def start_message_dedup(messages: DataFrame, out: str, checkpoint: str,
     """Keep one copy of a payload per ten minutes of event time; NULL payloads all pass.
 
     Payloads are grouped into hash buckets; each bucket's state remembers the
-    payloads it kept in the last day of event time, so a partition that lags
-    behind the others loses no first copy and gains no second one.
+    payloads it kept in the last twenty minutes of event time, so a partition that
+    lags behind the others by up to ten loses no first copy and gains no second one.
     """
     ship_package(messages.sparkSession)
     rows = hashed_payloads(messages.withWatermark("timestamp", "10 minutes"))

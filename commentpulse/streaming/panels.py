@@ -4,7 +4,9 @@ Word and author counts have unbounded keys, so they are not kept as streaming
 state.  Each micro-batch instead writes its own partial counts (one committed
 folder per batch id) and a panel is the sum of all committed partials when it
 is read: the stream holds no state, retries never double count, and panels
-can be read at any moment while the stream runs.  Hourly counts per label
+can be read at any moment while the stream runs.  From time to time the writer
+folds all partials into one base, so reading costs the same however long the
+stream has run.  Hourly counts per label
 have a small key space (hours x labels) and use Spark's own stateful
 aggregation instead.
 """
@@ -27,28 +29,34 @@ TOP_K = 20
 
 
 def panel_partials(rows: DataFrame) -> DataFrame:
-    """One batch's counts for the four panels, in long form (panel, item, n)."""
-    def counted(panel: str, item, where=None) -> DataFrame:
-        src = rows if where is None else rows.where(where)
-        return (src.groupBy(item.alias("item")).agg(F.count(F.lit(1)).alias("n"))
-                .select(F.lit(panel).alias("panel"), "item", "n"))
-
+    """One batch's counts for the four panels, in long form (panel, item, n), from one pass over its rows."""
     hour = F.date_format(F.date_trunc("hour", "created_at"), "yyyy-MM-dd HH:00")
-    words = (rows.where(F.col("content").isNotNull())
-             .select(F.explode(F.array_distinct(text_terms(F.col("content")))).alias("item"))
-             .groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit("word").alias("panel"), "item", "n"))
-    return (counted("sentiment", F.col("prediction"), F.col("prediction").isNotNull())
-            .unionByName(counted("hour", hour, F.col("created_at").isNotNull()))
-            .unionByName(words)
-            .unionByName(counted("author", F.col("author"), F.col("author").isNotNull())))
+    words = F.coalesce(F.array_distinct(text_terms(F.col("content"))), F.array().cast("array<string>"))
+
+    def entries(panel: str, items):
+        return F.transform(items, lambda item: F.struct(F.lit(panel).alias("panel"), item.alias("item")))
+
+    counted = F.concat(*[entries(panel, items) for panel, items in (
+        ("sentiment", F.array("prediction")), ("hour", F.array(hour)), ("author", F.array("author")), ("word", words))])
+    return (rows.select(F.explode(counted).alias("e")).select("e.*").where("item is not null")
+            .groupBy("panel", "item").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _totals(partials: DataFrame) -> DataFrame:
+    """Sum partial counts over all their other columns."""
+    return partials.groupBy(*[c for c in partials.columns if c != "n"]).agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def _write_partials(partials: DataFrame, out: str, batch_id: int) -> None:
+    store.write_batch(partials, out, batch_id)
+    store.fold_batches(partials.sparkSession, out, partials.schema, _totals)
 
 
 def start_live_dashboard(comments: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch's panel partials under ``out``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(panel_partials(batch), out, batch_id)
+        _write_partials(panel_partials(batch), out, batch_id)
 
     return (comments.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
@@ -57,8 +65,7 @@ def start_live_dashboard(comments: DataFrame, out: str, checkpoint: str,
 
 def read_live_dashboard(spark: SparkSession, out: str, k: int = TOP_K) -> DataFrame:
     """The four panels from all committed partials: shares, hours, top words, top authors."""
-    totals = (store.read_batches(spark, out, PARTIAL_SCHEMA)
-              .groupBy("panel", "item").agg(F.sum("n").cast("bigint").alias("n")))
+    totals = _totals(store.read_batches(spark, out, PARTIAL_SCHEMA))
     senti = totals.where(F.col("panel") == "sentiment")
     senti = senti.select("panel", "item", "n",
                          share(F.col("n"), F.sum("n").over(Window.partitionBy())).alias("share"))
@@ -103,7 +110,7 @@ def start_live_reaction(comments: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch's per-video label counts under ``out``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(reaction_partials(batch), out, batch_id)
+        _write_partials(reaction_partials(batch), out, batch_id)
 
     return (comments.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
@@ -112,8 +119,7 @@ def start_live_reaction(comments: DataFrame, out: str, checkpoint: str,
 
 def read_live_reaction(spark: SparkSession, out: str) -> DataFrame:
     """Per (channel, video, label): the summed count and its share of the video's rows."""
-    totals = (store.read_batches(spark, out, REACTION_SCHEMA)
-              .groupBy("channel", "video_id", "prediction").agg(F.sum("n").cast("bigint").alias("n")))
+    totals = _totals(store.read_batches(spark, out, REACTION_SCHEMA))
     video_total = F.sum("n").over(Window.partitionBy("channel", "video_id"))
     return totals.select("channel", "video_id", "prediction", "n",
                          percent(F.col("n"), video_total).alias("pct"))

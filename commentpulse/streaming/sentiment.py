@@ -72,10 +72,12 @@ def start_store_merge(messages: DataFrame, lexicon_entries, store_path: str, qua
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         classified = classify(batch).persist()
+        labelled = label_rows(typed_rows(classified), lexicon_entries).persist()
         try:
-            buckets.merge(label_rows(typed_rows(classified), lexicon_entries), store_path)
+            buckets.merge(labelled, store_path)
             write_batch(rejected_rows(classified), quarantine_path, batch_id)
         finally:
+            labelled.unpersist()
             classified.unpersist()
 
     return _trigger(messages.writeStream.foreachBatch(merge)

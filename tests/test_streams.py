@@ -14,7 +14,9 @@ from commentpulse.operators import catalog as cat
 from commentpulse.operators import dashboard, incremental
 from commentpulse.operators.messages import drop_relay_copies, keep_copies
 from commentpulse.plans import streams
+from commentpulse.sources import store
 from commentpulse.sources.tables import read_table
+from commentpulse.sources.topic import read_folder
 from commentpulse.streaming import keyed, panels
 from commentpulse.streaming.sentiment import run_until_done
 from conftest import assert_same, duck
@@ -119,7 +121,7 @@ def test_watermarked_hours_are_final_counts(spark, small_dir):
 def test_ingest_stream_publishes_each_emitted_comment(spark, odd_dir):
     emitted = streams.comment_ingest_stream(spark, odd_dir)
     root = emitted.inputFiles()[0].split("/emitted/")[0]
-    topic_rows = spark.read.schema(schemas.TOPIC_MESSAGES).parquet(f"{root}/topic")
+    topic_rows = read_folder(spark, f"{root}/topic")
     parsed = topic_rows.select(F.from_json(F.col("value").cast("string"),
                                            "comment_id string, video_id string, `@version` string").alias("r"),
                                "key")
@@ -199,3 +201,42 @@ def test_dedup_state_carries_across_batches(spark):
     kept = sorted(r["offset"] for r in
                   spark.read.schema(keyed.DEDUP_OUTPUT).parquet(f"{tmp}/out/kept").collect())
     assert kept == [0, 11]
+
+
+def test_payloads_with_invalid_bytes_pass_the_dedup(spark, tmp_path):
+    at = dt.datetime(2026, 3, 2, 10)
+    rows = [(None, value, "t", 0, i, at + dt.timedelta(minutes=i), 0) for i, value in enumerate([b"caf\xe9", b"caf\xe9", b"\xff{}"])]
+    spark.createDataFrame(rows, schemas.TOPIC_MESSAGES).write.parquet(str(tmp_path / "wire_messages.parquet"))
+    for kept in (streams.stream_message_dedup(spark, str(tmp_path)),
+                 drop_relay_copies(read_table(spark, str(tmp_path), "wire_messages"))):
+        assert sorted((r["offset"], r["value"]) for r in kept.collect()) == [(0, "caf\ufffd"), (2, "\ufffd{}")]
+
+
+def test_dedup_state_expires():
+    from types import SimpleNamespace
+
+    from commentpulse.operators.messages import dedup_state_step
+
+    state = SimpleNamespace(exists=False)
+
+    def update(value):
+        state.exists, state.get = True, value
+
+    state.update = update
+    for minute, held in ((0, 1), (15, 2), (21, 2), (60, 1)):
+        batch = pd.DataFrame({"partition": [0], "offset": [minute], "value": ["x"], "_h": [f"h{minute}"],
+                              "timestamp": [pd.Timestamp(2026, 3, 2) + pd.Timedelta(minutes=minute)]})
+        assert len(list(dedup_state_step((0,), iter([batch]), state))) == 1
+        assert len(state.get[0]) == held
+
+
+def test_panels_are_folded_and_stay_right(spark, tmp_path):
+    root, schema = str(tmp_path / "partials"), panels.PARTIAL_SCHEMA
+    for batch_id in range(12):
+        counts = spark.createDataFrame([("word", f"w{batch_id % 3}", 1)], schema)
+        store.write_batch(counts, root, batch_id)
+        store.write_batch(counts, root, batch_id)  # a retried batch
+        store.fold_batches(spark, root, schema, panels._totals, every=4)
+        assert len(store.committed_batches(spark, root)) <= 5
+        assert store.read_batches(spark, root, schema).agg(F.sum("n")).first()[0] == batch_id + 1
+    assert {r["item"]: r["n"] for r in panels.read_live_dashboard(spark, root).collect()} == {"w0": 4, "w1": 4, "w2": 4}

@@ -15,6 +15,7 @@ from commentpulse.operators.catalog import refresh_catalog
 from commentpulse.plans import streams
 from commentpulse.sources import store
 from commentpulse.sources.tables import read_table
+from commentpulse.sources.topic import read_folder
 from commentpulse.streaming import panels, watch
 from commentpulse.streaming.sentiment import run_until_done
 from conftest import spark_rows
@@ -74,7 +75,7 @@ def test_one_poll_in_several_batches_and_failed_polls(spark, tmp_path):
         arrived = spark.readStream.schema(schemas.COMMENT_PAGES).option("recursiveFileLookup", "true").parquet(str(tmp_path / "pages"))
         run_until_done([watch.start_new_comments(arrived, spark.createDataFrame([], VIDEOS), {"folder": str(tmp_path / "topic")},
                                                  str(tmp_path / "found"))])
-    messages = spark.read.option("recursiveFileLookup", "true").schema(schemas.TOPIC_MESSAGES).parquet(str(tmp_path / "topic"))
+    messages = read_folder(spark, str(tmp_path / "topic"))
     ids = [r[0] for r in messages.orderBy("offset").select(F.get_json_object(F.col("value").cast("string"), "$.comment_id")).collect()]
     assert (sorted(ids[:2]), sorted(ids[2:4]), ids[4:]) == (["a", "b"], ["c", "d"], ["e", "g"])
 
