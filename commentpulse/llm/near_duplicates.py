@@ -8,8 +8,10 @@ at whatever depth its region needs: two values where texts are sparse, all six
 within a large group of near copies.  Each set has a fixed number of neighbours, so
 candidates grow with the documents and never with the square of a group.
 Texts that share a long template fill long runs of equal labels, where a partner may
-lie beyond the neighbours; such texts also meet over the shingles that few of them hold.
-Candidates are confirmed on the full sets.
+lie beyond the neighbours; such texts also meet those next to them among the holders
+of each of their shingles.
+Candidates are confirmed on the full sets: first with one central member of each
+chain of nearest neighbours, then wherever that leaves a candidate pair apart.
 """
 
 from __future__ import annotations
@@ -29,10 +31,9 @@ from commentpulse.llm.wordhash import hash_words, random_odds, shingle_sets
 SIMILARITY = 75  # percent
 _TREES, _DEPTH, _BITS, _SKETCH = 20, 6, 10, 64
 _NEIGHBOURS = 5
-_RARE = 6  # texts that may hold a shingle over which they all meet
 _LEAST_ESTIMATE = 0.53  # four standard deviations of a 64-value estimate below the threshold
 _FACTORS = random_odds(_TREES * _DEPTH, 11)[:, None]
-_ROW = "a long, b long, estimate float, tree int, label long, sketch binary"
+_ROW = "a long, b long, estimate float, nearest boolean, tree int, label long, sketch binary"
 
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
@@ -63,8 +64,9 @@ def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _neighbour_pairs(batches: Iterator[pa.RecordBatch], edges: bool = True) -> Iterator[pa.RecordBatch]:
     """Pairs of rows close to each other in a sorted partition, and with ``edges`` its
-    first and last rows (b null), whose other neighbours lie in the next partitions."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("estimate", pa.float32()), ("tree", pa.int32()),
+    first and last rows (b null), whose other neighbours lie in the next partitions.
+    ``nearest`` marks each row's pair with the closest similar row before it."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("estimate", pa.float32()), ("nearest", pa.bool_()), ("tree", pa.int32()),
                         ("label", pa.int64()), ("sketch", pa.binary())])
     carried, first = None, True
     for batch in batches:
@@ -78,6 +80,7 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch], edges: bool = True) -> I
         known = 0 if carried is None else len(carried)
         tree, label, ids = (table[c].to_numpy() for c in ("tree", "label", "a"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, _SKETCH)
+        matched = np.zeros(len(ids), bool)
         for step in range(1, _NEIGHBOURS + 1):
             second = np.arange(max(known, step), len(ids))
             one = second - step
@@ -85,9 +88,11 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch], edges: bool = True) -> I
             one, second = one[near], second[near]
             estimate = (sketch[one] == sketch[second]).mean(axis=1) if len(one) else np.zeros(0)
             good = (estimate >= _LEAST_ESTIMATE) & (ids[one] != ids[second])
+            nearest = ~matched[second[good]]
+            matched[second[good]] = True
             one, second, estimate = ids[one[good]], ids[second[good]], estimate[good]
             none = pa.nulls(len(one))
-            yield pa.record_batch([np.minimum(one, second), np.maximum(one, second), estimate.astype(np.float32),
+            yield pa.record_batch([np.minimum(one, second), np.maximum(one, second), estimate.astype(np.float32), nearest,
                                    none.cast(pa.int32()), none.cast(pa.int64()), none.cast(pa.binary())], schema=schema)
         carried = table.slice(max(0, len(table) - _NEIGHBOURS))
     if carried is not None and edges:
@@ -98,12 +103,12 @@ def _edge_rows(table: pa.Table, schema: pa.Schema) -> pa.RecordBatch:
     table = table.combine_chunks()
     column = {c: pa.concat_arrays(table[c].chunks) for c in ("a", "tree", "label", "sketch")}
     none = pa.nulls(len(table))
-    return pa.record_batch([column["a"], none.cast(pa.int64()), none.cast(pa.float32()), column["tree"],
+    return pa.record_batch([column["a"], none.cast(pa.int64()), none.cast(pa.float32()), none.cast(pa.bool_()), column["tree"],
                             column["label"], column["sketch"]], schema=schema)
 
 
 def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a < b, estimate) of neighbours in any tree; ``signed`` has a, labels and sketch."""
+    """Pairs (a < b, estimate, nearest) of neighbours in any tree; ``signed`` has a, labels and sketch."""
     order = ["tree", "label", "a"]
     rows = signed.select("a", "sketch", F.posexplode("labels").alias("tree", "label"))
     found = settle(rows.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -112,24 +117,24 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     across = (found.where("b is null").select(*order, "sketch").distinct().coalesce(1).sortWithinPartitions(*order)
               .mapInArrow(lambda rows: _neighbour_pairs(rows, edges=False), _ROW))
     return (found.where("b is not null").unionByName(across)
-            .groupBy("a", "b").agg(F.max("estimate").alias("estimate")))
+            .groupBy("a", "b").agg(F.max("estimate").alias("estimate"), F.max("nearest").alias("nearest")))
 
 
 def _meet(group: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of texts that share a rare shingle of one hash range."""
+    """Pairs of texts next to each other among the holders of any shingle of one hash range."""
     shingles, ids = (np.frombuffer(b"".join(group[c]), t) for c, t in (("shingles", np.uint64), ("ids", np.int64)))
     order = np.lexsort((ids, shingles))
-    _, at, sizes = np.unique(shingles[order], return_inverse=True, return_counts=True)
-    few = (sizes[at] > 1) & (sizes[at] <= _RARE)
-    at, ids = at[few], ids[order][few]
-    found = [np.stack([ids[:-step], ids[step:]])[:, at[step:] == at[:-step]] for step in range(1, min(_RARE, len(ids)))]
-    a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+    shingles, ids, found = shingles[order], ids[order], [np.zeros((0, 2), np.int64)]
+    for step in range(1, min(_NEIGHBOURS + 1, len(ids))):
+        same = shingles[step:] == shingles[:-step]
+        found.append(np.unique(np.stack([ids[:-step][same], ids[step:][same]], axis=1), axis=0))
+    a, b = np.concatenate(found).T
     return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
 
 def crowded_pairs(documents: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs (a < b, estimate) of texts from runs of equal labels longer than the
-    neighbourhood that share a shingle held by at most ``_RARE`` such texts."""
+    neighbourhood that are next to each other among such texts with a shingle."""
     rows = signed.select("a", "n_shingles", F.posexplode("labels").alias("tree", "label"))
     runs = rows.groupBy("tree", "label").count().where(F.col("count") > _NEIGHBOURS + 1)
     crowded = settle(rows.join(runs, ["tree", "label"], "left_semi").select("a", "n_shingles").distinct(), "crowded")
@@ -195,22 +200,27 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     key = ["n_shingles", "set_a", "set_b"]
     distinct = settle(signed.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("a"), F.first("labels").alias("labels"), F.first("sketch").alias("sketch")), "distinct")
-    pairs = settle(candidate_pairs(distinct).unionByName(crowded_pairs(documents, distinct))
-                   .groupBy("a", "b").agg(F.max("estimate").alias("estimate")), "pairs")
+    pairs = settle(candidate_pairs(distinct).unionByName(crowded_pairs(documents, distinct).withColumn("nearest", F.lit(False)))
+                   .groupBy("a", "b").agg(F.max("estimate").alias("estimate"), F.max("nearest").alias("nearest")), "pairs")
+    # A group of near copies is mostly joined through one central member.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), "estimate")
-    members = ends.groupBy("node").agg(F.sum("estimate").alias("weight")).join(components(pairs), "node")
+    chains = components(pairs.where("nearest").select("a", "b"))
+    members = (ends.groupBy("node").agg(F.sum("estimate").alias("weight")).join(chains, "node", "left")
+               .withColumn("component", F.coalesce("component", "node")))
     hubs = members.groupBy("component").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
     members = settle(members.join(hubs, "component").select("node", "hub"), "members")
 
     sets = settle(map_batches(documents.select("doc_id", "text").join(
         members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), _pack_sets, "id long, shingles binary"), "sets")
-    # A group of near copies is mostly joined through one central member; what that
-    # member doesn't confirm is checked against all of its own candidates.
     central = settle(_confirm(members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), sets), "central")
-    open_nodes = central.where("not linked").select("a")
-    rest = (pairs.join(open_nodes, "a", "left_semi").select("a", "b").unionByName(
-        pairs.join(open_nodes.select(F.col("a").alias("b")), "b", "left_semi").select("a", "b")).distinct())
-    links = central.unionByName(_confirm(rest, sets)).where("linked").select("a", "b")
+    central = central.where("linked").select("a", "b")
+    # Who is linked to a central member is in its group; pairs within a group need no further look.
+    group = members.join(central.select(F.col("a").alias("node"), F.lit(True).alias("in")), "node", "left").select(
+        "node", F.when(F.col("in"), F.col("hub")).otherwise(F.col("node")).alias("group"))
+    rest = (pairs.select("a", "b").join(group.select(F.col("node").alias("a"), F.col("group").alias("group_a")), "a")
+            .join(group.select(F.col("node").alias("b"), F.col("group").alias("group_b")), "b")
+            .where("group_a <> group_b").select("a", "b"))
+    links = central.unionByName(_confirm(rest, sets).where("linked").select("a", "b"))
     groups = components(links).select(F.col("node").alias("a"), "component")
     found = distinct.select(*key, "a").join(groups, "a", "left").select(*key, F.coalesce("component", "a").alias("group_id"))
     component = F.coalesce("group_id", "doc_id")

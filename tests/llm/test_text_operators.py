@@ -54,6 +54,18 @@ def test_near_duplicates_match_brute_force(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def _clusters(n: int, size: int = 8) -> list[str]:
+    """Texts made up of a long common template, words of their cluster and words of their own:
+    similar by about 0.80 within a cluster and 0.70 across."""
+    template = [f"t{i}" for i in range(165)]
+    return [" ".join([*template, *(f"c{at // size}w{i}" for i in range(16)), *(f"own{at}w{i}" for i in range(17))]) for at in range(n)]
+
+
+def test_every_cluster_within_one_template_keeps_one_text(docs):
+    rows = near_duplicates.near_duplicate_groups(docs(_clusters(1600))).collect()
+    assert {r.doc_id for r in rows if r.kept} == set(range(0, 1600, 8))
+
+
 def test_near_duplicates_are_found_among_texts_of_one_template(docs):
     # 300 pairs 0.78 similar; any other two texts share only the template and are 0.70 similar.
     template, n = prose(8, 200), 300
