@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentpulse.llm.exchange import bounded, map_batches, read_rows
+from commentpulse.llm.exchange import SMALL_BATCH, bounded, map_batches, read_rows
 from commentpulse.llm.packing import WordTokenizer, default_tokenizer, shared_tokenizer
 from commentpulse.llm.wordhash import SPACE, mix, text_bytes, word_starts
 from commentpulse.session import ship_package
@@ -144,7 +144,7 @@ def common_chunks(documents: DataFrame, definition) -> dict[bytes, np.ndarray]:
         return pa.record_batch({"chunk": batch["chunk"], "ids": pa.array([i.tobytes() for i in ids], pa.binary())})
 
     texts = documents.mapInArrow(pick, "chunk binary, text string").dropDuplicates(["chunk"])
-    return {bytes(r.chunk): np.frombuffer(r.ids, np.int32) for r in map_batches(texts, encode, "chunk binary, ids binary").collect()}
+    return {bytes(r.chunk): np.frombuffer(r.ids, np.int32) for r in map_batches(texts, encode, "chunk binary, ids binary", SMALL_BATCH).collect()}
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:

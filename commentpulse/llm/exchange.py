@@ -11,6 +11,9 @@ from commentpulse.session import ship_package, use_utc, work_dir
 from commentpulse.sources.tables import table_path
 
 
+SMALL_BATCH = 8 << 20  # for steps that need several times their input
+
+
 def read_rows(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of one table of a folder."""
     use_utc(spark)
@@ -41,7 +44,7 @@ def bounded(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
 
 
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
-                max_bytes: int = 8 << 20) -> DataFrame:
+                max_bytes: int = 24 << 20) -> DataFrame:
     """Apply ``step`` to Arrow batches of at most about ``max_bytes``; longer batches are halved."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,8 @@ counts of single words are sent back with the levels.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -74,9 +76,9 @@ _COUNTS = np.array([0.0, 1.0, *(1.4 * _BASE ** np.arange(1, _LEVELS))])
 
 
 def _pack_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for the whole batch, known by its first doc_id."""
+    """One row for the whole batch, known by a random number."""
     bounds = pa.array([0, batch.num_rows], pa.int32())
-    return pa.record_batch({"batch": batch["doc_id"][:1], **{
+    return pa.record_batch({"batch": pa.array([uuid.uuid4().int >> 65], pa.int64()), **{
         name: pa.ListArray.from_arrays(bounds, batch[name]) for name in ("doc_id", "text", "learn")}})
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from commentpulse.llm.exchange import map_batches, read_rows, settle
+from commentpulse.llm.exchange import SMALL_BATCH, map_batches, read_rows, settle
 from commentpulse.llm.wordhash import hash_words
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -100,7 +100,8 @@ def plan_mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, epochs:
                                 "size": np.diff(hash_words(batch["text"]).bounds)})
 
     sizes = settle(map_batches(documents.select("doc_id", "source", "text"), count,
-                               "doc_id long, source string, size long"), "sizes")
+                               "doc_id long, source string, size long", SMALL_BATCH), "sizes")
+    sizes = sizes.groupBy("doc_id").agg(F.max_by(F.struct("source", "size"), F.struct("size", "source")).alias("row")).select("doc_id", "row.*")
     totals = sorted(sizes.groupBy("source").agg(F.sum("size"), F.count("*")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
     if not totals:
         return spark.createDataFrame([], "doc_id long, size long, source_size long, target double, epoch long, taken long, slot long")
@@ -147,22 +148,25 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     """The mix itself, in its order, with the documents' own columns.
 
     A document taken twice has two rows; where a source's target ends inside a
-    document, its text stops after the last taken word and ``n_chars`` follows."""
+    document, its text stops after the last taken word and ``n_chars`` follows.
+    Rows with one doc_id are one document to the plan, of the longest row's size, and
+    each of them enters the mix wherever it does; rows without an id are left out."""
     names, schema = documents.columns, documents.schema
     plan = plan_mix(documents).where("taken > 0").select("doc_id", "slot", F.when(
-        F.col("taken") < F.col("size"), F.col("taken")).alias("words_kept"))
+        F.col("taken") < F.col("size"), F.col("taken")).alias("kept"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        columns, texts = dict(zip(names, batch.columns)), None
-        for i in np.flatnonzero(batch["words_kept"].is_valid()):
-            texts = texts or batch["text"].to_pylist()
-            words = hash_words(batch["text"].slice(i, 1))
-            texts[i] = words.data[:words.ends[batch["words_kept"][i].as_py() - 1]].tobytes().decode()
+        columns, texts = dict(zip(names, batch["row"].flatten())), None
+        for i in np.flatnonzero(batch["kept"].is_valid()):
+            texts = texts or columns["text"].to_pylist()
+            words = hash_words(columns["text"].slice(i, 1))
+            texts[i] = words.data[:words.ends[:batch["kept"][i].as_py()].max(initial=0)].tobytes().decode()
         if texts:
-            columns["text"] = pa.array(texts, batch["text"].type)
+            columns["text"] = pa.array(texts, columns["text"].type)
             if "n_chars" in columns:
-                columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts]).cast(batch["n_chars"].type)
+                columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts]).cast(columns["n_chars"].type)
         return pa.record_batch(columns)
 
-    ordered = documents.join(plan, "doc_id").repartitionByRange("slot").sortWithinPartitions("slot", "doc_id")
-    return map_batches(ordered.select(*names, "words_kept"), cut, schema)
+    rows = documents.select("doc_id", F.struct(*names).alias("row"))  # apart from the plan's columns, whatever their names
+    ordered = rows.join(plan, "doc_id").repartitionByRange("slot").sortWithinPartitions("slot", "doc_id")
+    return map_batches(ordered.select("row", "kept"), cut, schema, SMALL_BATCH)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentpulse.llm.exchange import map_batches, read_rows, settle
+from commentpulse.llm.exchange import SMALL_BATCH, map_batches, read_rows, settle
 from commentpulse.llm.graph import components
 from commentpulse.llm.wordhash import hash_words, random_odds, shingle_sets
 
@@ -160,7 +160,7 @@ def crowded_pairs(documents: DataFrame, signed: DataFrame) -> DataFrame:
            .groupBy("part").applyInPandas(_meet, "a long, b long").distinct())
     sketches = signed.select("a", F.col("sketch").alias("one"))
     both = met.join(sketches, "a").join(sketches.select(F.col("a").alias("b"), F.col("one").alias("two")), "b")
-    return map_batches(both, estimate, "a long, b long, estimate float").where(F.col("estimate") >= _LEAST_ESTIMATE)
+    return map_batches(both, estimate, "a long, b long, estimate float", SMALL_BATCH).where(F.col("estimate") >= _LEAST_ESTIMATE)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     joined = (pairs.select("a", "b").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
               .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a"))
-    return map_batches(joined.select("a", "b", "one", "two"), compare, "a long, b long, linked boolean")
+    return map_batches(joined.select("a", "b", "one", "two"), compare, "a long, b long, linked boolean", SMALL_BATCH)
 
 
 def _pack_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -196,7 +196,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     signed = settle(map_batches(
         documents.select("doc_id", "text"), _sign,
-        "doc_id long, n_shingles long, set_a long, set_b long, labels array<long>, sketch binary"), "signatures")
+        "doc_id long, n_shingles long, set_a long, set_b long, labels array<long>, sketch binary", SMALL_BATCH), "signatures")
     key = ["n_shingles", "set_a", "set_b"]
     distinct = settle(signed.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("a"), F.first("labels").alias("labels"), F.first("sketch").alias("sketch")), "distinct")
@@ -211,7 +211,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     members = settle(members.join(hubs, "component").select("node", "hub"), "members")
 
     sets = settle(map_batches(documents.select("doc_id", "text").join(
-        members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), _pack_sets, "id long, shingles binary"), "sets")
+        members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), _pack_sets, "id long, shingles binary", SMALL_BATCH), "sets")
     central = settle(_confirm(members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), sets), "central")
     central = central.where("linked").select("a", "b")
     # Who is linked to a central member is in its group; pairs within a group need no further look.

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentpulse.llm.exchange import map_batches, read_rows, settle
+from commentpulse.llm.exchange import SMALL_BATCH, map_batches, read_rows, settle
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 _LOCAL = "".join(map(chr, (*range(48, 58), *range(65, 91), *range(97, 123)))) + "._%+-"
@@ -67,7 +67,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
         last, at = at, text.find("@", at + 1)
     if _DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+                  if all(len(p) < 4 and int(p or 0) < 256 for p in (p.lstrip("0") for p in m[0].split(".")))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 14:
                 digits = m[0].replace(" ", "").replace("-", "")
@@ -166,7 +166,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([(f, pa.int32()) for f in Candidate._fields]))
         return pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(found, kind)})
 
-    found = settle(map_batches(documents.select("doc_id", "text"), detect, f"doc_id long, spans {_SPANS}"), "spans")
+    found = settle(map_batches(documents.select("doc_id", "text"), detect, f"doc_id long, spans {_SPANS}", SMALL_BATCH), "spans")
     accepted = F.array(*[F.lit(p) for p in sorted(_count_patterns(found))]).cast("array<int>")
     return found.withColumn("spans", F.filter("spans", lambda s: F.array_contains(accepted, s["pattern"])))
 
@@ -180,7 +180,7 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
         return pa.record_batch({"p": pa.array([[c.pattern for c in find_candidates(t)]
                                                for t in batch["text"].to_pylist()], pa.list_(pa.int32()))})
 
-    votes = map_batches(documents.select("text"), patterns, "p array<int>")
+    votes = map_batches(documents.select("text"), patterns, "p array<int>", SMALL_BATCH)
     accepted = _count_patterns(votes.select(F.transform("p", lambda p: F.struct(p.alias("pattern"))).alias("spans")))
     names, schema = documents.columns, documents.schema
 
@@ -201,7 +201,7 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
             columns["n_chars"] = pa.array([None if t is None else len(t) for t in texts]).cast(batch["n_chars"].type)
         return pa.record_batch(columns)
 
-    return map_batches(documents, mask, schema)
+    return map_batches(documents, mask, schema, SMALL_BATCH)
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,10 @@ def _record_id(url: str, date: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{date} {url}')}>"
 
 
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def _iso(date: str) -> str:
     return f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z"
 
@@ -60,7 +64,7 @@ def write_warc(archives: DataFrame, path: str, least_bytes: int = 0) -> None:
     """
 
     def captures(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [(u, d, m, base64.b32encode(hashlib.sha1(p).digest()).decode(), p)
+        rows = [(u, d, m, _digest(p), p)
                 for a in batch["content"] if a.is_valid for u, d, m, p in read_arc(a.as_py())]
         kinds = [pa.string()] * 4 + [pa.binary()]
         return pa.record_batch([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["url", "date", "media", "digest", "payload"])
@@ -89,10 +93,13 @@ def write_warc(archives: DataFrame, path: str, least_bytes: int = 0) -> None:
 
 
 def read_warc(spark, path: str) -> DataFrame:
-    """Every record under ``path``: (headers map, payload_bytes, payload_digest, payload)."""
+    """Every record under ``path``: (headers map, payload_bytes, payload_digest, payload).
+
+    Length and digest are those of the payload as it was read; a revisit record holds
+    none, so its headers tell them."""
 
     def parse(batch: pa.RecordBatch) -> pa.RecordBatch:
-        headers, payloads = [], []
+        headers, payloads, about = [], [], []
         for content in batch["content"]:
             data, at = gzip.decompress(content.as_py()), 0
             while at < len(data):
@@ -100,12 +107,15 @@ def read_warc(spark, path: str) -> DataFrame:
                 fields = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
                 at = end + 4 + int(fields["Content-Length"])
                 headers.append(list(fields.items()))
-                payloads.append(data[end + 4:at])
+                payloads.append(payload := data[end + 4:at])
+                about.append((int(fields["Payload-Length"]), fields["WARC-Payload-Digest"].partition(":")[2]) if fields["WARC-Type"] == "revisit"
+                             else (len(payload), _digest(payload)))
                 at += len(_RECORD_END)
-        return pa.record_batch({"headers": pa.array(headers, pa.map_(pa.string(), pa.string())), "payload": pa.array(payloads, pa.binary())})
+        return pa.record_batch({"headers": pa.array(headers, pa.map_(pa.string(), pa.string())), "payload_bytes": pa.array([n for n, _ in about], pa.int64()),
+                                "payload_digest": pa.array([d for _, d in about], pa.string()), "payload": pa.array(payloads, pa.binary())})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
-    return map_batches(files, parse, "headers map<string,string>, payload binary", 8 << 20)
+    return map_batches(files, parse, "headers map<string,string>, payload_bytes long, payload_digest string, payload binary", 8 << 20)
 
 
 def convert_archives(archives: DataFrame) -> DataFrame:
@@ -117,5 +127,5 @@ def convert_archives(archives: DataFrame) -> DataFrame:
     field = F.col("headers").getItem
     return read_warc(spark, path).select(
         field("WARC-Target-URI").alias("url"), F.to_timestamp(field("WARC-Date")).alias("date"),
-        field("Payload-Length").cast("long").alias("payload_bytes"), F.substring_index(field("WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
+        "payload_bytes", "payload_digest",
         field("WARC-Type").alias("record_type"), F.to_timestamp(field("WARC-Refers-To-Date")).alias("refers_to_date"))

@@ -128,6 +128,28 @@ def test_mix_meets_targets_and_repeats_no_document_too_often(docs):
     assert len(rows) == len(texts) and all(abs(t - n) <= 1 for t, n in by_target.items())
 
 
+def test_mix_with_clashing_columns_and_repeated_rows(docs):
+    texts = [" ".join(prose(i, 100)) for i in range(9)]
+    table = docs(texts).selectExpr("*", "1 as slot", "2 as kept", "'x' as row", "3 as size", "4 as taken")
+    mixed = mixing.mix_documents(table)
+    assert mixed.columns == table.columns
+    once = Counter(r.doc_id for r in mixed.collect())
+    assert Counter(r.doc_id for r in mixing.mix_documents(table.unionByName(table)).collect()) == {i: 2 * n for i, n in once.items()}
+
+
+def test_scores_do_not_depend_on_how_texts_are_dealt(docs):
+    texts = docs([" ".join(prose(i, 60)) for i in range(12)])
+    twice = texts.unionByName(texts).coalesce(1), texts.unionByName(texts)  # two batches begin with one doc_id
+    one, other = (sorted((r.doc_id, round(r.base_score, 6)) for r in language_model.score_texts(t, F.lit(True), 1 << 20).collect()) for t in twice)
+    assert one == other
+
+
+def test_addresses_with_very_many_zeros():
+    text = "0" * 5000 + ".1.2.3 and 1.2.3." + "0" * 5000 + "7 but 1.2.3.400 and 0.0.0.0"
+    spans = [s for s in personal_data.base_spans(text) if s[1] == 1]
+    assert [text[a:b][-7:] for a, _, b in spans] == ["0.1.2.3", "0000007", "0.0.0.0"]
+
+
 def test_packing_loses_no_token(docs):
     from tokenizers import Tokenizer
 

@@ -1,5 +1,9 @@
 """Vector operators against brute force, and an ARC to WARC round trip, on made-up rows."""
 
+import base64
+import gzip
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -34,5 +38,20 @@ def test_archives_round_trip(spark):
         archive += b"http://example.com/%d 0.0.0.0 2001010100000%d text/html %d\n%s\n" % (i, i, len(body), body)
     rows = web_archives.convert_archives(spark.createDataFrame([(archive,), (None,)], "content binary")).orderBy("url").collect()
     assert [r.payload_bytes for r in rows] == [len(b) for b in bodies]
+    assert [r.payload_digest for r in rows] == [base64.b32encode(hashlib.sha1(b).digest()).decode() for b in bodies]
     assert [r.record_type for r in rows] == ["response", "response", "revisit", "response", "revisit"]
     assert [r.refers_to_date and r.refers_to_date.second for r in rows] == [None, None, 0, None, 1]
+
+
+def test_a_version_2_archive_and_a_damaged_payload(spark, tmp_path):
+    about = b"2 0 made-up\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"
+    archive = b"filedesc://a.arc 0.0.0.0 20010101000000 text/plain 200 - - 0 a.arc %d\n%s\n" % (len(about), about)
+    archive += b"http://example.com/ 0.0.0.0 20010101000007 text/html 200 - - 0 a.arc 5\nhello\n"
+    table = spark.createDataFrame([(archive,)], "content binary")
+    row = web_archives.convert_archives(table).first()
+    assert (row.url, row.date.second, row.payload_bytes) == ("http://example.com/", 7, 5)
+    web_archives.write_warc(table, str(tmp_path / "warc"))
+    part = next((tmp_path / "warc").glob("part-*"))
+    part.write_bytes(gzip.compress(gzip.decompress(part.read_bytes()).replace(b"hello", b"hallo")))  # damage made up for the test
+    (tmp_path / "warc" / f".{part.name}.crc").unlink(missing_ok=True)
+    assert web_archives.read_warc(spark, str(tmp_path / "warc")).first().payload_digest != row.payload_digest
