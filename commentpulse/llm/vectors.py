@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from commentpulse.llm.best import NONE, BestPerRow
 from commentpulse.llm.exchange import map_batches, read_rows, settle
 from commentpulse.llm.graph import components
 from commentpulse.llm.wordhash import mix, random_odds
@@ -20,6 +22,8 @@ COSINE = 0.93
 _TABLES, _PROBES, _SCALE = 10, 12, 1.2
 _BLOCK = 3000
 _PAIRS = 50_000
+_QUERIES = 1024  # that are broadcast at a time
+_FAR = np.float64(1e150).view(np.int64)
 
 
 def usable(vector: str = "embedding") -> Column:
@@ -191,60 +195,79 @@ class ProjectionForest:
         return found
 
 
+class _Queries:
+    """One block of query vectors with the leaves that each of them visits."""
+
+    def __init__(self, rows: pa.Table, forest: ProjectionForest, visits: int):
+        self.ids, self.forest = rows["vec_id"].to_numpy(), forest
+        self.vectors = _matrix(rows["embedding"].to_pylist())
+        self.visited = np.zeros((len(forest.cuts), len(self.ids), 1 << forest.depth), bool)
+        for i, x in enumerate(self.vectors):
+            tree, leaf = np.array(forest.search(x, visits)).T
+            self.visited[tree, i, leaf] = True
+
+    def distances(self, ids: np.ndarray, x: np.ndarray, k: int, known: np.ndarray) -> np.ndarray:
+        """(queries, rows): exact distances of those rows that may be among the ``k`` nearest,
+        given the distance that is ``known`` to be enough; infinity elsewhere."""
+        reached = np.zeros((len(self.ids), len(ids)), bool)
+        for tree, leaf in enumerate(self.forest.leaves(x).T):
+            reached |= self.visited[tree][:, leaf]
+        reached &= self.ids[:, None] != ids
+        sizes = (self.vectors**2).sum(1)[:, None] + (x**2).sum(1)
+        far, error = sizes - 2 * self.vectors @ x.T, 1e-12 * sizes
+        enough = known**2 * (1 + 1e-12)
+        if len(ids) > k:
+            enough = np.minimum(enough, np.partition(np.where(reached, far + error, np.inf), k - 1, axis=1)[:, k - 1])
+        query, row = np.nonzero(reached & (far - error <= enough[:, None]))
+        out = np.full(far.shape, np.inf)
+        out[query, row] = np.sqrt(((self.vectors[query] - x[row]) ** 2).sum(axis=1))
+        return out
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 10, trees: int = 4, leaf: int = 256,
-                    share: float = 0.45, sample: int = 20_000) -> DataFrame:
+                    share: float = 0.25, sample: int = 20_000) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest found of every query row, by Euclidean distance.
 
-    The forest is fitted on at most ``sample`` rows, and every row is indexed in it.
+    The forest is fitted on at most ``sample`` rows, and every row is searched through it.
     A search visits ``share`` of all leaves: neighbours of weakly structured
     vectors are spread over many leaves.  Ties go to the smaller vec_id.
-    Unusable vectors take no part.
+    Unusable vectors take no part.  Queries are broadcast in blocks of bounded size;
+    every task reranks the rows in their leaves and passes on its ``k`` best only.
     """
     spark, result = vectors.sparkSession, "query_id long, vec_id long, score double"
     fit = vectors.where(usable()).select("vec_id", "embedding")
     n = fit.count()
-    picked = _matrix([r[0] for r in fit.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").collect()])
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if not n:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return found
+    picked = _matrix([r[0] for r in fit.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").collect()])
     depth = max(0, min(int(np.log2(n / leaf)) if n > leaf else 0, int(np.log2(len(picked) / 4)) if len(picked) > 4 else 0))
     forest, visits = ProjectionForest(picked, trees, depth), max(trees, round(share * trees * 2**depth))
-
-    def index(batch: pa.RecordBatch) -> pa.RecordBatch:
-        leaves = forest.leaves(_matrix(batch["embedding"].to_numpy(zero_copy_only=False)))
-        at = np.repeat(np.arange(len(leaves)), trees)
-        return pa.record_batch({"tree": np.tile(np.arange(trees), len(leaves)), "leaf": leaves.ravel(),
-                                "vec_id": batch["vec_id"].take(pa.array(at)), "embedding": batch["embedding"].take(pa.array(at))})
-
-    def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [forest.search(x, visits) for x in _matrix(batch["embedding"].to_numpy(zero_copy_only=False))]
-        at = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-        tree, leaves = np.array([p for f in found for p in f]).T
-        return pa.record_batch({"tree": tree, "leaf": leaves, "vec_id": batch["vec_id"].take(at), "embedding": batch["embedding"].take(at)})
-
-    def nearest(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or held.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-        ids, x, parts = held["vec_id"].to_numpy(), _matrix(held["embedding"]), []
-        for query, vector in zip(asked["vec_id"], asked["embedding"]):
-            far = np.sqrt(((x - np.asarray(vector, np.float64)) ** 2).sum(axis=1))
-            far[ids == query] = np.inf
-            edge = np.partition(far, k - 1)[k - 1] if len(far) > k else np.inf
-            near = np.flatnonzero((far <= edge) & (far < np.inf))
-            near = near[np.lexsort((ids[near], far[near]))][:k]
-            parts.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "score": far[near]}))
-        return pd.concat(parts)
-
-    row = "tree long, leaf long, vec_id long, embedding array<float>"
-    held = settle(map_batches(fit, index, row, 4 << 20), "leaves")
-    blocks = held.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / (8 * leaf)).alias("blocks"))
-    held = held.join(blocks, ["tree", "leaf"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    asked = (map_batches(fit.where(queries), ask, row, 1 << 20).join(blocks, ["tree", "leaf"])
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    key = ["tree", "leaf", "block"]
-    found = (asked.drop("blocks").groupBy(*key).cogroup(held.drop("blocks").groupBy(*key)).applyInPandas(nearest, result).distinct())
+    asked = fit.where(queries)
+    blocks = -(-asked.count() // _QUERIES)
+    rows = fit.coalesce(max(1, spark.sparkContext.defaultParallelism))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def search(block) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = block.value
+            best = BestPerRow(len(own.ids), k)
+            for batch in (b.slice(at, 2048) for b in batches for at in range(0, b.num_rows, 2048)):
+                known = np.where(best.floor > NONE + 1, -best.floor, _FAR).view(np.float64)
+                far = own.distances(batch["vec_id"].to_numpy(), _matrix(batch["embedding"].to_pylist()), k, known)
+                # The bits of positive doubles are ordered as the numbers are.
+                best.add(np.where(far < np.inf, -far.view(np.int64), NONE), batch["vec_id"].to_numpy())
+            at, score, ids = best.result()
+            yield pa.record_batch({"query_id": own.ids[at], "vec_id": ids, "score": (-score).view(np.float64)})
+
+        return (rows.mapInArrow(run, result).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    for part in range(blocks):
+        block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == part).toArrow()
+        if len(block):
+            found = found.unionByName(search(spark.sparkContext.broadcast(_Queries(block, forest, visits))))
+    return found
 
 
 def nearest_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:

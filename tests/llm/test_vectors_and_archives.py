@@ -55,3 +55,18 @@ def test_a_version_2_archive_and_a_damaged_payload(spark, tmp_path):
     part.write_bytes(gzip.compress(gzip.decompress(part.read_bytes()).replace(b"hello", b"hallo")))  # damage made up for the test
     (tmp_path / "warc" / f".{part.name}.crc").unlink(missing_ok=True)
     assert web_archives.read_warc(spark, str(tmp_path / "warc")).first().payload_digest != row.payload_digest
+
+
+def test_a_forest_search_finds_nine_tenths_of_the_nearest(spark):
+    r = np.random.default_rng(4)
+    x = r.normal(size=(4000, 12)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>").repartition(4)
+    near = vectors.nearest_vectors(table, F.col("vec_id") % 100 == 0, leaf=64).collect()  # 5 levels a tree
+    hits, exact = 0, x.astype(np.float64)
+    for q in range(0, 4000, 100):
+        far = np.sqrt(((exact - exact[q]) ** 2).sum(axis=1))
+        far[q] = np.inf
+        own = sorted((n for n in near if n.query_id == q), key=lambda n: n["rank"])
+        assert [n.score for n in own] == sorted(far[n.vec_id] for n in own) and len(own) == 10
+        hits += len(set(np.argsort(far)[:10]) & {n.vec_id for n in own})
+    assert 0.9 * 400 <= hits
