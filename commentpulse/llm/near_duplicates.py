@@ -32,6 +32,7 @@ SIMILARITY = 75  # percent
 _TREES, _DEPTH, _BITS, _SKETCH = 20, 6, 10, 64
 _NEIGHBOURS = 5
 _LEAST_ESTIMATE = 0.53  # four standard deviations of a 64-value estimate below the threshold
+_SURE_ESTIMATE = 0.95  # four deviations above the threshold
 _FACTORS = random_odds(_TREES * _DEPTH, 11)[:, None]
 _ROW = "a long, b long, estimate float, nearest boolean, tree int, label long, sketch binary"
 
@@ -80,9 +81,10 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch], edges: bool = True) -> I
         known = 0 if carried is None else len(carried)
         tree, label, ids = (table[c].to_numpy() for c in ("tree", "label", "a"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, _SKETCH)
-        matched = np.zeros(len(ids), bool)
+        matched, copied = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
         for step in range(1, _NEIGHBOURS + 1):
             second = np.arange(max(known, step), len(ids))
+            second = second[~copied[second]]
             one = second - step
             near = (tree[one] == tree[second]) & (label[one] >> _BITS * (_DEPTH - 1) == label[second] >> _BITS * (_DEPTH - 1))
             one, second = one[near], second[near]
@@ -90,6 +92,7 @@ def _neighbour_pairs(batches: Iterator[pa.RecordBatch], edges: bool = True) -> I
             good = (estimate >= _LEAST_ESTIMATE) & (ids[one] != ids[second])
             nearest = ~matched[second[good]]
             matched[second[good]] = True
+            copied[second[estimate >= _SURE_ESTIMATE]] = True  # reaches those further back through this one
             one, second, estimate = ids[one[good]], ids[second[good]], estimate[good]
             none = pa.nulls(len(one))
             yield pa.record_batch([np.minimum(one, second), np.maximum(one, second), estimate.astype(np.float32), nearest,
