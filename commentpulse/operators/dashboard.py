@@ -164,6 +164,22 @@ FROM agg ORDER BY n_comments DESC, n_occurrences DESC, term LIMIT 50
 """
 
 
+def tag_clouds(store: DataFrame, k: int = 20, stop_words: Sequence[str] = ()) -> DataFrame:
+    """Per video and sentiment, the ``k`` terms held by the most comments, with their share of the comments.
+
+    ``stop_words`` are left out, ignoring their case; ties go to the smaller term.
+    """
+    cloud = ["video_id", "prediction"]
+    used = store.where("video_id is not null and prediction is not null and content is not null").select(*cloud, "content")
+    dropped = [w.lower() for w in stop_words]
+    terms = spread(used).select(*cloud, F.explode(F.array_distinct(text_terms(F.col("content")))).alias("term"))
+    counts = terms.where(~F.col("term").isin(dropped)).groupBy(*cloud, "term").agg(F.count(F.lit(1)).alias("n_comments"))
+    rank = F.row_number().over(Window.partitionBy(*cloud).orderBy(F.desc("n_comments"), "term"))
+    totals = used.groupBy(*cloud).agg(F.count(F.lit(1)).alias("n"))
+    return (counts.withColumn("rank", rank).where(F.col("rank") <= k).join(totals, cloud)
+            .select(*cloud, "rank", "term", "n_comments", (F.col("n_comments") / F.col("n")).alias("share")))
+
+
 def top_authors(store: DataFrame, k: int = 20) -> DataFrame:
     """The k authors with the most comments, by exact display name."""
     order = [F.desc("n"), F.asc("author")]

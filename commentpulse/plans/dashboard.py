@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commentpulse.models.training import ENGLISH_STOP_WORDS
 from commentpulse.operators import approx, dashboard, lexicon_reports, reports
 from commentpulse.sources.tables import read_table
 
@@ -143,3 +144,22 @@ def author_burst_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def comment_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.comment_velocity_alerts(_store(spark, tables_dir))
+
+
+def reaction_tag_cloud(spark: SparkSession, tables_dir: str, k: int = 20, stop_words=tuple(ENGLISH_STOP_WORDS)) -> DataFrame:
+    """What the pleased and the displeased viewers of each video write about."""
+    return dashboard.tag_clouds(_store(spark, tables_dir), k, stop_words)
+
+
+REACTION_TAG_CLOUD_SQL = f"""
+WITH u AS (SELECT row_number() OVER () AS id, video_id, prediction, {dashboard.TERMS_SQL} AS terms FROM comment_index
+           WHERE video_id IS NOT NULL AND prediction IS NOT NULL AND content IS NOT NULL),
+n AS (SELECT video_id, prediction, count(*) AS n FROM u GROUP BY ALL),
+t AS (SELECT id, video_id, prediction, unnest(list_distinct(terms)) AS term FROM u),
+c AS (SELECT video_id, prediction, term, count(*) AS n_comments FROM t
+      WHERE term NOT IN ({", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)}) GROUP BY ALL)
+SELECT video_id, prediction, CAST(row_number() OVER w AS INTEGER) AS rank, term, n_comments, n_comments / n AS share
+FROM c JOIN n USING (video_id, prediction)
+WINDOW w AS (PARTITION BY video_id, prediction ORDER BY n_comments DESC, term)
+QUALIFY rank <= 20
+"""

@@ -76,6 +76,11 @@ SCORED_COLUMNS = [f.name for f in SCORED_MESSAGES.fields]
 # A stored comment with the topic position it was last merged from (NULL for rows older than the topic).
 MERGED_STORE = T.StructType(COMMENT_STORE.fields + SCORED_MESSAGES.fields[:2])
 
+# One version of a comment's text and author; valid_to is NULL for the latest.
+COMMENT_VERSIONS = _struct(
+    ("video_id", S), ("comment_id", S), ("version", T.IntegerType()), ("content", S),
+    ("author", S), ("valid_from", TS), ("valid_to", TS))
+
 # Messages the decoder cannot use, with their position and raw bytes.
 QUARANTINE = _struct(
     ("msg_partition", T.IntegerType()), ("msg_offset", T.LongType()),

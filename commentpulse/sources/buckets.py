@@ -17,14 +17,14 @@ number fails.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentpulse import schemas
-from commentpulse.session import list_dir, publish_text, read_text
+from commentpulse.session import list_dir
+from commentpulse.sources import manifests
 from commentpulse.sources.store import ensure_table
 
 PLACE = ["msg_partition", "msg_offset"]
@@ -40,22 +40,12 @@ def bucket_of(buckets: int) -> Column:
     return F.pmod(own, F.lit(buckets)).cast("int")
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    return sorted(n for n in list_dir(spark, f"{path}/manifests") if n.endswith(".json"))
-
-
 def manifest(spark: SparkSession, path: str) -> dict[int, str | None]:
     """Folder of every bucket in the current version (None while a bucket is empty)."""
-    versions = _versions(spark, path)
-    if not versions:
+    folders = manifests.current(spark, path)
+    if folders is None:
         raise ValueError(f"no table at {path}; create it first")
-    return {int(b): folder for b, folder in json.loads(read_text(spark, f"{path}/manifests/{versions[-1]}")).items()}
-
-
-def _publish(spark: SparkSession, path: str, folders: dict[int, str | None]) -> None:
-    versions = _versions(spark, path)
-    number = int(versions[-1].removesuffix(".json")) + 1 if versions else 0
-    publish_text(spark, f"{path}/manifests/{number:015d}.json", json.dumps(folders))
+    return {int(b): folder for b, folder in folders.items()}
 
 
 def _write(rows: DataFrame, path: str, buckets: int) -> tuple[str, set[int]]:
@@ -76,12 +66,12 @@ def create(rows: DataFrame, path: str, buckets: int | None = None) -> None:
     """
     path = path.rstrip("/")
     ensure_table(rows.sparkSession, path, ROW)
-    if _versions(rows.sparkSession, path):
+    if manifests.current(rows.sparkSession, path) is not None:
         raise ValueError(f"there is a table at {path} already")
     buckets = buckets or 1 + rows.count() // ROWS_PER_BUCKET
     missing = [F.lit(None).cast(ROW[c].dataType).alias(c) for c in COLUMNS if c not in rows.columns]
     folder, filled = _write(rows.select("*", *missing), path, buckets)
-    _publish(rows.sparkSession, path, {b: folder if b in filled else None for b in range(buckets)})
+    manifests.publish(rows.sparkSession, path, {b: folder if b in filled else None for b in range(buckets)})
 
 
 def _read(spark: SparkSession, path: str, folders: dict[int, str | None]) -> DataFrame:
@@ -125,5 +115,5 @@ def merge(incoming: DataFrame, path: str) -> set[int]:
     folder, filled = _write(merged(stored, incoming), path, len(folders))
     if not filled <= touched:
         raise RuntimeError("a merged row left its bucket")
-    _publish(spark, path, folders | dict.fromkeys(filled, folder))
+    manifests.publish(spark, path, folders | dict.fromkeys(filled, folder))
     return touched
