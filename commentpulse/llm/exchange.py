@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from commentpulse.session import ship_package, use_utc, work_dir
+from commentpulse.session import settle, ship_package, use_utc
 from commentpulse.sources.tables import table_path
 
+__all__ = ["SMALL_BATCH", "bounded", "map_batches", "read_rows", "settle"]
 
 SMALL_BATCH = 8 << 20  # for steps that need several times their input
 
@@ -21,18 +22,6 @@ def read_rows(spark: SparkSession, tables_dir: str, name: str, *columns: str) ->
     return spark.read.parquet(table_path(tables_dir, name)).select(*columns)
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    This cuts the lineage with files that survive lost executors, and computes
-    ``df`` once however often the result is used.
-    """
-    ship_package(df.sparkSession)
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bounded(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batch in parts of at most about ``max_bytes`` each, or of one row."""
     if batch.nbytes <= max_bytes or batch.num_rows < 2:

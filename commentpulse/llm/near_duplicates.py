@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentpulse.llm.exchange import SMALL_BATCH, map_batches, read_rows, settle
-from commentpulse.llm.graph import components
 from commentpulse.llm.wordhash import hash_words, random_odds, shingle_sets
+from commentpulse.operators.graph import components
 
 SIMILARITY = 75  # percent
 _TREES, _DEPTH, _BITS, _SKETCH = 20, 6, 10, 64
@@ -181,6 +181,19 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_batches(joined.select("a", "b", "one", "two"), compare, "a long, b long, linked boolean", SMALL_BATCH)
 
 
+def _close_ties(pairs: DataFrame) -> DataFrame:
+    """Two pairs (a, b) per text: with its most similar partner and with one picked by hash.
+
+    Within a group of near copies, two random partners each are enough to chain nearly all
+    members, so the graph has as many edges as texts however many partners they have.
+    """
+    ends = pairs.select("estimate", F.xxhash64("a", "b").alias("order"), F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(F.col("b").alias("node"), F.col("a").alias("other")))).alias("e"))
+    picked = ends.groupBy("e.node").agg(F.max_by("e.other", F.struct("estimate", "order")).alias("closest"),
+                                        F.min_by("e.other", "order").alias("any"))
+    return picked.select(F.col("node").alias("a"), F.explode(F.array("closest", "any")).alias("b"))
+
+
 def _pack_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
     packed = [s.tobytes() for s in shingle_sets(hash_words(batch["text"]))]
     return pa.record_batch({"id": batch["doc_id"], "shingles": pa.array(packed, pa.binary())})
@@ -204,7 +217,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                    .groupBy("a", "b").agg(F.max("estimate").alias("estimate"), F.max("nearest").alias("nearest")), "pairs")
     # A group of near copies is mostly joined through one central member.
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), "estimate")
-    chains = components(pairs.where("nearest").select("a", "b"))
+    chains = components(_close_ties(pairs.where("nearest")))
     members = (ends.groupBy("node").agg(F.sum("estimate").alias("weight")).join(chains, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     hubs = members.groupBy("component").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
