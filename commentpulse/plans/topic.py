@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from commentpulse import schemas
 from commentpulse.functions.lexicon import load_lexicon
 from commentpulse.operators import messages as msg
-from commentpulse.session import work_dir
+from commentpulse.operators import repair
+from commentpulse.session import settle, work_dir
 from commentpulse.sources import buckets, store
 from commentpulse.sources.tables import read_table, stream_table
 from commentpulse.streaming.sentiment import run_until_done, start_sentiment_stream, start_store_merge
@@ -43,6 +44,29 @@ def topic_replay_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_current(spark, f"{out}/store", schemas.SCORED_MESSAGES)
 
 
+def repair_tables(messages: DataFrame, lexicon, store_path: str, quarantine_path: str) -> DataFrame:
+    """Put repaired messages into the store and take them out of the quarantine; returns their rows.
+
+    Both tables are replaced as a whole, the store first.  Running it again leaves the same tables.
+    """
+    spark = messages.sparkSession
+    repaired = settle(repair.repaired_messages(messages, lexicon), "repaired")
+    stored = store.read_current(spark, store_path, schemas.SCORED_MESSAGES)
+    store.replace_table(repair.with_repairs(stored, repaired), store_path, partition_by=["created_date"])
+    left = store.read_current(spark, quarantine_path, schemas.QUARANTINE).join(repaired.select(*repair.PLACE), repair.PLACE, "left_anti")
+    store.replace_table(left.select(*schemas.QUARANTINE.fieldNames()), quarantine_path)
+    return repaired
+
+
+def message_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recover comments from faulty messages, so that a relay fault loses no reaction."""
+    out = work_dir(spark, "message_repair")
+    messages, lexicon = read_table(spark, tables_dir, "wire_messages"), _lexicon(spark, tables_dir)
+    store.replace_table(msg.label_messages(messages, lexicon), f"{out}/store", partition_by=["created_date"])
+    store.replace_table(msg.quarantine(messages), f"{out}/quarantine")
+    return repair_tables(messages, lexicon, f"{out}/store", f"{out}/quarantine")
+
+
 def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.malformed_message_report(read_table(spark, tables_dir, "wire_messages"))
 
