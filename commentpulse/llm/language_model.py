@@ -120,7 +120,7 @@ def _probe(group: pd.DataFrame) -> pd.DataFrame:
                          "exact": _split(counts[at[:len(words)]].astype(np.int64), group["words"]), "words": _split(levels[:len(words)], group["words"]), "pairs": _split(levels[len(words):], group["pairs"])})
 
 
-def score_texts(documents: DataFrame, learn: Column, filter_bytes: int = 32 << 20) -> DataFrame:
+def score_texts(documents: DataFrame, learn: Column, filter_bytes: int = 16 << 20) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every text.
 
     The rows where ``learn`` holds are the training texts.  ``base_score`` is the log10
@@ -133,7 +133,7 @@ def score_texts(documents: DataFrame, learn: Column, filter_bytes: int = 32 << 2
     # A text of n bytes has at most n + 2 words, ends and bigrams; each takes under two bytes of filter.
     entries = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 2)).first()[0] or 0
     stretches = max(64, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-2 * entries // filter_bytes))
-    batches = settle(map_batches(texts, _pack_texts, "batch long, doc_id array<long>, text array<string>, learn array<boolean>", 6 << 20), "batches")
+    batches = settle(map_batches(texts, _pack_texts, "batch long, doc_id array<long>, text array<string>, learn array<boolean>", 6 << 20), "batches", rows_at_once=4)
     sent = map_batches(batches, lambda batch: _send_grams(batch, stretches),
                        "batch long, stretch int, words binary, word_times binary, pairs binary, pair_times binary", 6 << 20)
     levels = settle(sent.groupBy("stretch").applyInPandas(

@@ -7,10 +7,11 @@ from collections import Counter
 from math import log10
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from commentpulse.llm import language_model, mixing, near_duplicates, packing, personal_data, repeated_passages, toxicity
+from commentpulse.llm import exchange, language_model, mixing, near_duplicates, packing, personal_data, repeated_passages, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -118,6 +119,21 @@ def test_language_model_sends_a_common_word_once_for_many_texts():
     assert len(times) == 502 and sorted(times)[-2:] == [400, 400]  # 500 own words, "the" and the end of a text
 
 
+def test_language_model_holds_few_packed_texts_at_once(docs, monkeypatch):
+    stored = {}
+
+    def settle(df, name, **options):
+        stored[name] = exchange.settle(df, name, **options)
+        return stored[name]
+
+    monkeypatch.setattr(language_model, "settle", settle)
+    monkeypatch.setattr(language_model, "map_batches", lambda df, step, schema, size: exchange.map_batches(df, step, schema, 1))
+    language_model.score_texts(docs([" ".join(prose(i, 50)) for i in range(12)]).coalesce(1), F.lit(True)).collect()
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in stored["batches"].inputFiles()]
+    assert sum(f.num_rows for f in files) == 12
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 4
+
+
 def test_mix_meets_targets_and_repeats_no_document_too_often(docs):
     texts = [None, "", *(" ".join(prose(i, 40 * (i % 9))) for i in range(60))]
     rows = mixing.plan_mix(docs(texts)).groupBy("doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken")).collect()
