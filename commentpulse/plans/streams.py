@@ -128,8 +128,13 @@ def console_tap(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "console_tap")
     rows = decoded(stream_table(spark, tables_dir, "wire_messages"))
     rows.printSchema()
-    q = (rows.writeStream.format("console").option("numRows", 10).option("truncate", "false")
-         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(10, truncate=False)  # fetches these rows only; the console sink gathers the whole batch first
+
+    q = (rows.writeStream.foreachBatch(show).option("checkpointLocation", f"{out}/checkpoint")
+         .trigger(availableNow=True).start())
     run_until_done([q])
     return decoded(read_table(spark, tables_dir, "wire_messages"))
 

@@ -240,3 +240,9 @@ def test_panels_are_folded_and_stay_right(spark, tmp_path):
         assert len(store.committed_batches(spark, root)) <= 5
         assert store.read_batches(spark, root, schema).agg(F.sum("n")).first()[0] == batch_id + 1
     assert {r["item"]: r["n"] for r in panels.read_live_dashboard(spark, root).collect()} == {"w0": 4, "w1": 4, "w2": 4}
+
+
+def test_console_tap_fetches_only_the_printed_messages(spark, small_dir, capsys):
+    streams.console_tap(spark, small_dir)
+    printed = capsys.readouterr().out
+    assert "Batch: 0" in printed and "only showing top 10 rows" in printed
