@@ -27,17 +27,25 @@ _JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SS
 
 
 def indexed_comments(store: DataFrame) -> DataFrame:
-    """Comments with text, equal rows once: ``key`` (a digest of the whole row), n_terms, terms and the store's columns."""
+    """Comments with text, equal rows once: ``key`` (a digest of the whole row), n_terms and the store's columns."""
     row = F.unhex(F.md5(F.to_json(F.struct(*STORE_COLUMNS), _JSON)))
-    terms = text_terms(F.col("content"))
     return (spread(store.where("content is not null").select(*STORE_COLUMNS)).withColumn("key", row)
-            .dropDuplicates(["key"]).withColumn("terms", terms).withColumn("n_terms", F.size("terms")))
+            .dropDuplicates(["key"]).withColumn("n_terms", F.size(text_terms(F.col("content")))))
 
 
 def postings(comments: DataFrame) -> DataFrame:
-    """(term, key, f, n_terms) for each term that a comment holds."""
-    return (comments.select("key", "n_terms", F.explode("terms").alias("term"))
-            .groupBy("term", "key", "n_terms").agg(F.count(F.lit(1)).alias("f")).select("term", "key", "f", "n_terms"))
+    """(term, id, f, n_terms) for each term that a comment holds.
+
+    Equal terms stand next to each other in a comment's sorted terms, so they are counted
+    where the comment is read.
+    """
+    rows = comments.where("n_terms > 0").select("id", "n_terms", F.array_sort(text_terms(F.col("content"))).alias("terms"))
+    first = F.filter(F.sequence(F.lit(0), F.col("n_terms")), lambda i: (i == 0) | (i == F.col("n_terms"))
+                     | (F.get("terms", i) != F.get("terms", i - 1)))
+    rows = rows.select("id", "n_terms", "terms", first.alias("first"))
+    counted = F.transform(F.slice("first", 1, F.size("first") - 1), lambda at, j: F.struct(
+        F.get("terms", at).alias("term"), (F.get("first", j + 1) - at).alias("f")))
+    return rows.select("id", "n_terms", F.explode(counted).alias("t")).select("t.term", "id", "t.f", "n_terms")
 
 
 def search_terms(store: DataFrame, searches: Sequence[str]) -> DataFrame:
@@ -57,12 +65,12 @@ def best_matches(found: DataFrame, comments: DataFrame, wanted: DataFrame, n_com
     length = F.col("n_terms") / F.lit(max(all_terms, 1) / max(n_comments, 1))
     weight = rarity * 2.2 * F.col("f") / (F.col("f") + 1.2 * (0.25 + 0.75 * length))
     scores = (found.join(F.broadcast(wanted.join(held, "term")), "term")  # as many rows as the searches have terms
-              .groupBy("search", "key").agg(F.round(F.sum(weight), 6).alias("score")))
+              .groupBy("search", "id").agg(F.round(F.sum(weight), 6).alias("score")))
     each = Window.partitionBy("search")
     # Only comments that reach the k-th score are looked up; all that share it compete for the last places.
     near = scores.withColumn("_place", F.rank().over(each.orderBy(F.desc("score")))).where(F.col("_place") <= k)
     order = [F.desc("score"), *[F.asc_nulls_last(c) for c in ("comment_id", "content", "author", "created_at")]]
-    return (near.join(comments, "key").withColumn("position", F.row_number().over(each.orderBy(*order))).where(F.col("position") <= k)
+    return (near.join(comments, "id").withColumn("position", F.row_number().over(each.orderBy(*order))).where(F.col("position") <= k)
             .select("search", "position", "score", "comment_id", "content", "author", "created_at"))
 
 

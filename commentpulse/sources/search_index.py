@@ -2,7 +2,8 @@
 
 Every addition is one folder of postings, sorted by term so that a search reads
 only the parts of the files that hold its terms, and one of comments.  A manifest
-names the folders in use with their numbers of comments and terms.
+names the folders in use with their numbers of comments and terms.  Comments are
+numbered; ``next_id`` is above all numbers in use.
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ from pyspark.sql import functions as F
 
 from commentpulse.operators import search
 from commentpulse.schemas import COMMENT_STORE
-from commentpulse.session import settle
 from commentpulse.sources import manifests
 
-_COMMENT = "key binary, n_terms int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in COMMENT_STORE)
-_POSTING = "term string, key binary, f bigint, n_terms int"
+_COMMENT = "id bigint, key binary, n_terms int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in COMMENT_STORE)
+_POSTING = "term string, id bigint, f int, n_terms int"
 
 
 def _read(spark: SparkSession, path: str, parts: list[dict], kind: str, schema: str) -> DataFrame:
@@ -33,16 +33,19 @@ def add(store: DataFrame, path: str) -> None:
     The index at ``path`` is created if absent.
     """
     spark, path = store.sparkSession, path.rstrip("/")
-    parts = (manifests.current(spark, path) or {"parts": []})["parts"]
+    state = manifests.current(spark, path) or {"parts": [], "next_id": 0}
+    parts, next_id = state["parts"], state["next_id"]
     known = _read(spark, path, parts, "comments", _COMMENT).select("key")
-    fresh = settle(search.indexed_comments(store).join(known, "key", "left_anti"), "indexed")
+    fresh = search.indexed_comments(store).join(known, "key", "left_anti").withColumn("id", F.monotonically_increasing_id() + next_id)
     folder = f"data/write={uuid.uuid4().hex}"
-    fresh.drop("terms").write.parquet(f"{path}/{folder}/comments")
-    # The key splits a term that very many comments hold over several files.
-    (search.postings(fresh).repartitionByRange("term", "key").sortWithinPartitions("term", "key")
+    fresh.write.parquet(f"{path}/{folder}/comments")
+    fresh = _read(spark, path, [{"folder": folder}], "comments", _COMMENT)
+    # The id splits a term that very many comments hold over several files.
+    (search.postings(fresh).repartitionByRange("term", "id").sortWithinPartitions("term", "id")
      .write.parquet(f"{path}/{folder}/postings"))
-    comments, terms = fresh.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_terms"), F.lit(0))).first()
-    manifests.publish(spark, path, {"parts": parts + [{"folder": folder, "comments": comments, "terms": terms}]})
+    comments, terms, last = fresh.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_terms"), F.lit(0)), F.max("id")).first()
+    manifests.publish(spark, path, {"parts": parts + [{"folder": folder, "comments": comments, "terms": terms}],
+                                    "next_id": next_id if last is None else last + 1})
 
 
 def find(spark: SparkSession, path: str, searches: Sequence[str], k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from commentpulse import schemas
+from commentpulse import schemas, session
 from commentpulse.operators import coordination, dashboard, history, relink, search
 from commentpulse.plans import dashboard as panels
 from commentpulse.plans import moderation, upkeep
@@ -103,3 +103,10 @@ def test_relinking_twice_changes_no_id(spark, small_dir):
     again = relink.relink_videos(once.select(*schemas.STORE_COLUMNS), listings, catalog)
     assert spark_rows(again.drop("link")) == spark_rows(once.drop("link"))
     assert once.where("link = 'found'").count() > 0
+
+
+def test_terms_are_counted_where_a_comment_is_read(spark):
+    rows = spark.createDataFrame([(1, 5, "b a B, c a"), (2, 0, "!"), (3, 1, "a")], "id long, n_terms int, content string")
+    found = search.postings(rows)
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 2, 5), ("a", 3, 1, 1), ("b", 1, 2, 5), ("c", 1, 1, 5)]
+    assert "Exchange" not in found._jdf.queryExecution().toString()
