@@ -172,7 +172,8 @@ def tag_clouds(store: DataFrame, k: int = 20, stop_words: Sequence[str] = ()) ->
     cloud = ["video_id", "prediction"]
     used = store.where("video_id is not null and prediction is not null and content is not null").select(*cloud, "content")
     dropped = [w.lower() for w in stop_words]
-    terms = spread(used).select(*cloud, F.explode(F.array_distinct(text_terms(F.col("content")))).alias("term"))
+    # Each task counts its own terms in memory before they are brought together.
+    terms = spread(used, 200_000).select(*cloud, F.explode(F.array_distinct(text_terms(F.col("content")))).alias("term"))
     counts = terms.where(~F.col("term").isin(dropped)).groupBy(*cloud, "term").agg(F.count(F.lit(1)).alias("n_comments"))
     rank = F.row_number().over(Window.partitionBy(*cloud).orderBy(F.desc("n_comments"), "term"))
     totals = used.groupBy(*cloud).agg(F.count(F.lit(1)).alias("n"))

@@ -110,3 +110,9 @@ def test_terms_are_counted_where_a_comment_is_read(spark):
     found = search.postings(rows)
     assert sorted(map(tuple, found.collect())) == [("a", 1, 2, 5), ("a", 3, 1, 1), ("b", 1, 2, 5), ("c", 1, 1, 5)]
     assert "Exchange" not in found._jdf.queryExecution().toString()
+
+
+def test_tag_clouds_count_terms_in_parts_of_bounded_size(spark):
+    rows = spark.range(0, 1000, 1, 4)
+    assert session.spread(rows, 100).rdd.getNumPartitions() == 10
+    assert session.spread(rows).rdd.getNumPartitions() == 4
