@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from commentpulse.operators.incremental import page_entries
 from commentpulse.operators.lexicon_reports import lexicon_labels_sql
-from commentpulse.session import checkpoint_root
+from commentpulse.session import checkpoint_root, settle
 
 
 def known_comments(pages: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def author_replies(pages: DataFrame) -> DataFrame:
 
     Replies to comments that no page shows, unnamed authors and answers to oneself are left out.
     """
-    comments = known_comments(pages)
+    comments = settle(known_comments(pages).drop("content"), "comments")  # used twice
     answered = comments.select("video_id", F.col("comment_id").alias("parent_comment_id"), F.col("author").alias("answered_author"))
     replies = comments.join(answered, ["video_id", "parent_comment_id"]).where("author <> answered_author")
     # Both directions of a pair meet in one group, so the counts need no second join.
@@ -66,6 +66,7 @@ def thread_roots(comments: DataFrame) -> DataFrame:
     parents lead into a circle never reach a root and are left out.
     """
     checkpoint_root(comments.sparkSession)
+    comments = settle(comments, "comments")  # used three times
     shown = comments.select("video_id", F.col("comment_id").alias("parent_comment_id"), F.lit(True).alias("shown"))
     top = F.col("shown").isNull()
     links = (comments.join(shown, ["video_id", "parent_comment_id"], "left")

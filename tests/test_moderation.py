@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from commentpulse import schemas
 from commentpulse.operators import incremental, removals, reports, threads
@@ -101,3 +102,18 @@ def test_launch_counts_and_places(spark):
     found = reports.video_launches(listings, spark.createDataFrame(rows, schemas.COMMENT_STORE)).collect()
     assert sorted((r.video_id, r.n_comments, r.n_positive, r.n_negative, r.n_compared, r.place) for r in found) == [
         ("a", 2, 1, 1, 1, 1), ("b", 1, 0, 0, 2, 2), ("c", 0, 0, 0, 3, 3)]
+
+
+def test_threads_read_their_comments_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(text):
+        seen.add(1)
+        return text
+
+    rows = [("v", f"c{i}", f"c{i - 1}" if i else None, "ann") for i in range(6)]
+    comments = spark.createDataFrame(rows, "video_id string, comment_id string, parent_comment_id string, author string").withColumn(
+        "comment_id", read("comment_id"))
+    assert {(r["root_id"], r["steps"]) for r in threads.thread_roots(comments).collect()} == {("c0", i) for i in range(6)}
+    assert seen.value == 6
