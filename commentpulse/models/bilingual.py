@@ -46,6 +46,7 @@ def fit_and_save(training: DataFrame, folder: str) -> None:
     Texts without a language count for the one that is recognised.  Every language
     needs texts with a sentiment label.
     """
+    training = spread(training)
     language = fit_language(training)
     language.write().save(f"{folder}/language")
     texts = language.transform(training.where("positive is not null and text is not null")).select(

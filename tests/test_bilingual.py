@@ -26,3 +26,11 @@ def test_every_stored_comment_gets_one_row_and_equal_texts_equal_labels(spark, s
         assert labels.setdefault(r["content"], (r["lang"], r["prediction"])) == (r["lang"], r["prediction"])
     assert labels.pop(None) == (None, None)
     assert {x for x, _ in labels.values()} <= {"en", "it"} and {y for _, y in labels.values()} == {"positive", "negative"}
+
+
+def test_models_are_fitted_on_all_cores(spark, tmp_path, monkeypatch):
+    parts, fit = [], bilingual.fit_language
+    monkeypatch.setattr(bilingual, "fit_language", lambda rows: parts.append(rows.rdd.getNumPartitions()) or fit(rows))
+    rows = [(f"{'una bella' if i % 2 else 'one nice'} word {i % 3}", "it" if i % 2 else "en", float(i % 3 == 0)) for i in range(60)]
+    bilingual.fit_and_save(spark.createDataFrame(rows, "text string, lang string, positive double").coalesce(1), str(tmp_path))
+    assert parts == [spark.sparkContext.defaultParallelism]
