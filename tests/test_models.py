@@ -131,3 +131,13 @@ def test_runner_on_spark(spark):
     got = {r["content"]: r["prediction"] for r in
            label_with_model(df, "content", KeywordSentimentModel).collect()}
     assert got == {"bello, grazie!": "positive", "che schifo": "negative", None: None}
+
+
+def test_many_texts_are_learned_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(tr, "TEXTS_EACH", 100)
+    rows = spark.createDataFrame([(f"{'good nice' if i % 2 else 'bad awful'} video number {i % 5}", float(i % 2)) for i in range(300)],
+                                 "text string, positive double")
+    model = tr.fit(tr.word_vector_pipeline(), rows)
+    assert model.stages[2].getNumPartitions() == 3
+    right = tr.score(model, rows, "text", ["positive"]).where("(prediction = 'positive') = (positive = 1)").count()
+    assert right == 300
