@@ -7,11 +7,11 @@ next to each other share the longest label prefixes, so a neighbour is compared
 at whatever depth its region needs: two values where texts are sparse, all six
 within a large group of near copies.  Each set has a fixed number of neighbours, so
 candidates grow with the documents and never with the square of a group.
-Texts that share a long template fill long runs of equal labels, where a partner may
-lie beyond the neighbours; such texts also meet those next to them among the holders
-of each of their shingles.
-Candidates are confirmed on the full sets: first with one central member of each
-chain of nearest neighbours, then wherever that leaves a candidate pair apart.
+In a long chain of nearest neighbours, such as the copies of one text or of one template,
+a partner may lie beyond the neighbours.  Each text of such a chain is compared with the
+most usual one, and those that this leaves apart meet the texts that differ from the
+usual set in the same shingles.
+Candidates are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentpulse.llm.exchange import SMALL_BATCH, map_batches, read_rows, settle
@@ -31,16 +31,17 @@ from commentpulse.operators.graph import components
 SIMILARITY = 75  # percent
 _TREES, _DEPTH, _BITS, _SKETCH = 20, 6, 10, 64
 _NEIGHBOURS = 5
+_VOTERS, _TOGETHER = 15, 2000  # texts that decide on a chain's usual set; texts of a chain compared with it in one task
 _LEAST_ESTIMATE = 0.53  # four standard deviations of a 64-value estimate below the threshold
 _FACTORS = random_odds(_TREES * _DEPTH, 11)[:, None]
 _ROW = "a long, b long, estimate float, nearest boolean, tree int, label long, sketch binary"
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
+def _minima(shingles: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
     """One minimum per hash function, a bounded stretch of the set at a time."""
-    low = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+    low = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 2048):
-        low = np.minimum(low, (shingles[at:at + 2048] * _FACTORS).min(axis=1))
+        low = np.minimum(low, (shingles[at:at + 2048] * factors).min(axis=1))
     return low
 
 
@@ -120,47 +121,94 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             .groupBy("a", "b").agg(F.max("estimate").alias("estimate"), F.max("nearest").alias("nearest")))
 
 
+def _common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Mark the elements of the sorted set ``x`` that the sorted set ``y`` holds."""
+    return y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x if len(y) else np.zeros(len(x), bool)
+
+
+def _usual_set(group: pd.DataFrame) -> pd.DataFrame:
+    """The shingles that most of a chain's texts hold."""
+    values, count = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in group["shingles"]]), return_counts=True)
+    return pd.DataFrame({"chain": group["chain"][:1], "centre": [values[2 * count > len(group)].tobytes()]})
+
+
+def _differences(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """How similar each set is to the usual one of its chain, and the shingles that only one of the two holds."""
+    rows = []
+    for x, y in zip(batch["shingles"], batch["centre"]):
+        x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+        both = _common(x, y)
+        other = np.concatenate([x[~both], y[~_common(y, x)]])
+        rows.append((both.sum() / (both.sum() + len(other)), len(other), other.tobytes()))
+    near, size, other = zip(*rows)
+    return pa.record_batch({"node": batch["node"], "chain": batch["chain"], "near": pa.array(near, pa.float64()),
+                            "size": pa.array(size, pa.int64()), "other": pa.array(other, pa.binary())})
+
+
+def long_chains(chains: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, chain, near, size, other) for the texts of chains longer than the neighbourhood: their
+    similarity to the chain's usual set, and their differences from it.
+
+    The usual set is what most of ``_VOTERS`` texts of the chain hold; it only guides the search.
+    """
+    sizes = chains.groupBy("chain").agg((F.count("*") / _TOGETHER).cast("int").alias("more"), F.count("*").alias("n"))
+    members = settle(chains.join(sizes.where(F.col("n") > _NEIGHBOURS + 1), "chain").select(
+        "node", "chain", "more", F.pmod(F.xxhash64("node"), F.col("more") + 1).cast("int").alias("share")), "long-chains")
+    turn = F.row_number().over(Window.partitionBy("chain").orderBy(F.xxhash64("node"), "node"))
+    voters = members.select("node", "chain", turn.alias("turn")).where(F.col("turn") <= _VOTERS).select("node", "chain")
+    usual = (sets.join(voters, "node").select("chain", "shingles").groupBy("chain").applyInPandas(_usual_set, "chain long, centre binary")
+             .join(members.select("chain", "more").distinct(), "chain")
+             .select("chain", "centre", F.explode(F.sequence(F.lit(0), "more")).alias("share")))  # a very long chain takes several tasks
+    beside = sets.join(members.drop("more"), "node").join(usual, ["chain", "share"])
+    return settle(map_batches(beside.select("node", "chain", "shingles", "centre"), _differences,
+                              "node long, chain long, near double, size long, other binary", SMALL_BATCH), "differences")
+
+
 def _meet(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of texts next to each other among the holders of any shingle of one hash range."""
-    shingles, ids = (np.frombuffer(b"".join(group[c]), t) for c, t in (("shingles", np.uint64), ("ids", np.int64)))
-    order = np.lexsort((ids, shingles))
-    shingles, ids, found = shingles[order], ids[order], [np.zeros((0, 2), np.int64)]
-    for step in range(1, min(_NEIGHBOURS + 1, len(ids))):
-        same = shingles[step:] == shingles[:-step]
-        found.append(np.unique(np.stack([ids[:-step][same], ids[step:][same]], axis=1), axis=0))
+    """Pairs of texts of different groups at most two places apart among those that differ in a shingle of one hash range."""
+    shingles, keys, ids, groups = (np.frombuffer(b"".join(group[c]), t) for c, t in (
+        ("shingles", np.uint64), ("keys", np.uint64), ("ids", np.int64), ("groups", np.int64)))
+    order = np.lexsort((ids, keys, shingles))
+    shingles, ids, groups, found = shingles[order], ids[order], groups[order], [np.zeros((0, 2), np.int64)]
+    for step in range(1, min(3, len(ids))):
+        apart = (shingles[step:] == shingles[:-step]) & (groups[step:] != groups[:-step])
+        found.append(np.unique(np.sort(np.stack([ids[:-step][apart], ids[step:][apart]], axis=1), axis=1), axis=0))
     a, b = np.concatenate(found).T
     return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
 
-def crowded_pairs(documents: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs (a < b, estimate) of texts from runs of equal labels longer than the
-    neighbourhood that are next to each other among such texts with a shingle."""
-    rows = signed.select("a", "n_shingles", F.posexplode("labels").alias("tree", "label"))
-    runs = rows.groupBy("tree", "label").count().where(F.col("count") > _NEIGHBOURS + 1)
-    crowded = settle(rows.join(runs, ["tree", "label"], "left_semi").select("a", "n_shingles").distinct(), "crowded")
-    total = crowded.agg(F.sum("n_shingles")).first()[0] or 0
-    parts = max(64, 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), total >> 20)
+def differing_pairs(differences: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs (a < b) of texts of different groups that differ from the usual set of their chain in the same shingle.
+
+    ``differences`` has node, group, size and other.  A text that is not linked to one close to the usual set
+    can only be linked to texts that share differences with it, however long the chain is.  Where many texts
+    share one, those that share more of them come next to each other.
+    """
+    total = differences.agg(F.sum("size")).first()[0] or 0
+    parts = max(64, 2 * int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions")), total >> 20)
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = list(shingle_sets(hash_words(batch["text"])))
-        shingles, ids = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in sets])
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in batch["other"]]
+        keys = [_minima(x, _FACTORS[:16])[(x >> np.uint64(7)) % np.uint64(16)] for x in sets]
+        size, shingles, keys = [len(x) for x in sets], np.concatenate(sets), np.concatenate(keys)
         order = np.argsort(shingles, kind="stable")
-        shingles, ids = shingles[order], ids[order]
-        cuts = np.searchsorted((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+        columns = {"shingles": shingles, "keys": keys, "ids": np.repeat(batch["node"].to_numpy(), size),
+                   "groups": np.repeat(batch["group"].to_numpy(), size)}
+        cuts = np.searchsorted((shingles[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
         return pa.record_batch({"part": pa.array(range(parts), pa.int32()), **{
-            name: pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-            for name, x in (("shingles", shingles), ("ids", ids))}})
+            name: pa.array([x[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()) for name, x in columns.items()}})
 
     def estimate(batch: pa.RecordBatch) -> pa.RecordBatch:
         one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, _SKETCH) for c in ("one", "two"))
         return pa.record_batch({"a": batch["a"], "b": batch["b"], "estimate": (one == two).mean(axis=1).astype(np.float32)})
 
-    texts = documents.select("doc_id", "text").join(crowded.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-    met = (map_batches(texts, send, "part int, shingles binary, ids binary", 6 << 20)
+    met = (map_batches(differences.where("size > 0").select("node", "group", "other"), send,
+                       "part int, shingles binary, keys binary, ids binary, groups binary", 6 << 20)
            .groupBy("part").applyInPandas(_meet, "a long, b long").distinct())
     sketches = signed.select("a", F.col("sketch").alias("one"))
     both = met.join(sketches, "a").join(sketches.select(F.col("a").alias("b"), F.col("one").alias("two")), "b")
-    return map_batches(both, estimate, "a long, b long, estimate float", SMALL_BATCH).where(F.col("estimate") >= _LEAST_ESTIMATE)
+    return (map_batches(both, estimate, "a long, b long, estimate float", SMALL_BATCH)
+            .where(F.col("estimate") >= _LEAST_ESTIMATE).select("a", "b"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -170,14 +218,12 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         linked = []
         for x, y in zip(batch["one"], batch["two"]):
             x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            if len(x) > len(y):
-                x, y = y, x
-            common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            common = int((_common(x, y) if len(x) < len(y) else _common(y, x)).sum())
             linked.append(100 * common >= SIMILARITY * (len(x) + len(y) - common))
         return pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": pa.array(linked, pa.bool_())})
 
-    joined = (pairs.select("a", "b").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
-              .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a"))
+    joined = (pairs.select("a", "b").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("two")), "b")
+              .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a"))
     return map_batches(joined.select("a", "b", "one", "two"), compare, "a long, b long, linked boolean", SMALL_BATCH)
 
 
@@ -196,7 +242,7 @@ def _close_ties(pairs: DataFrame) -> DataFrame:
 
 def _pack_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
     packed = [s.tobytes() for s in shingle_sets(hash_words(batch["text"]))]
-    return pa.record_batch({"id": batch["doc_id"], "shingles": pa.array(packed, pa.binary())})
+    return pa.record_batch({"node": batch["doc_id"], "shingles": pa.array(packed, pa.binary())})
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -213,27 +259,24 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     key = ["n_shingles", "set_a", "set_b"]
     distinct = settle(signed.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("a"), F.first("labels").alias("labels"), F.first("sketch").alias("sketch")), "distinct")
-    pairs = settle(candidate_pairs(distinct).unionByName(crowded_pairs(documents, distinct).withColumn("nearest", F.lit(False)))
-                   .groupBy("a", "b").agg(F.max("estimate").alias("estimate"), F.max("nearest").alias("nearest")), "pairs")
-    # A group of near copies is mostly joined through one central member.
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), "estimate")
-    chains = components(_close_ties(pairs.where("nearest")))
-    members = (ends.groupBy("node").agg(F.sum("estimate").alias("weight")).join(chains, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    hubs = members.groupBy("component").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
-    members = settle(members.join(hubs, "component").select("node", "hub"), "members")
-
-    sets = settle(map_batches(documents.select("doc_id", "text").join(
-        members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), _pack_sets, "id long, shingles binary", SMALL_BATCH), "sets")
-    central = settle(_confirm(members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), sets), "central")
-    central = central.where("linked").select("a", "b")
-    # Who is linked to a central member is in its group; pairs within a group need no further look.
-    group = members.join(central.select(F.col("a").alias("node"), F.lit(True).alias("in")), "node", "left").select(
-        "node", F.when(F.col("in"), F.col("hub")).otherwise(F.col("node")).alias("group"))
-    rest = (pairs.select("a", "b").join(group.select(F.col("node").alias("a"), F.col("group").alias("group_a")), "a")
-            .join(group.select(F.col("node").alias("b"), F.col("group").alias("group_b")), "b")
-            .where("group_a <> group_b").select("a", "b"))
-    links = central.unionByName(_confirm(rest, sets).where("linked").select("a", "b"))
+    pairs = settle(candidate_pairs(distinct), "pairs")
+    chains = settle(components(_close_ties(pairs.where("nearest"))).select("node", F.col("component").alias("chain")), "chains")
+    paired = settle(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    sets = settle(map_batches(documents.select("doc_id", "text").join(paired, "doc_id", "left_semi"),
+                              _pack_sets, "node long, shingles binary", SMALL_BATCH), "sets")
+
+    # A long chain of near copies is mostly joined through its most usual text.
+    members = long_chains(chains, sets)
+    hubs = members.groupBy("chain").agg(F.max_by("node", F.struct("near", -F.col("node"))).alias("hub"))
+    central = settle(_confirm(members.join(hubs, "chain").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), sets)
+                     .where("linked").select("a", "b"), "central")
+    # Who is linked to that text is in its group; pairs within a group need no further look.
+    group = central.select(F.col("a").alias("node"), F.col("b").alias("group"))
+    apart = differing_pairs(members.join(group, "node", "left").withColumn("group", F.coalesce("group", "node")), distinct)
+    rest = (pairs.select("a", "b").join(group.select(F.col("node").alias("a"), F.col("group").alias("group_a")), "a", "left")
+            .join(group.select(F.col("node").alias("b"), F.col("group").alias("group_b")), "b", "left")
+            .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+    links = central.unionByName(_confirm(rest.unionByName(apart).distinct(), sets).where("linked").select("a", "b"))
     groups = components(links).select(F.col("node").alias("a"), "component")
     found = distinct.select(*key, "a").join(groups, "a", "left").select(*key, F.coalesce("component", "a").alias("group_id"))
     component = F.coalesce("group_id", "doc_id")

@@ -75,6 +75,18 @@ def test_near_duplicates_are_found_among_texts_of_one_template(docs):
     assert {r.doc_id: r.component_id for r in rows} == {i: i % n for i in range(2 * n)}
 
 
+def test_all_copies_of_one_text_are_found_however_many(docs):
+    # Each copy is 0.76 similar to the original, which lies in their middle, and about 0.57 to any other copy.
+    base, r, texts = prose(11, 150), random.Random(12), []
+    for i in range(2001):
+        words = list(base)
+        for k in range(0 if i == 1000 else 4):
+            words[5 + 36 * k + r.randrange(30)] = f"own{i}w{k}"
+        texts.append(" ".join(words))
+    rows = near_duplicates.near_duplicate_groups(docs(texts)).collect()
+    assert {r.component_id for r in rows} == {0}
+
+
 @pytest.mark.parametrize("crowded", [2, 8000])
 def test_repeated_passages_match_brute_force(docs, monkeypatch, crowded):
     monkeypatch.setattr(repeated_passages, "_CROWDED", crowded)
