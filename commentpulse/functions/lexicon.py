@@ -112,19 +112,21 @@ def _sign(x: float) -> float:
 def score_tokens(toks: list[str], ltoks: list[str], has_lower: bool, n_bang: int,
                  lex: dict[str, tuple[str, float]]) -> float:
     """The rule for one text, given its tokens as found and lower-cased."""
-    kinds = [lex.get(t, (None, 0.0))[0] for t in ltoks]
-    first_contrast = kinds.index("contrast") + 1 if "contrast" in kinds else 0
+    kinds = {i: lex[t][0] for i, t in enumerate(ltoks) if t in lex}
+    if "word" not in kinds.values():
+        return 0.0
+    first_contrast = next((i + 1 for i, kind in kinds.items() if kind == "contrast"), 0)
     units = 0
-    for i, kind in enumerate(kinds):
+    for i, kind in kinds.items():
         if kind != "word":
             continue
         v = lex[ltoks[i]][1]
         tok = toks[i]
         if has_lower and tok == tok.upper() and tok != tok.lower():
             v = v + _sign(v) * CAPS_BOOST
-        if i >= 1 and kinds[i - 1] == "intensifier":
+        if kinds.get(i - 1) == "intensifier":
             v = v + _sign(v) * INTENSIFIER_BOOST
-        if "negator" in kinds[max(0, i - NEGATION_WINDOW):i]:
+        if any(kinds.get(j) == "negator" for j in range(i - NEGATION_WINDOW, i)):
             v = v * NEGATION_FACTOR
         if first_contrast > 0:
             v = v * (BEFORE_CONTRAST if i + 1 < first_contrast else AFTER_CONTRAST)
@@ -152,7 +154,7 @@ def _score_udf(lex: dict[str, tuple[str, float]]):
     @F.pandas_udf(_SCORED)
     def score_batch(toks: pd.Series, ltoks: pd.Series, has_lower: pd.Series,
                     n_bang: pd.Series) -> pd.DataFrame:
-        scores = [None if t is None else score_tokens(list(t), list(lt), bool(h), int(b), lex)
+        scores = [None if t is None else score_tokens(t.split(), lt.split(), bool(h), int(b), lex)
                   for t, lt, h, b in zip(toks, ltoks, has_lower, n_bang)]
         return pd.DataFrame({"score": scores, "label": [label_of(x) for x in scores]})
     return score_batch
@@ -170,10 +172,10 @@ def with_lexicon_score(df: DataFrame, text_col: str,
     ship_package(df.sparkSession)
     lex = {t: (k, v) for t, k, v in entries}
     text = F.col(text_col)
-    toks = words(text)
-    ltoks = F.transform(toks, F.lower)
+    toks = F.array_join(words(text), " ")  # no token holds a space; one string is cheaper to hand over than a list
+    ltoks = F.lower(toks)
     has_lower = F.coalesce(text.rlike(r"\p{Ll}"), F.lit(False))
-    n_bang = F.coalesce(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(0))
+    n_bang = F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(0))
     scored = _score_udf(lex)(toks, ltoks, has_lower, n_bang)
     return (spread(df).withColumn("_scored", scored)
             .withColumn("score", F.col("_scored.score"))

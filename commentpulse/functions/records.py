@@ -27,6 +27,7 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                 "allowUnquotedControlChars": "false"}
 
 _WIRE_WITH_CORRUPT = T.StructType(WIRE_RECORD.fields + [T.StructField("_corrupt", T.StringType())])
+_WRAPPED_WIRE = T.StructType([T.StructField("v", WIRE_RECORD), T.StructField("_corrupt", T.StringType())])
 
 # Faults, in the order they are tested; the first that applies is the fault.
 FAULTS = ("null", "empty", "not_json", "not_object", "no_content", "bad_time")
@@ -48,9 +49,13 @@ def is_json(text: Column) -> Column:
     # Text after a value can only fit one of two wrappings, so both must parse.
     alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")),
                         "v string, _corrupt string", JSON_OPTIONS)
+    return text.isNotNull() & alone["_corrupt"].isNull() & _fits_list(text)
+
+
+def _fits_list(text: Column) -> Column:
     listed = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")),
                          "v array<string>, _corrupt string", JSON_OPTIONS)
-    return text.isNotNull() & alone["_corrupt"].isNull() & listed["_corrupt"].isNull()
+    return listed["_corrupt"].isNull()
 
 
 def decode_record(text: Column) -> Column:
@@ -64,6 +69,21 @@ def is_object(text: Column, record: Column) -> Column:
             & text.rlike(r"^[ \t\r\n]*\{"))
 
 
+def wrapped_record(text: Column) -> Column:
+    """Parse a wire record as the field ``v`` of an object, for :func:`is_wrapped_object`."""
+    return F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _WRAPPED_WIRE, JSON_OPTIONS)
+
+
+def is_wrapped_object(text: Column, wrapped: Column) -> Column:
+    """:func:`is_object`, from the one parse of :func:`wrapped_record`.
+
+    Text after the object starts with a comma or a brace if it fits the wrapping, so only
+    texts with such a place are parsed again.
+    """
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & wrapped["_corrupt"].isNull() & wrapped["v"].isNotNull()
+                      & (~text.rlike(r"\}[ \t\r\n]*[,}]") | _fits_list(text)), F.lit(False))
+
+
 def parse_wire_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` as a UTC instant; NULL for any other form or an impossible date."""
     return F.when(text.rlike(_WIRE_TIME_SHAPE),

@@ -23,12 +23,15 @@ from commentpulse.session import ship_package
 
 
 def classify(messages: DataFrame) -> DataFrame:
-    """Messages with their payload text, parsed record and fault."""
-    text = records.payload_text(F.col("value"))
-    return (messages.withColumn("_text", text)
-            .withColumn("_rec", records.decode_record(F.col("_text")))
+    """Messages with their payload text, parsed record and whether they can be decoded."""
+    text = F.col("_text")
+    # Spark repeats an expression in every filter and column that uses it, but not an exploded one: each message is parsed once.
+    return (messages.withColumn("_text", records.payload_text(F.col("value")))
+            .withColumn("_wrapped", F.explode(F.array(records.wrapped_record(text))))
+            .withColumn("_rec", F.col("_wrapped.v"))
             .withColumn("_decodable", F.col("value").isNotNull() & (F.length("value") > 0)
-                        & records.is_text(F.col("value")) & records.is_object(F.col("_text"), F.col("_rec"))))
+                        & records.is_text(F.col("value")) & records.is_wrapped_object(text, F.col("_wrapped")))
+            .drop("_wrapped"))
 
 
 def decoded(messages: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ labels it and appends it to the store through the file sink, partitioned by
 ``created_date``; the second keeps the messages that cannot be decoded in a
 quarantine table with their position and raw bytes.  Both sinks commit each
 micro-batch exactly once against their own checkpoint, so a restart neither
-loses nor repeats rows.  Neither query keeps state, and nothing is shuffled:
-each task decodes and scores its own slice of the topic.
+loses nor repeats rows.  Neither query keeps state: each task decodes and
+scores its own slice of the topic.  The labelled rows are then brought together
+by date, so that a day gets a few large files and not one from every task;
+adaptive execution splits a day that holds too many rows.
 """
 
 from __future__ import annotations
@@ -43,17 +45,20 @@ def start_sentiment_stream(messages: DataFrame, lexicon_entries, store_path: str
     date-partitioned Parquet store.
     """
     spark = messages.sparkSession
-    if sink_format == "parquet":
+    to_files = sink_format == "parquet"
+    if to_files:
         ensure_table(spark, store_path, schemas.SCORED_MESSAGES)
     ensure_table(spark, quarantine_path, schemas.QUARANTINE)
     if label is None:
         scored = label_messages(messages, lexicon_entries)
     else:
         scored = label(decoded(messages)).select(*schemas.SCORED_COLUMNS)
+    if to_files:
+        scored = scored.hint("rebalance", "created_date")
     writer = (scored.writeStream.format(sink_format).outputMode("append")
               .options(**(sink_options or {}))
               .option("checkpointLocation", f"{checkpoint_dir}/store"))
-    if sink_format == "parquet":
+    if to_files:
         writer = writer.partitionBy("created_date")
     store_q = _trigger(writer, trigger).start(store_path)
     quarantine_q = _trigger(

@@ -15,7 +15,7 @@ from commentpulse.sources import buckets
 from commentpulse.sources.store import read_batches
 from commentpulse.sources.tables import read_table
 from commentpulse.sources.topic import folder_stream
-from commentpulse.streaming.sentiment import run_until_done, start_store_merge
+from commentpulse.streaming.sentiment import run_until_done, start_sentiment_stream, start_store_merge
 from conftest import assert_same, duck, spark_rows
 
 SCORED_COLS = schemas.SCORED_COLUMNS
@@ -113,6 +113,36 @@ def test_decoder_edge_cases(spark):
                       8: "not_json"}
 
 
+def test_text_after_an_object_is_rejected(spark):
+    # Payloads made up for the test: each fits one way of wrapping a JSON value, but is no single object.
+    payloads = ['{"content": "a"}, "b": {}', '{"content": "a"}}', '{"content": "a"} }, {', '{"content": "a"}, {}',
+                ' {"content": "},"} ', '{"content": {"a": {}}}']
+    df = _messages(spark, payloads)
+    assert {r["msg_offset"]: r["content"] for r in msg.decoded(df).collect()} == {4: "},", 5: '{"a":{}}'}
+    assert {r["fault"] for r in msg.quarantine(df).collect()} == {"not_json"}
+
+
+def test_a_message_is_parsed_once(spark):
+    plan = msg.decoded(_messages(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructField(comment_id") == 1
+
+
+def test_a_day_of_the_store_gets_few_files(spark, tmp_path):
+    # Comments made up for the test.
+    rows = [f'{{"content": "bello {i}", "created_at": "2026-03-0{1 + i % 2} 10:00:00"}}' for i in range(40)]
+    _messages(spark, rows).repartition(8).write.parquet(str(tmp_path / "topic"))
+    lexicon = [("bello", "word", 2.0)]
+    # Small splits: every file is read by a task of its own.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        run_until_done(start_sentiment_stream(folder_stream(spark, str(tmp_path / "topic")), lexicon, str(tmp_path / "store"),
+                                              str(tmp_path / "quarantine"), str(tmp_path / "checkpoints")))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(list((tmp_path / "store").glob("created_date=*/*.parquet"))) == 2
+    assert spark.read.parquet(str(tmp_path / "store")).where("prediction = 'positive'").count() == 40
+
+
 def test_json_responses_round_trip(spark, odd_dir, tmp_path):
     from commentpulse.sources.tables import read_json_records, read_table
 
